@@ -1,0 +1,7 @@
+"""DuckDB statements that state what some queries return, used as tests.
+
+Each statement runs over the raw tables registered as views under their
+own names and shares no code with the Spark jobs.
+"""
+
+ORACLES: dict[str, str] = {}
