@@ -20,29 +20,42 @@ ENCODABLE_NAME = r"^[.1-5a-z]{0,13}$"
 ACCOUNT_ID = "decimal(20,0)"
 
 
+# Names that decode back to themselves: encodable, no trailing dot, and a
+# 13th symbol small enough for the 4 low bits.
+ROUND_TRIP_NAME = r"^$|^[.1-5a-z]{0,11}[1-5a-z]$|^[.1-5a-z]{12}[1-5a-j]$"
+
+
 def name_to_id(name: Column) -> Column:
     """Encode a name column to its id; null for text that cannot be encoded."""
     head = F.translate(F.rpad(F.substring(name, 1, 12), 12, "."), NAME_SYMBOLS, BASE32_DIGITS)
-    high = F.conv(head, 32, 10).cast(ACCOUNT_ID)
+    head_bits = F.lpad(F.conv(head, 32, 2), 60, "0")
     tail = F.substring(name, 13, 1)
-    low = F.when(tail == "", F.lit(0)).otherwise(
-        F.conv(F.translate(tail, NAME_SYMBOLS, BASE32_DIGITS), 32, 10).cast("int")
-        .bitwiseAND(F.lit(15))
-    )
-    return F.when(name.rlike(ENCODABLE_NAME), (high * 16 + low).cast(ACCOUNT_ID))
+    tail_value = F.when(tail == "", F.lit("0")).otherwise(F.translate(tail, NAME_SYMBOLS, BASE32_DIGITS))
+    tail_bits = F.substring(F.lpad(F.conv(tail_value, 32, 2), 5, "0"), 2, 4)
+    bits = F.concat(head_bits, tail_bits)
+    return F.when(name.rlike(ENCODABLE_NAME), F.conv(bits, 2, 10).cast(ACCOUNT_ID))
 
 
 def id_to_name(account_id: Column) -> Column:
-    """Decode an id back to its name, trailing dots removed."""
-    high = F.conv(F.floor(account_id / 16).cast("string"), 10, 32)
-    low = F.conv((account_id % 16).cast("int").cast("string"), 10, 32)
-    digits = F.lower(F.concat(F.lpad(high, 12, "0"), low))
+    """Decode an id back to its name, trailing dots removed.
+
+    The id's 64 bits are written out as binary text; the first 60 bits give
+    twelve base-32 symbols and the last 4 bits the 13th.
+    """
+    bits = F.lpad(F.conv(account_id.cast("string"), 10, 2), 64, "0")
+    head = F.lpad(F.conv(F.substring(bits, 1, 60), 2, 32), 12, "0")
+    tail = F.conv(F.substring(bits, 61, 4), 2, 32)
+    digits = F.lower(F.concat(head, tail))
     return F.regexp_replace(F.translate(digits, BASE32_DIGITS, NAME_SYMBOLS), r"\.+$", "")
 
 
 def name_round_trips(name: Column) -> Column:
-    """True when the name encodes and decodes back to the same text."""
-    return F.coalesce(id_to_name(name_to_id(name)) == name, F.lit(False))
+    """True when the name encodes and decodes back to the same text.
+
+    Equivalent to comparing ``id_to_name(name_to_id(name))`` with the name,
+    written as one pattern so validation does not pay for two conversions.
+    """
+    return F.coalesce(name.rlike(ROUND_TRIP_NAME), F.lit(False))
 
 
 def account_or_zero(name: Column) -> Column:

@@ -41,56 +41,6 @@ def eligible_nodes(heads: DataFrame, cursor: int = 1, prev_head: int | None = No
     return heads.filter(keep).select("url", "last_irreversible")
 
 
-def _fold_counters(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Sequential fold over rows sorted by (url, kind, seq), streamed batch by batch.
-
-    Memory stays at one batch: the state of the current url is carried across
-    batch boundaries and emitted when the url changes.
-    """
-    out: list[tuple] = []
-    url = None
-    node_id = None
-    s = f = e = 0
-
-    def emit():
-        out.append((node_id, url, s, f, e))
-
-    for pdf in batches:
-        urls = pdf["url"].tolist()
-        kinds = pdf["kind"].tolist()
-        oks = pdf["ok"].tolist()
-        ms = pdf["elapsed"].tolist()
-        ids = pdf["id"].tolist()
-        s0 = pdf["s0"].tolist()
-        f0 = pdf["f0"].tolist()
-        e0 = pdf["e0"].tolist()
-        for i in range(len(urls)):
-            if urls[i] != url:
-                if url is not None:
-                    emit()
-                url, node_id, s, f, e = urls[i], None, 0, 0, 0
-            if kinds[i] == 0:
-                node_id = ids[i]
-                s, f, e = int(s0[i]), int(f0[i]), int(e0[i])
-                continue
-            if oks[i]:
-                s += 1
-                e += int(ms[i])
-            else:
-                f += 1
-            if (s & DECAY_BIT) or (f & DECAY_BIT):
-                s >>= 1
-                f >>= 1
-                e >>= 1
-        if len(out) >= 10000:
-            yield pd.DataFrame(out, columns=COUNTER_COLUMNS)
-            out = []
-    if url is not None:
-        emit()
-    if out:
-        yield pd.DataFrame(out, columns=COUNTER_COLUMNS)
-
-
 def node_counters(registry: DataFrame, requests: DataFrame) -> DataFrame:
     """Registry counters advanced by the request log, in seq order per url.
 
@@ -108,6 +58,57 @@ def node_counters(registry: DataFrame, requests: DataFrame) -> DataFrame:
         F.lit(None).cast("int").alias("id"), F.lit(None).cast("long").alias("s0"),
         F.lit(None).cast("long").alias("f0"), F.lit(None).cast("long").alias("e0"))
     stream = seeds.unionByName(log).repartition("url").sortWithinPartitions("url", "kind", "seq")
+
+    # Defined here so that it travels to the Python workers by value.
+    def _fold_counters(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        """Sequential fold over rows sorted by (url, kind, seq), streamed batch by batch.
+
+        Memory stays at one batch: the state of the current url is carried across
+        batch boundaries and emitted when the url changes.
+        """
+        out: list[tuple] = []
+        url = None
+        node_id = None
+        s = f = e = 0
+
+        def emit():
+            out.append((node_id, url, s, f, e))
+
+        for pdf in batches:
+            urls = pdf["url"].tolist()
+            kinds = pdf["kind"].tolist()
+            oks = pdf["ok"].tolist()
+            ms = pdf["elapsed"].tolist()
+            ids = pdf["id"].tolist()
+            s0 = pdf["s0"].tolist()
+            f0 = pdf["f0"].tolist()
+            e0 = pdf["e0"].tolist()
+            for i in range(len(urls)):
+                if urls[i] != url:
+                    if url is not None:
+                        emit()
+                    url, node_id, s, f, e = urls[i], None, 0, 0, 0
+                if kinds[i] == 0:
+                    node_id = ids[i]
+                    s, f, e = int(s0[i]), int(f0[i]), int(e0[i])
+                    continue
+                if oks[i]:
+                    s += 1
+                    e += int(ms[i])
+                else:
+                    f += 1
+                if (s & DECAY_BIT) or (f & DECAY_BIT):
+                    s >>= 1
+                    f >>= 1
+                    e >>= 1
+            if len(out) >= 10000:
+                yield pd.DataFrame(out, columns=COUNTER_COLUMNS)
+                out = []
+        if url is not None:
+            emit()
+        if out:
+            yield pd.DataFrame(out, columns=COUNTER_COLUMNS)
+
     return stream.mapInPandas(
         _fold_counters,
         "id int, url string, success_count int, fail_count int, elapsed_milliseconds int")

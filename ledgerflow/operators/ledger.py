@@ -17,7 +17,7 @@ from ledgerflow.functions.assets import split_asset
 from ledgerflow.functions.codes import EXECUTED, hex_to_binary, pending_day, status_code
 from ledgerflow.functions.names import ACCOUNT_ID, account_or_zero, bad_name, name_to_id
 from ledgerflow.session import broadcast_if_small, materialize
-from ledgerflow.sources.blocks import Release, default_cursor, fetch_index, frontier_table
+from ledgerflow.sources.blocks import Release, default_cursor, frontier_table
 
 # The parts of a full transaction that the ledger reads.
 FULL_TRANSACTION = "struct<id:string, transaction:struct<expiration:string, actions:array<variant>>>"
@@ -45,62 +45,78 @@ def _json_kind(value: Column, object_cast: Column) -> Column:
             .otherwise(F.lit("other")))
 
 
-def _narrow_action(a: Column) -> Column:
-    data = F.try_variant_get(a, "$.data", "variant")
-    payload = F.try_variant_get(a, "$.data", PAYLOAD)
-    return F.struct(
-        F.try_variant_get(a, "$.account", "string").alias("account"),
-        F.try_variant_get(a, "$.name", "string").alias("name"),
-        _json_kind(data, payload).alias("data_kind"),
-        payload.alias("payload"),
-    )
-
+def stage_fetches(fetches: DataFrame) -> DataFrame:
+    """Good fetches flattened to one row per action, receipt or empty block.
 
-def receipts_of(fetches: DataFrame) -> DataFrame:
-    """One row per transaction receipt of the given good fetches."""
-    exploded = fetches.select(
-        "block_num", "snapshot_id", "block_time",
-        F.posexplode(F.try_variant_get("doc", "$.transactions", "array<variant>")).alias("position", "r"),
+    This is the only step that touches the JSON. Each fetch yields one row
+    per action of its full receipts, one row for every receipt without
+    actions, and one row (position null) when the block is empty. Both
+    levels use ``posexplode_outer``, which keeps the variant reads inside
+    generated code; downstream jobs read only these compact columns, so the
+    staged table can be written once and shared.
+    """
+    txs = F.try_variant_get("doc", "$.transactions", "array<variant>")
+    per_receipt = fetches.select(
+        "block_num", "snapshot_id", "fetched_at", "block_time",
+        F.coalesce(F.array_size(txs), F.lit(0)).alias("n_transactions"),
+        F.posexplode_outer(txs).alias("position", "r"),
     )
     trx = F.try_variant_get("r", "$.trx", "variant")
     full = F.try_variant_get("r", "$.trx", FULL_TRANSACTION)
-    kind = (F.when(full.isNotNull(), F.lit("full"))
-            .when(F.schema_of_variant(trx) == "STRING", F.lit("id"))
-            .otherwise(F.lit("other")))
-    with_kind = exploded.select(
-        "block_num", "snapshot_id", "block_time", "position",
+    receipts = per_receipt.select(
+        "block_num", "snapshot_id", "fetched_at", "block_time", "n_transactions", "position",
         F.try_variant_get("r", "$.status", "string").alias("status"),
-        full.alias("full"), trx.alias("trx"), kind.alias("kind"),
-    )
-    return with_kind.select(
-        "block_num", "snapshot_id", "block_time", "position", "status", "kind",
-        F.when(F.col("kind") == "full", F.col("full.id"))
-        .when(F.col("kind") == "id", F.try_variant_get("trx", "$", "string")).alias("trx_id"),
+        full.alias("full"), trx.alias("trx"),
+    ).select(
+        "block_num", "snapshot_id", "fetched_at", "block_time", "n_transactions", "position", "status",
+        F.when(F.col("full").isNotNull(), F.lit("full"))
+        .when(F.schema_of_variant("trx") == "STRING", F.lit("id"))
+        .when(F.col("position").isNotNull(), F.lit("other")).alias("kind"),
+        F.when(F.col("full").isNotNull(), F.col("full.id"))
+        .when(F.schema_of_variant("trx") == "STRING", F.try_variant_get("trx", "$", "string")).alias("trx_id"),
         F.col("full.transaction.expiration").alias("expiration"),
-        F.when(F.col("kind") == "full",
-               F.coalesce(F.transform("full.transaction.actions", _narrow_action),
-                          F.array().cast("array<struct<account:string,name:string,data_kind:string,"
-                                         "payload:" + PAYLOAD + ">>"))).alias("actions"),
+        F.when(F.col("full").isNotNull(),
+               F.coalesce(F.array_size("full.transaction.actions"), F.lit(0))).alias("n_actions"),
+        F.col("full.transaction.actions").alias("actions"),
     )
+    per_action = receipts.select(
+        *[c for c in receipts.columns if c != "actions"],
+        F.posexplode_outer("actions").alias("action_num", "a"),
+    )
+    data = F.try_variant_get("a", "$.data", "variant")
+    payload = F.try_variant_get("a", "$.data", PAYLOAD)
+    return per_action.select(
+        *[c for c in per_action.columns if c != "a"],
+        F.try_variant_get("a", "$.account", "string").alias("account"),
+        F.try_variant_get("a", "$.name", "string").alias("name"),
+        _json_kind(data, payload).alias("data_kind"),
+        payload.alias("payload"),
+    )
+
+
+def fetch_rows(staged: DataFrame) -> DataFrame:
+    """One row per staged fetch (its first element)."""
+    first = (F.coalesce(F.col("position"), F.lit(0)) == 0) & (F.coalesce(F.col("action_num"), F.lit(0)) == 0)
+    return staged.filter(first).select("block_num", "snapshot_id", "fetched_at", "block_time", "n_transactions")
 
 
-def actions_of(receipts: DataFrame) -> DataFrame:
+def receipts_of(staged: DataFrame) -> DataFrame:
+    """One row per transaction receipt of the staged fetches."""
+    return staged.filter(F.col("position").isNotNull() & (F.coalesce(F.col("action_num"), F.lit(0)) == 0)).select(
+        "block_num", "snapshot_id", "block_time", "position", "status", "kind", "trx_id", "expiration", "n_actions")
+
+
+def actions_of(staged: DataFrame) -> DataFrame:
     """One row per top-level action of a full receipt, numbered from 0 before filtering."""
-    rows = receipts.filter(F.col("kind") == "full").select(
-        "block_num", "block_time", "status", "trx_id", "expiration",
-        F.posexplode("actions").alias("action_num", "a"),
-    )
+    rows = staged.filter(F.col("action_num").isNotNull())
     return rows.select(
         "block_num",
         hex_to_binary(F.col("trx_id")).alias("transaction_id"),
         F.col("action_num").cast("int").alias("action_num"),
-        F.col("a.account").alias("account"),
-        F.col("a.name").alias("name"),
-        F.col("a.data_kind").alias("data_kind"),
+        "account", "name", "data_kind",
         status_code(F.col("status")).alias("transaction_status"),
         F.col("expiration").try_cast("timestamp_ntz").alias("transaction_expiration"),
-        "block_time",
-        F.col("a.payload").alias("payload"),
+        "block_time", "payload",
     )
 
 
@@ -199,7 +215,7 @@ def receipt_rows(receipts: DataFrame) -> DataFrame:
     return receipts.select(
         "block_num", F.col("position").cast("int").alias("position"), "status", "kind",
         F.lower("trx_id").alias("transaction_id"),
-        F.when(F.col("kind") == "full", F.size("actions")).alias("n_actions"),
+        F.col("n_actions").cast("int").alias("n_actions"),
     )
 
 
@@ -232,16 +248,24 @@ class Ledger:
     """The released part of a block feed and the facts derived from it.
 
     ``cursor`` is the last block already ingested (default: the smallest
-    block number minus one). Only blocks cursor+1 .. frontier are read, where
-    the frontier is the end of the contiguous run of good fetches.
+    block number minus one). Only blocks cursor+1 .. frontier are used, where
+    the frontier is the end of the contiguous run of good fetches. Good
+    fetches after the cursor are parsed once into a staged table (written
+    below the checkpoint folder when ``keep`` is true); the frontier, the
+    choice of one fetch per block and every fact table read from it.
     """
 
     def __init__(self, feed: DataFrame, cursor: int | None = None, keep: bool = True):
+        from ledgerflow.sources.blocks import good_fetches
+
         self.feed = feed
         self.cursor = default_cursor(feed) if cursor is None else cursor
         self.keep = keep
-        index = fetch_index(feed.filter(F.col("block_num") > self.cursor))
-        self.index = materialize(index) if keep else index
+        from ledgerflow.sources.blocks import spread
+
+        staged = stage_fetches(good_fetches(spread(feed.filter(F.col("block_num") > self.cursor))))
+        self.staged = materialize(staged, "staged-fetches") if keep else staged
+        self.index = fetch_rows(self.staged)
         row = frontier_table(self.index, self.cursor).first()
         self.release = Release(self.cursor, int(row["frontier"]))
 
@@ -256,20 +280,24 @@ class Ledger:
     def blocks(self) -> DataFrame:
         """One row per released block: the lowest good snapshot and its block time."""
         return (self._in_release(self.index).groupBy("block_num")
-                .agg(F.min_by(F.struct("snapshot_id", "block_time", "n_transactions"), "snapshot_id").alias("b"))
-                .select("block_num", "b.snapshot_id", "b.block_time", "b.n_transactions"))
+                .agg(F.min("snapshot_id").alias("snapshot_id"),
+                     F.min_by("block_time", "snapshot_id").alias("block_time"),
+                     F.min_by("n_transactions", "snapshot_id").alias("n_transactions")))
 
     @cached_property
     def receipts(self) -> DataFrame:
-        from ledgerflow.sources.blocks import good_fetches
-        fetches = good_fetches(self._in_release(self.feed))
         chosen = broadcast_if_small(self.blocks.select("block_num", "snapshot_id"))
-        receipts = receipts_of(fetches).join(chosen, ["block_num", "snapshot_id"], "left_semi")
-        return materialize(receipts) if self.keep else receipts
+        return receipts_of(self.chosen_staged)
+
+    @cached_property
+    def chosen_staged(self) -> DataFrame:
+        """Staged rows of the released blocks, one fetch per block."""
+        chosen = broadcast_if_small(self.blocks.select("block_num", "snapshot_id"))
+        return self._in_release(self.staged).join(chosen, ["block_num", "snapshot_id"], "left_semi")
 
     @cached_property
     def actions(self) -> DataFrame:
-        return actions_of(self.receipts)
+        return actions_of(self.chosen_staged)
 
     @cached_property
     def transfers(self) -> DataFrame:
@@ -286,3 +314,11 @@ class Ledger:
     @cached_property
     def rejects(self) -> DataFrame:
         return rejected_actions(self.actions)
+
+    @cached_property
+    def settled(self) -> DataFrame:
+        """The settled transfer ledger, written once when ``keep`` is true."""
+        from ledgerflow.operators.settlement import settle_transfers
+
+        settled = settle_transfers(self.transfers, self.outcomes)
+        return materialize(settled, "settled-ledger") if self.keep else settled

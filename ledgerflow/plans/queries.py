@@ -23,7 +23,7 @@ from ledgerflow.operators import prices as P
 from ledgerflow.operators import settlement as S
 from ledgerflow.operators.ordering import global_row_number
 from ledgerflow.plans import sinks
-from ledgerflow.session import work_dir
+from ledgerflow.session import materialize, work_dir
 from ledgerflow.sources import blocks as B
 from ledgerflow.sources import directories as D
 from ledgerflow.sources import nodes as N
@@ -40,13 +40,18 @@ def _ledger(spark: SparkSession, folder: str) -> L.Ledger:
 
 
 def _settled(led: L.Ledger) -> DataFrame:
-    return S.settle_transfers(led.transfers, led.outcomes)
+    return led.settled
 
 
 def _contracts(spark: SparkSession, folder: str) -> DataFrame:
     return C.contract_rows(C.catalog_load(read_table(spark, folder, "dapp_feed")))
 
 
+def _contract_set(spark: SparkSession, folder: str) -> DataFrame:
+    """Distinct dapp contract ids, written once so later size checks and joins reuse them."""
+    return materialize(FL.dapp_contract_set(_contracts(spark, folder)), "contract-set")
+
+
 # Blocks ---------------------------------------------------------------------
 
 def block_scan(spark, folder):
@@ -224,23 +229,23 @@ def closed_days(spark, folder):
 
 def dapp_transfers(spark, folder):
     """Executed transfers with a dapp contract as sender or receiver, per side."""
-    sides = FL.dapp_transfers(_settled(_ledger(spark, folder)), _contracts(spark, folder))
+    sides = FL.dapp_transfers(_settled(_ledger(spark, folder)), _contract_set(spark, folder))
     return sides.select("block_num", "transaction_id", "action_num", "side", "contract", "day", "quantity")
 
 
 def dapp_outflow(spark, folder):
     """Per day, token and sending dapp contract, over all days."""
-    return FL.side_flows(_settled(_ledger(spark, folder)), _contracts(spark, folder), 0)
+    return FL.side_flows(_settled(_ledger(spark, folder)), _contract_set(spark, folder), 0)
 
 
 def dapp_inflow(spark, folder):
     """Per day, token and receiving dapp contract, over all days."""
-    return FL.side_flows(_settled(_ledger(spark, folder)), _contracts(spark, folder), 1)
+    return FL.side_flows(_settled(_ledger(spark, folder)), _contract_set(spark, folder), 1)
 
 
 def daily_flows(spark, folder):
     """The daily flow table over every closed day."""
-    return FL.daily_flows(_settled(_ledger(spark, folder)), _contracts(spark, folder))
+    return FL.daily_flows(_settled(_ledger(spark, folder)), _contract_set(spark, folder))
 
 
 def flows_export(spark, folder):
@@ -252,7 +257,7 @@ def flows_rebuild(spark, folder):
     """Daily flows recomputed with the contract set of the reloaded catalog."""
     feed = read_table(spark, folder, "dapp_feed")
     stored = read_table(spark, folder, "dapp_catalog")
-    contracts = C.contract_rows(C.catalog_reload(feed, stored))
+    contracts = materialize(FL.dapp_contract_set(C.contract_rows(C.catalog_reload(feed, stored))), "contract-set")
     return FL.daily_flows(_settled(_ledger(spark, folder)), contracts)
 
 

@@ -63,14 +63,16 @@ def work_dir(spark: SparkSession, label: str) -> str:
     return os.path.join(root, "ledgerflow", f"{label}-{uuid.uuid4().hex}")
 
 
-def materialize(df: DataFrame) -> DataFrame:
-    """Cut lineage by writing df to the reliable checkpoint folder.
+def materialize(df: DataFrame, label: str = "stage") -> DataFrame:
+    """Cut lineage by writing df as Parquet below the shared checkpoint folder.
 
     Used for intermediates that several branches of a plan read, so the
-    expensive part (parsing block bodies) runs once.
+    expensive part (parsing block bodies) runs once. Reading back from
+    Parquet keeps column pruning and gives the optimizer real sizes.
     """
-    checkpoint_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+    path = work_dir(df.sparkSession, label)
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
 
 
 def broadcast_if_small(df: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:

@@ -20,6 +20,18 @@ from ledgerflow.operators.ordering import global_running_max
 DEFAULT_BLOCK_COUNT = 5000
 
 
+def spread(feed: DataFrame) -> DataFrame:
+    """Spread raw rows over all cores when the scan yields fewer splits than cores.
+
+    Small inputs stored as a few large row groups would otherwise parse in a
+    few tasks; a large input already has many splits and is left as it is.
+    """
+    cores = feed.sparkSession.sparkContext.defaultParallelism
+    if feed.rdd.getNumPartitions() < cores:
+        return feed.repartition(cores)
+    return feed
+
+
 def parsed_fetches(feed: DataFrame) -> DataFrame:
     """Every fetch with ``doc`` (the parsed body, null unless status 200) and ``good``."""
     doc = F.when(F.col("http_status") == 200, F.expr("try_parse_json(body)"))
