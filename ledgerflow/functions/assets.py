@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 AMOUNT = "decimal(38,18)"
 # Amount and symbol of an asset: optional minus, digits, optional fraction, one space, capitals.
-ASSET_SHAPE = r"^(-?[0-9]+(?:\.([0-9]*))?) ([A-Z]+)$"
+ASSET_SHAPE = r"^(-?[0-9]+(?:\.([0-9]*))?) ([A-Z]+)\z"
 MAX_SYMBOL_LENGTH = 8
 MAX_FRACTION_DIGITS = 18
 

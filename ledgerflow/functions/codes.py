@@ -9,7 +9,7 @@ EXECUTED = 0
 # Day that holds transfers whose outcome is not known yet.
 PENDING_DAY = "1970-01-01"
 # Even-length hex text, either case.
-HEX_TEXT = r"^(?:[0-9a-fA-F]{2})+$"
+HEX_TEXT = r"^(?:[0-9a-fA-F]{2})+\z"
 
 
 def status_code(text: Column) -> Column:

@@ -15,14 +15,14 @@ NAME_SYMBOLS = ".12345abcdefghijklmnopqrstuvwxyz"
 # The same values written as the base-32 digits that conv() reads and writes.
 BASE32_DIGITS = "0123456789abcdefghijklmnopqrstuv"
 # A name that can be encoded: at most 13 symbols of the alphabet.
-ENCODABLE_NAME = r"^[.1-5a-z]{0,13}$"
+ENCODABLE_NAME = r"^[.1-5a-z]{0,13}\z"
 
 ACCOUNT_ID = "decimal(20,0)"
 
 
 # Names that decode back to themselves: encodable, no trailing dot, and a
 # 13th symbol small enough for the 4 low bits.
-ROUND_TRIP_NAME = r"^$|^[.1-5a-z]{0,11}[1-5a-z]$|^[.1-5a-z]{12}[1-5a-j]$"
+ROUND_TRIP_NAME = r"^\z|^[.1-5a-z]{0,11}[1-5a-z]\z|^[.1-5a-z]{12}[1-5a-j]\z"
 
 
 def name_to_id(name: Column) -> Column:
