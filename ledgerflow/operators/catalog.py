@@ -108,28 +108,32 @@ def dapp_id_resolution(feed: DataFrame, catalog: DataFrame) -> DataFrame:
     return resolved.select(F.col("lslug").alias("slug"), "id", "rule")
 
 
-def slug_matches(feed: DataFrame, catalog: DataFrame, wildcards: bool = False) -> DataFrame:
-    """Catalog ids whose slug matches each incoming second-directory slug.
+def match_slugs(incoming: DataFrame, catalog: DataFrame, wildcards: bool = False) -> DataFrame:
+    """(slug, id) for every catalog row whose slug matches an incoming slug.
 
     Plain matching is an equi-join on the lower-cased slug. With wildcards,
-    each incoming slug is an ILIKE pattern: patterns that start with a
-    literal character join on that character and then test the pattern;
-    patterns that start with a wildcard are tested against every catalog row.
+    each incoming slug is an ILIKE pattern ('_' one character, '%' any run):
+    patterns that start with a literal character join on that character and
+    then test the pattern; patterns that start with a wildcard are tested
+    against every catalog row, after a size check on the patterns.
     """
-    incoming = D.secondary_dapps(feed).select("slug").filter(F.col("slug").isNotNull()).distinct()
     cat = catalog.select("id", F.col("slug").alias("stored"))
     if not wildcards:
         keyed = incoming.withColumn("k", F.lower("slug"))
         return keyed.join(cat.withColumn("k", F.lower("stored")), "k").select("slug", "id")
-    lead = F.lower(F.substring("slug", 1, 1))
-    patterns = incoming.withColumn("lead", lead)
-    literal = patterns.filter(~F.col("lead").isin("_", "%", "\\"))
-    loose = patterns.filter(F.col("lead").isin("_", "%", "\\"))
+    patterns = incoming.withColumn("lead", F.lower(F.substring("slug", 1, 1)))
+    loose_lead = F.col("lead").isin("_", "%", "\\")
     by_lead = cat.withColumn("lead", F.lower(F.substring("stored", 1, 1)))
-    pattern_match = F.col("stored").ilike(F.col("slug"))
-    a = literal.join(by_lead, "lead").filter(pattern_match).select("slug", "id")
-    b = broadcast_if_small(loose).join(cat, pattern_match).select("slug", "id")
-    return a.unionByName(b).distinct()
+    pattern_match = F.expr("stored ILIKE slug")
+    literal = patterns.filter(~loose_lead).join(by_lead, "lead").filter(pattern_match).select("slug", "id")
+    loose = broadcast_if_small(patterns.filter(loose_lead).drop("lead")).join(cat, pattern_match).select("slug", "id")
+    return literal.unionByName(loose).distinct()
+
+
+def slug_matches(feed: DataFrame, catalog: DataFrame, wildcards: bool = False) -> DataFrame:
+    """Catalog ids whose slug matches each incoming second-directory slug."""
+    incoming = D.secondary_dapps(feed).select("slug").filter(F.col("slug").isNotNull()).distinct()
+    return match_slugs(incoming, catalog, wildcards)
 
 
 def _second_rows(per_slug: DataFrame, resolved: DataFrame) -> DataFrame:
