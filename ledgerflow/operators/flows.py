@@ -14,12 +14,19 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DateType, DecimalType, LongType, ShortType, StringType, StructField, StructType
 
 from ledgerflow.functions.codes import EXECUTED, PENDING_DAY
 from ledgerflow.session import broadcast_if_small
 
 FLOW_COLUMNS = ["day", "action_contract", "token_name", "contract", "direction", "total_quantity",
                 "transfer_count", "from_count", "to_count"]
+FLOW_SCHEMA = StructType([
+    StructField("action_contract", DecimalType(20, 0)), StructField("token_name", StringType()),
+    StructField("contract", DecimalType(20, 0)), StructField("direction", ShortType()),
+    StructField("total_quantity", DecimalType(38, 18)), StructField("transfer_count", LongType()),
+    StructField("from_count", LongType()), StructField("to_count", LongType()), StructField("day", DateType()),
+])
 SIDE_COLUMNS = ["day", "action_contract", "token_name", "contract", "total_quantity",
                 "transfer_count", "from_count", "to_count"]
 
@@ -82,6 +89,12 @@ def daily_flows(settled: DataFrame, contracts: DataFrame, last_day: str = PENDIN
     return _aggregate(dapp_transfers(closed, contracts)).select(*FLOW_COLUMNS)
 
 
+def flows_between(settled: DataFrame, contracts: DataFrame, after, before) -> DataFrame:
+    """The daily flow table of the days strictly between two dates."""
+    days = (F.col("day") > F.lit(after).cast("date")) & (F.col("day") < F.lit(before).cast("date"))
+    return _aggregate(dapp_transfers(settled.filter(days), contracts)).select(*FLOW_COLUMNS)
+
+
 def side_flows(settled: DataFrame, contracts: DataFrame, side: int) -> DataFrame:
     """One direction over every day but the pending day, newest included."""
     dated = settled.filter(F.col("day") != F.lit(PENDING_DAY).cast("date"))

@@ -100,6 +100,13 @@ def fetch_rows(staged: DataFrame) -> DataFrame:
     return staged.filter(first).select("block_num", "snapshot_id", "fetched_at", "block_time", "n_transactions")
 
 
+def one_fetch_per_block(staged: DataFrame) -> DataFrame:
+    """Staged rows of one fetch per block: the good fetch with the lowest snapshot_id."""
+    chosen = broadcast_if_small(
+        fetch_rows(staged).groupBy("block_num").agg(F.min("snapshot_id").alias("snapshot_id")))
+    return staged.join(chosen, ["block_num", "snapshot_id"], "left_semi")
+
+
 def receipts_of(staged: DataFrame) -> DataFrame:
     """One row per transaction receipt of the staged fetches."""
     return staged.filter(F.col("position").isNotNull() & (F.coalesce(F.col("action_num"), F.lit(0)) == 0)).select(
@@ -286,7 +293,6 @@ class Ledger:
 
     @cached_property
     def receipts(self) -> DataFrame:
-        chosen = broadcast_if_small(self.blocks.select("block_num", "snapshot_id"))
         return receipts_of(self.chosen_staged)
 
     @cached_property

@@ -73,6 +73,27 @@ def settle_transfers(transfers: DataFrame, outcomes: DataFrame) -> DataFrame:
     return executed.select(*TRANSFER_COLUMNS).unionByName(settled.select(*TRANSFER_COLUMNS))
 
 
+def settle_matches(pending: DataFrame, outcomes: DataFrame) -> DataFrame:
+    """Only the pending transfers that an outcome settles, in their settled form."""
+    first = _first_outcome(pending, outcomes).filter(F.col("o_block_num").isNotNull())
+    return first.select(
+        *[c for c in TRANSFER_COLUMNS if c not in ("transaction_status", "close_block_num", "day")],
+        F.col("o_status").alias("transaction_status"),
+        F.col("o_block_num").alias("close_block_num"),
+        F.to_date("o_block_time").alias("day"),
+    ).select(*TRANSFER_COLUMNS)
+
+
+def token_matches(tokens: DataFrame, outcomes: DataFrame) -> DataFrame:
+    """Only the token facts that an outcome with a different status settles, updated."""
+    first = _first_outcome(tokens, outcomes, F.col("o_status") != F.col("transaction_status"))
+    return first.filter(F.col("o_block_num").isNotNull()).select(
+        *[c for c in TOKEN_COLUMNS if c not in ("transaction_status", "close_block_num")],
+        F.col("o_status").alias("transaction_status"),
+        F.col("o_block_num").alias("close_block_num"),
+    ).select(*TOKEN_COLUMNS)
+
+
 def still_pending(transfers: DataFrame, settled_keys: DataFrame) -> DataFrame:
     """Pending transfers not in the settled set, by action key."""
     pending = transfers.filter(is_pending(F.col("transaction_status")))

@@ -28,7 +28,12 @@ from ledgerflow.sources import blocks as B
 from ledgerflow.sources import directories as D
 from ledgerflow.sources import nodes as N
 from ledgerflow.sources import quotes as Q
+from ledgerflow.sources.blocks import default_cursor
 from ledgerflow.sources.tables import read_table
+from ledgerflow.streaming import landing
+from ledgerflow.streaming import ledger as LS
+from ledgerflow.streaming import prices as PS
+from ledgerflow.streaming.store import BatchStore
 
 
 def _feed(spark: SparkSession, folder: str) -> DataFrame:
@@ -421,3 +426,51 @@ def ingest_report(spark, folder):
 def recent_batches(spark, folder):
     """The last 100 ingest log entries, oldest first."""
     return BT.recent_batches(read_table(spark, folder, "batch_log"))
+
+
+# Streams ---------------------------------------------------------------------
+
+def _run_until_drained(query) -> None:
+    query.awaitTermination()
+    error = query.exception()
+    if error is not None:
+        raise RuntimeError(f"stream failed: {error}")
+
+
+def _ledger_replay(spark, folder, order, contracts=None) -> LS.LedgerStream:
+    """Replay block_feed through the ledger stream; returns the handler over its tables."""
+    feed = _feed(spark, folder)
+    root = work_dir(spark, "ledger-stream")
+    files = landing.land_ordered(feed, f"{root}/landed", order)
+    handler = LS.LedgerStream(BatchStore(spark, f"{root}/tables"), default_cursor(feed), contracts)
+    stream = landing.read_landed(spark, f"{root}/landed", feed.schema, landing.files_per_batch(files))
+    _run_until_drained(LS.start_ledger_stream(stream, handler, f"{root}/checkpoint"))
+    return handler
+
+
+def ledger_stream(spark, folder):
+    """Transfer facts of block_feed replayed as a stream in arrival order."""
+    return _ledger_replay(spark, folder, ["fetched_at", "snapshot_id"]).transfers()
+
+
+def settle_stream(spark, folder):
+    """The settled ledger kept incrementally while block_feed streams in arrival order."""
+    return _ledger_replay(spark, folder, ["fetched_at", "snapshot_id"]).settled()
+
+
+def flows_stream(spark, folder):
+    """Daily flows rolled up day by day while block_feed streams in block order."""
+    return _ledger_replay(spark, folder, ["block_num", "snapshot_id"], _contract_set(spark, folder)).flows()
+
+
+def price_stream(spark, folder):
+    """Settled token facts re-priced as price snapshots stream in."""
+    feed = _price_feed(spark, folder)
+    led = _ledger(spark, folder)
+    tokens = materialize(S.settle_tokens(led.tokens, led.outcomes), "settled-tokens")
+    root = work_dir(spark, "price-stream")
+    files = landing.land_ordered(feed, f"{root}/landed", ["fetched_at", "fetch_id"])
+    handler = PS.PriceStream(BatchStore(spark, f"{root}/tables"))
+    stream = landing.read_landed(spark, f"{root}/landed", feed.schema, landing.files_per_batch(files))
+    _run_until_drained(PS.start_price_stream(stream, handler, f"{root}/checkpoint"))
+    return handler.priced_tokens(tokens)
