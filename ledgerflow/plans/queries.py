@@ -26,6 +26,7 @@ from ledgerflow.plans import sinks
 from ledgerflow.session import materialize, work_dir
 from ledgerflow.sources import blocks as B
 from ledgerflow.sources import directories as D
+from ledgerflow.sources import fetch
 from ledgerflow.sources import nodes as N
 from ledgerflow.sources import quotes as Q
 from ledgerflow.sources.blocks import default_cursor
@@ -474,3 +475,32 @@ def price_stream(spark, folder):
     stream = landing.read_landed(spark, f"{root}/landed", feed.schema, landing.files_per_batch(files))
     _run_until_drained(PS.start_price_stream(stream, handler, f"{root}/checkpoint"))
     return handler.priced_tokens(tokens)
+
+
+# Connectors ------------------------------------------------------------------
+
+def block_fetch(spark, folder):
+    """Download the blocks the feed still lacks from the best registered endpoints.
+
+    The blocks are those between the feed's cursor and head without a good
+    fetch, then the next ingest batch after the head; each is asked of the
+    ranked endpoints in turn, at most three times.
+    """
+    registry = read_table(spark, folder, "node_registry")
+    # node_ranking keeps at most 50 rows, so collecting the urls is bounded.
+    endpoints = [r["url"] for r in E.node_ranking(registry).orderBy("rank").select("url", "rank").collect()]
+    feed = _feed(spark, folder)
+    head = B.feed_head(feed)
+    gaps = fetch.missing_blocks(feed, default_cursor(feed), head)
+    following = spark.range(head + 1, head + 1 + B.DEFAULT_BLOCK_COUNT).withColumnRenamed("id", "block_num")
+    return fetch.fetch_blocks(gaps.unionByName(following), endpoints)
+
+
+def document_fetch(spark, folder):
+    """Fetch every directory detail page and every candidate endpoint's chain info again."""
+    details = _dapp_feed(spark, folder).filter(F.col("kind") == "detail").select(
+        F.col("fetch_id").alias("request_id"), F.concat(F.lit("detail:"), "directory").alias("kind"), "url")
+    probes = N.endpoint_urls(read_table(spark, folder, "node_directory")).select(
+        F.abs(F.xxhash64("url")).alias("request_id"), F.lit("probe").alias("kind"),
+        F.concat("url", F.lit(fetch.INFO_PATH)).alias("url"))
+    return fetch.fetch_documents(details.unionByName(probes))

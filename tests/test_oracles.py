@@ -50,6 +50,8 @@ PAIRS = [
     ("probe_classes", feeds_sql.PROBE_CLASSES_SQL),
     ("recent_batches", feeds_sql.RECENT_BATCHES_SQL),
     ("token_tickers", feeds_sql.TOKEN_TICKERS_SQL),
+    ("settle_stream", ledger_sql.LEDGER_SETTLE_SQL),
+    ("flows_stream", catalog_sql.DAILY_FLOWS_SQL),
 ]
 
 
