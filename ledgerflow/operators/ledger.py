@@ -323,8 +323,11 @@ class Ledger:
 
     @cached_property
     def settled(self) -> DataFrame:
-        """The settled transfer ledger, written once when ``keep`` is true."""
+        """The settled transfer ledger, written once by day when ``keep`` is true."""
         from ledgerflow.operators.settlement import settle_transfers
 
         settled = settle_transfers(self.transfers, self.outcomes)
-        return materialize(settled, "settled-ledger") if self.keep else settled
+        if not self.keep:
+            return settled
+        stored = materialize(settled, "settled-ledger", partition_by=["day"], order=["day", "block_num"])
+        return stored.select(*TRANSFER_COLUMNS)

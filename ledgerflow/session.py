@@ -64,15 +64,24 @@ def work_dir(spark: SparkSession, label: str) -> str:
     return os.path.join(root, "ledgerflow", f"{label}-{uuid.uuid4().hex}")
 
 
-def materialize(df: DataFrame, label: str = "stage") -> DataFrame:
+def materialize(df: DataFrame, label: str = "stage", partition_by: list[str] | None = None,
+                order: list[str] | None = None) -> DataFrame:
     """Cut lineage by writing df as Parquet below the shared checkpoint folder.
 
     Used for intermediates that several branches of a plan read, so the
     expensive part (parsing block bodies) runs once. Reading back from
     Parquet keeps column pruning and gives the optimizer real sizes.
+    ``order`` range-partitions the rows first, so each task writes a narrow
+    key range (few files per partition folder, even for a hot key);
+    ``partition_by`` writes one folder per value, which readers prune.
     """
     path = work_dir(df.sparkSession, label)
-    df.write.parquet(path)
+    if order:
+        df = df.repartitionByRange(*order)
+    writer = df.write
+    if partition_by:
+        writer = writer.partitionBy(*partition_by)
+    writer.parquet(path)
     return df.sparkSession.read.parquet(path)
 
 
