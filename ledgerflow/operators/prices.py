@@ -71,3 +71,23 @@ def apply_rates(tokens: DataFrame, prices: DataFrame) -> DataFrame:
 
 def price_refresh(tokens: DataFrame, feed: DataFrame) -> DataFrame:
     return apply_rates(tokens, latest_prices(best_prices(feed)))
+
+
+def value_flows(flows: DataFrame, prices: DataFrame) -> DataFrame:
+    """The daily flow table with each row's volume in EOS and USD at the token's latest rates.
+
+    ``prices`` is ``latest_prices`` output (one row per contract name and
+    symbol, so it is small and broadcast after a size check). Tokens without
+    a quote keep null values; products that overflow the value type are null.
+    """
+    keyed = flows.withColumn("contract_name", id_to_name(F.col("action_contract")))
+    rates = broadcast_if_small(prices.select(F.col("contract").alias("contract_name"),
+                                             F.col("symbol").alias("token_name"), "new_eos", "new_usd"))
+    joined = keyed.join(rates, ["contract_name", "token_name"], "left")
+    return joined.select(
+        *flows.columns,
+        F.col("new_eos").alias("eos_rate"),
+        F.col("new_usd").alias("usd_rate"),
+        F.try_multiply("total_quantity", "new_eos").cast("decimal(38,6)").alias("eos_value"),
+        F.try_multiply("total_quantity", "new_usd").cast("decimal(38,6)").alias("usd_value"),
+    )

@@ -254,6 +254,11 @@ def daily_flows(spark, folder):
     return FL.daily_flows(_settled(_ledger(spark, folder)), _contract_set(spark, folder))
 
 
+def flow_values(spark, folder):
+    """The daily flow table valued in EOS and USD at each token's latest snapshot rates."""
+    return P.value_flows(daily_flows(spark, folder), P.latest_prices(P.best_prices(_price_feed(spark, folder))))
+
+
 def flows_export(spark, folder):
     """The daily flow table with names and a direction label."""
     return X.flows_export(daily_flows(spark, folder))

@@ -74,3 +74,26 @@ def test_rates_applied_to_matching_tokens(spark):
     out = {r["token_name"]: r for r in P.price_refresh(tokens, frame(spark, snapshot(spark))).collect()}
     assert out["TOK"]["usd_rate"] == D("0.10") and out["DICE"]["eos_rate"] == D("0.00001234")
     assert out["ZZZ"]["usd_rate"] == 0 and out["ZZZ"]["eos_rate"] == 0
+
+
+def test_flows_valued_at_latest_rates(spark):
+    from pyspark.sql import functions as F
+
+    from ledgerflow.functions.names import name_to_id
+    flows = spark.createDataFrame(
+        [("2019-07-01", "tok", "TOK", "dice", 0, "3.5"), ("2019-07-01", "eosio.token", "EOS", "dice", 1, "2"),
+         ("2019-07-02", "zzz", "ZZZ", "dice", 1, "1")],
+        "day string, contract_name string, token_name string, dapp string, direction int, qty string",
+    ).select(F.col("day").cast("date").alias("day"), name_to_id(F.col("contract_name")).alias("action_contract"),
+             "token_name", name_to_id(F.col("dapp")).alias("contract"), F.col("direction").cast("smallint"),
+             F.col("qty").cast("decimal(38,18)").alias("total_quantity"),
+             F.lit(1).cast("bigint").alias("transfer_count"), F.lit(1).cast("bigint").alias("from_count"),
+             F.lit(1).cast("bigint").alias("to_count"))
+    # Snapshot 2 quotes TOK at 0.02 EOS; snapshot 3 moves it to 0.04 EOS at 5 USD per EOS.
+    later = [(r[0] + 20, 3) + r[2:] for r in snapshot(spark, 3)]
+    later[1] = later[1][:6] + (later[1][6].replace('"last": 0.02', '"last": 0.04'),)
+    prices = P.latest_prices(P.best_prices(frame(spark, snapshot(spark, 2) + later)))
+    out = {r["token_name"]: r for r in P.value_flows(flows, prices).collect()}
+    assert out["TOK"]["eos_value"] == Decimal("0.14") and out["TOK"]["usd_value"] == Decimal("0.7")
+    assert out["EOS"]["usd_value"] == Decimal("10")
+    assert out["ZZZ"]["usd_value"] is None
