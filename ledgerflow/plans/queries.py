@@ -23,6 +23,7 @@ from ledgerflow.operators import prices as P
 from ledgerflow.operators import settlement as S
 from ledgerflow.operators.ordering import global_row_number
 from ledgerflow.plans import sinks
+from ledgerflow.plans import warehouse as W
 from ledgerflow.session import materialize, work_dir
 from ledgerflow.sources import blocks as B
 from ledgerflow.sources import directories as D
@@ -121,14 +122,27 @@ def transfer_extract(spark, folder):
 
 # Ledger and settlement -------------------------------------------------------
 
+def _warehouse(spark) -> W.Warehouse:
+    """A new, empty warehouse below the checkpoint folder."""
+    return W.Warehouse(spark, work_dir(spark, "warehouse"))
+
+
+def _ingested(spark, folder, settled: bool = False) -> W.Warehouse:
+    wh = _warehouse(spark)
+    W.ingest(wh, _feed(spark, folder))
+    if settled:
+        W.settle(wh)
+    return wh
+
+
 def ledger_ingest(spark, folder):
-    """Transfer facts of the released blocks, before settlement."""
-    return _ledger(spark, folder).transfers
+    """Store the transfer, token, outcome and reject facts of the released blocks; the transfers."""
+    return _ingested(spark, folder).transfers()
 
 
 def ledger_settle(spark, folder):
-    """The whole transfer ledger after deferred outcomes are applied."""
-    return _settled(_ledger(spark, folder))
+    """Ingest, then move settled transfers out of the pending day; the whole stored ledger."""
+    return _ingested(spark, folder, settled=True).transfers()
 
 
 def token_settle(spark, folder):
@@ -250,8 +264,11 @@ def dapp_inflow(spark, folder):
 
 
 def daily_flows(spark, folder):
-    """The daily flow table over every closed day."""
-    return FL.daily_flows(_settled(_ledger(spark, folder)), _contract_set(spark, folder))
+    """Ingest, settle, load the catalog and roll up every closed day; the stored flow table."""
+    wh = _ingested(spark, folder, settled=True)
+    W.load_catalog(wh, read_table(spark, folder, "dapp_feed"))
+    W.rollup(wh, FL.dapp_contract_set(wh.snapshot("dapp_contracts")))
+    return wh.flows()
 
 
 def flow_values(spark, folder):
@@ -265,11 +282,14 @@ def flows_export(spark, folder):
 
 
 def flows_rebuild(spark, folder):
-    """Daily flows recomputed with the contract set of the reloaded catalog."""
+    """Daily flows rolled up with the loaded catalog's contracts, then rebuilt after a reload changes them."""
+    wh = _ingested(spark, folder, settled=True)
     feed = read_table(spark, folder, "dapp_feed")
-    stored = read_table(spark, folder, "dapp_catalog")
-    contracts = materialize(FL.dapp_contract_set(C.contract_rows(C.catalog_reload(feed, stored))), "contract-set")
-    return FL.daily_flows(_settled(_ledger(spark, folder)), contracts)
+    W.load_catalog(wh, feed)
+    W.rollup(wh, FL.dapp_contract_set(wh.snapshot("dapp_contracts")))
+    reloaded = C.catalog_reload(feed, read_table(spark, folder, "dapp_catalog"))
+    W.rebuild_flows(wh, materialize(FL.dapp_contract_set(C.contract_rows(reloaded)), "contract-set"))
+    return wh.flows()
 
 
 # Catalog ---------------------------------------------------------------------
@@ -324,14 +344,14 @@ def catalog_coverage(spark, folder):
 
 
 def catalog_load(spark, folder):
-    """The catalog built from both directories on an empty catalog."""
-    return C.catalog_load(_dapp_feed(spark, folder)).select(*C.CATALOG_COLUMNS)
+    """Build and store the catalog from both directories on an empty catalog."""
+    return W.load_catalog(_warehouse(spark), _dapp_feed(spark, folder)).select(*C.CATALOG_COLUMNS)
 
 
 def catalog_reload(spark, folder):
-    """Both directories merged into the stored catalog with stable ids."""
+    """Both directories merged into the stored catalog with stable ids, stored as a new snapshot."""
     feed, stored = _dapp_feed(spark, folder), read_table(spark, folder, "dapp_catalog")
-    return C.catalog_reload(feed, stored).select(*C.CATALOG_COLUMNS)
+    return W.reload_catalog(_warehouse(spark), feed, stored).select(*C.CATALOG_COLUMNS)
 
 
 def catalog_contracts(spark, folder):
@@ -400,9 +420,9 @@ def eligible_nodes(spark, folder):
 
 
 def node_counters(spark, folder):
-    """Registry counters folded with the request log."""
-    return E.node_counters(read_table(spark, folder, "node_registry"),
-                           read_table(spark, folder, "request_log"))
+    """Registry counters folded with the request log; the registry is stored with them."""
+    return W.update_registry(_warehouse(spark), read_table(spark, folder, "node_registry"),
+                             read_table(spark, folder, "request_log"))
 
 
 def node_scores(spark, folder):
@@ -416,10 +436,10 @@ def node_ranking(spark, folder):
 
 
 def node_discovery(spark, folder):
-    """The registry synchronized with the producer directory and fresh probes."""
-    return E.node_discovery(read_table(spark, folder, "node_directory"),
+    """The registry synchronized with the producer directory and fresh probes, stored as a snapshot."""
+    return W.discover_nodes(_warehouse(spark), read_table(spark, folder, "node_directory"),
                             read_table(spark, folder, "node_probes"),
-                            read_table(spark, folder, "node_registry"))
+                            read_table(spark, folder, "node_registry")).select(*E.COUNTER_COLUMNS)
 
 
 # Batch log -------------------------------------------------------------------
