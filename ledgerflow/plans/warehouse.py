@@ -44,6 +44,9 @@ class Warehouse:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
+        # One writer per warehouse: versions it has seen or written, and its progress row.
+        self._versions: dict[str, int | None] = {}
+        self._progress: dict | None = None
 
     def path(self, name: str) -> str:
         return f"{self.root}/{name}"
@@ -58,10 +61,10 @@ class Warehouse:
     # Snapshots ------------------------------------------------------------------
 
     def latest_version(self, name: str) -> int | None:
-        table = self.read(name)
-        if table is None:
-            return None
-        return table.agg(F.max(VERSION)).first()[0]
+        if name not in self._versions:
+            table = self.read(name)
+            self._versions[name] = None if table is None else table.agg(F.max(VERSION)).first()[0]
+        return self._versions[name]
 
     def snapshot(self, name: str) -> DataFrame | None:
         """Rows of the newest version of a dimension table."""
@@ -74,18 +77,21 @@ class Warehouse:
         """Write df as the next version; readers switch once it is complete."""
         version = (self.latest_version(name) or 0) + 1
         df.write.mode("overwrite").parquet(f"{self.path(name)}/{VERSION}={version}")
+        self._versions[name] = version
         return version
 
     # Progress ---------------------------------------------------------------------
 
     def progress(self) -> dict:
-        row = None
-        current = self.snapshot("progress")
-        if current is not None:
-            row = current.first()
-        if row is None:
-            return {"last_block": None, "settled_through": None, "last_day": FIRST_DAY, "contracts_hash": None}
-        return row.asDict()
+        if self._progress is None:
+            row = None
+            current = self.snapshot("progress")
+            if current is not None:
+                row = current.first()
+            self._progress = (row.asDict() if row is not None else
+                              {"last_block": None, "settled_through": None, "last_day": FIRST_DAY,
+                               "contracts_hash": None})
+        return dict(self._progress)
 
     def set_progress(self, **changes) -> None:
         state = {**self.progress(), **changes}
@@ -93,6 +99,7 @@ class Warehouse:
             [(state["last_block"], state["settled_through"], state["last_day"], state["contracts_hash"])],
             PROGRESS_SCHEMA)
         self.write_snapshot("progress", row.coalesce(1))
+        self._progress = state
 
     # Readers -------------------------------------------------------------------------
 
@@ -145,8 +152,9 @@ def ingest(wh: Warehouse, feed: DataFrame, cursor: int | None = None) -> Ledger:
     if cursor is None:
         cursor = state["last_block"] if state["last_block"] is not None else default_cursor(feed)
     led = Ledger(feed, cursor)
-    # Range order on (day, block_num) gives each task a narrow slice, so a busy day spreads over tasks.
-    transfers = led.transfers.repartitionByRange("day", "block_num")
+    # Facts come out of the parsed fetches in block order per task, so each task holds a day or
+    # two: a local sort keeps one file per task and day without shuffling the facts.
+    transfers = led.transfers.sortWithinPartitions("day", "block_num")
     _append_new(wh, "transfers", transfers, cursor, ACTION_KEY, partition_by=["day"])
     _append_new(wh, "tokens", led.tokens, cursor, ACTION_KEY)
     _append_new(wh, "outcomes", led.outcomes, cursor, OUTCOME_COLUMNS)
