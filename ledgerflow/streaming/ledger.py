@@ -21,7 +21,9 @@ same DataFrame functions as the batch jobs:
 4. Daily flows (when a contract set is given): a day closes once a later day
    holds any settled transfer. Days between the last rolled-up day and the
    newest day are rolled up once and written with a per-day overwrite.
-5. The progress row (cursor, last rolled-up day, newest day) is written last.
+5. The progress row (cursor, last rolled-up day, newest day, and the oldest
+   batch still holding rows above the cursor, so older staged folders are
+   never read again) is written last.
 
 Every write replaces one batch's folder (see ``BatchStore``), so a batch
 that is run again after a failure repeats its writes instead of adding to
@@ -46,7 +48,7 @@ from ledgerflow.operators.ledger import (
 from ledgerflow.operators.settlement import is_pending, settle_matches, token_matches
 from ledgerflow.session import broadcast_if_small
 from ledgerflow.sources.blocks import frontier_table, good_fetches
-from ledgerflow.streaming.store import BatchStore
+from ledgerflow.streaming.store import BATCH, BatchStore
 
 FIRST_DAY = dt.date.fromisoformat(PENDING_DAY)
 
@@ -80,8 +82,9 @@ class LedgerStream:
     def _state(self, batch_id: int | None = None) -> dict:
         row = self.store.progress(before=batch_id)
         if row is None:
-            return {"cursor": self.start_cursor, "last_day": FIRST_DAY, "newest_day": FIRST_DAY}
-        return {"cursor": row["cursor"], "last_day": row["last_day"], "newest_day": row["newest_day"]}
+            return {"cursor": self.start_cursor, "last_day": FIRST_DAY, "newest_day": FIRST_DAY, "held_from": 0}
+        return {"cursor": row["cursor"], "last_day": row["last_day"], "newest_day": row["newest_day"],
+                "held_from": row["held_from"]}
 
     def ensure_schemas(self, feed_schema: StructType) -> None:
         if self.schemas is None:
@@ -98,11 +101,14 @@ class LedgerStream:
         # 1. Stage the batch's good fetches above the cursor; hold them with earlier ones.
         staged = stage_fetches(good_fetches(batch.filter(F.col("block_num") > cursor)))
         self.store.write("staged", staged, n)
-        held = self._read("staged", upto=n).filter(F.col("block_num") > cursor)
+        # Batches before held_from hold nothing above the cursor; their folders are not read.
+        held = self.store.read("staged", self.schemas["staged"], upto=n, keep_batch=True).filter(
+            (F.col(BATCH) >= state["held_from"]) & (F.col("block_num") > cursor))
 
         # 2. Release the contiguous run after the cursor.
-        frontier = int(frontier_table(fetch_rows(held), cursor).first()["frontier"])
-        chosen = one_fetch_per_block(held.filter(F.col("block_num") <= frontier))
+        frontier = int(frontier_table(fetch_rows(held.drop(BATCH)), cursor).first()["frontier"])
+        still_held = held.filter(F.col("block_num") > frontier).agg(F.min(BATCH)).first()[0]
+        chosen = one_fetch_per_block(held.drop(BATCH).filter(F.col("block_num") <= frontier))
         actions = actions_of(chosen)
         self.store.write("transfers", transfer_facts(actions), n, partition_by=["day"])
         self.store.write("tokens", token_facts(actions), n)
@@ -133,7 +139,8 @@ class LedgerStream:
             last_day = newest - dt.timedelta(days=1)
 
         # 5. Progress last.
-        self.store.commit(n, {"cursor": frontier, "last_day": last_day, "newest_day": newest})
+        self.store.commit(n, {"cursor": frontier, "last_day": last_day, "newest_day": newest,
+                              "held_from": n + 1 if still_held is None else int(still_held)})
 
     # Readers ------------------------------------------------------------------
 

@@ -38,8 +38,8 @@ class BatchStore:
         writer.parquet(f"{self.path(name)}/{BATCH}={batch_id}")
 
     def read(self, name: str, schema: StructType, upto: int | None = None,
-             only: int | None = None) -> DataFrame:
-        """Rows of the given batches (all up to ``upto``, or just ``only``), without batch_id.
+             only: int | None = None, keep_batch: bool = False) -> DataFrame:
+        """Rows of the given batches (all up to ``upto``, or just ``only``), without batch_id unless kept.
 
         The batch filter is on the partition column, so other batches' folders
         are not read. A table that has never been written reads as empty.
@@ -53,7 +53,7 @@ class BatchStore:
             df = df.filter(F.col(BATCH) == only)
         if upto is not None:
             df = df.filter(F.col(BATCH) <= upto)
-        return df.drop(BATCH)
+        return df if keep_batch else df.drop(BATCH)
 
     def progress(self, before: int | None = None) -> Row | None:
         """The progress row of the latest recorded batch (below ``before`` if given)."""
