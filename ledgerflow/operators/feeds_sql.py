@@ -1,5 +1,6 @@
 """DuckDB statements that state the price, endpoint and batch-log queries' results."""
 
+from ledgerflow.operators.ledger_sql import TOKEN_SETTLE_SQL, _id_name
 from ledgerflow.sources.nodes import MAIN_CHAIN_ID
 
 _EXACT = ("CASE WHEN TRY_CAST(TRY_CAST(json_extract_string({j}, '{p}') AS DECIMAL(38,18)) AS {t}) "
@@ -133,3 +134,17 @@ RECENT_BATCHES_SQL = """
 SELECT (row_number() OVER (ORDER BY seq))::INTEGER AS position, seq, kind, started, ended, from_block, n, error
 FROM (SELECT * FROM batch_log ORDER BY seq DESC LIMIT 100)
 """
+
+PRICE_REFRESH_SQL = f"""
+WITH tk AS ({TOKEN_SETTLE_SQL}),
+best AS ({BEST_PRICES_SQL}),
+latest AS (
+  SELECT contract, symbol, arg_max(eos_rate, snapshot_id) AS new_eos, arg_max(usd_rate, snapshot_id) AS new_usd
+  FROM best GROUP BY contract, symbol
+)
+SELECT t.block_num, t.transaction_id, t.action_num, t.action_contract, t.action_name, t.transaction_expiration,
+       t.transaction_status, t.close_block_num, t.issuer, t.maximum_supply, t.amount_scale, t.token_name,
+       coalesce(l.new_usd, t.usd_rate)::DECIMAL(38,22) AS usd_rate,
+       coalesce(l.new_eos, t.eos_rate)::DECIMAL(22,12) AS eos_rate
+FROM tk t LEFT JOIN latest l ON l.contract = {_id_name('t.action_contract')} AND l.symbol = t.token_name
+"""

@@ -271,3 +271,22 @@ SELECT t.block_num, t.transaction_id, t.action_num, t.action_contract, t.action_
        0::DECIMAL(38,22) AS usd_rate, 0::DECIMAL(22,12) AS eos_rate
 FROM tk t LEFT JOIN w USING (block_num, transaction_id, action_num)
 """
+
+SETTLEMENT_PAGES_SQL = LEDGER_BASE + TRANSFERS_CTE + """
+SELECT * FROM (
+  SELECT row_number() OVER (ORDER BY o_time, block_num, transaction_id, action_num)::INTEGER AS page_row,
+         block_num, transaction_id, action_num, o_time AS settled_at, o_status AS new_status
+  FROM win
+) WHERE page_row <= 10000
+"""
+
+OUTCOME_PURGE_SQL = LEDGER_BASE + """
+, ranked AS (
+  SELECT block_num, row_number() OVER (ORDER BY block_num) AS rn, count(*) OVER () AS n FROM outc
+),
+through AS (
+  SELECT (min(block_num) FILTER (WHERE rn = (n + 1) // 2) + min(block_num) FILTER (WHERE rn = (n + 2) // 2)) // 2
+         AS b FROM ranked
+)
+SELECT * FROM outc WHERE (SELECT b FROM through) IS NULL OR block_num > (SELECT b FROM through)
+"""

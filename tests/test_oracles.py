@@ -52,6 +52,9 @@ PAIRS = [
     ("token_tickers", feeds_sql.TOKEN_TICKERS_SQL),
     ("settle_stream", ledger_sql.LEDGER_SETTLE_SQL),
     ("flows_stream", catalog_sql.DAILY_FLOWS_SQL),
+    ("settlement_pages", ledger_sql.SETTLEMENT_PAGES_SQL),
+    ("outcome_purge", ledger_sql.OUTCOME_PURGE_SQL),
+    ("price_refresh", feeds_sql.PRICE_REFRESH_SQL),
 ]
 
 
