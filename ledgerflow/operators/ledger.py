@@ -15,9 +15,9 @@ from pyspark.sql import functions as F
 
 from ledgerflow.functions.assets import split_asset
 from ledgerflow.functions.codes import EXECUTED, hex_to_binary, pending_day, status_code
-from ledgerflow.functions.names import ACCOUNT_ID, account_or_zero, bad_name, name_to_id
+from ledgerflow.functions.names import account_or_zero, bad_name, id_to_name, name_to_id
 from ledgerflow.session import broadcast_if_small, materialize
-from ledgerflow.sources.blocks import Release, default_cursor, frontier_table
+from ledgerflow.sources.blocks import Release, default_cursor, frontier_table, good_fetches, spread
 
 # The parts of a full transaction that the ledger reads.
 FULL_TRANSACTION = "struct<id:string, transaction:struct<expiration:string, actions:array<variant>>>"
@@ -232,7 +232,6 @@ def account_codes(actions: DataFrame) -> DataFrame:
     names = (t.select(F.col("payload.from").alias("name"))
              .unionByName(t.select(F.col("payload.to").alias("name")))
              .filter(F.col("name").isNotNull()).distinct())
-    from ledgerflow.functions.names import id_to_name
     ids = names.select("name", name_to_id(F.col("name")).alias("id"))
     decoded = F.when(F.col("id").isNotNull(), id_to_name(F.col("id")))
     return ids.select("name", "id", decoded.alias("decoded"),
@@ -263,13 +262,9 @@ class Ledger:
     """
 
     def __init__(self, feed: DataFrame, cursor: int | None = None, keep: bool = True):
-        from ledgerflow.sources.blocks import good_fetches
-
         self.feed = feed
         self.cursor = default_cursor(feed) if cursor is None else cursor
         self.keep = keep
-        from ledgerflow.sources.blocks import spread
-
         staged = stage_fetches(good_fetches(spread(feed.filter(F.col("block_num") > self.cursor))))
         self.staged = materialize(staged, "staged-fetches") if keep else staged
         self.index = fetch_rows(self.staged)

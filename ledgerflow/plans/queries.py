@@ -11,7 +11,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerflow.functions.codes import EXECUTED
 from ledgerflow.functions.names import id_to_name
 from ledgerflow.operators import batches as BT
 from ledgerflow.operators import catalog as C

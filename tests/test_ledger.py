@@ -5,7 +5,7 @@ from decimal import Decimal
 import pytest
 from pyspark.sql import functions as F
 
-from blockfeed import bare, block, feed, full, transfer, tx_id, action
+from blockfeed import action, bare, block, feed, full, transfer
 from ledgerflow.functions.names import name_to_id
 from ledgerflow.operators import flows as FL
 from ledgerflow.operators import ledger as L

@@ -2,8 +2,6 @@
 
 import random
 
-from pyspark.sql import Window
-from pyspark.sql import functions as F
 
 from ledgerflow.operators.ordering import global_row_number, global_running_max
 from ledgerflow.sources.blocks import frontier_table

@@ -85,3 +85,25 @@ def test_rebuild_on_contract_change_clears_emptied_days(spark):
     _, settled = batch(spark, fetches)
     assert same_rows(wh.flows(), FL.daily_flows(settled, carol))
     assert not W.rebuild_flows(wh, carol)
+
+
+def test_catalog_snapshots_keep_ids_and_reset_the_rollup(spark, data_dir):
+    import os
+
+    from ledgerflow.operators import catalog as C
+    from ledgerflow.sources.tables import read_table
+
+    pages = read_table(spark, os.path.join(data_dir, "sf0.001"), "dapp_feed")
+    wh = fresh(spark)
+    wh.set_progress(last_day=W.FIRST_DAY.replace(year=2019, month=7, day=5), contracts_hash="none")
+    first = W.load_catalog(wh, pages)
+    assert wh.progress()["last_day"] == W.FIRST_DAY
+    assert same_rows(first, C.catalog_load(pages).select(*C.CATALOG_COLUMNS))
+    assert same_rows(wh.snapshot("dapp_contracts"), C.contract_rows(C.catalog_load(pages)))
+    # Loading the same pages again is a new version with the same ids and contracts.
+    wh.set_progress(contracts_hash=W.contract_fingerprint(wh.snapshot("dapp_contracts")),
+                    last_day=W.FIRST_DAY.replace(year=2019, month=7, day=5))
+    second = W.reload_catalog(wh, pages, first)
+    assert wh.latest_version("dapps") == 2
+    assert same_rows(second, first)
+    assert wh.progress()["last_day"].isoformat() == "2019-07-05"
