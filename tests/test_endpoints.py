@@ -26,7 +26,7 @@ def test_halving(spark):
     assert got == {"https://a.invalid": (1, 64, 1, 640), "https://new.invalid": (None, 0, 1, 0)}
 
 
-def test_fold_matches_sequential_reference(spark):
+def test_fold_matches_a_plain_loop(spark):
     import random
 
     rnd = random.Random(7)
