@@ -75,11 +75,15 @@ class LedgerStream:
         self.start_cursor = start_cursor
         self.contracts = contracts
         self.schemas: dict[str, StructType] | None = None
+        # (batch id, progress) of the last batch this handler committed.
+        self._committed_state: tuple[int, dict] | None = None
 
     def _read(self, name: str, upto: int | None = None, only: int | None = None) -> DataFrame:
         return self.store.read(name, self.schemas[name], upto=upto, only=only)
 
     def _state(self, batch_id: int | None = None) -> dict:
+        if batch_id is not None and self._committed_state and self._committed_state[0] == batch_id - 1:
+            return dict(self._committed_state[1])
         row = self.store.progress(before=batch_id)
         if row is None:
             return {"cursor": self.start_cursor, "last_day": FIRST_DAY, "newest_day": FIRST_DAY, "held_from": 0}
@@ -139,8 +143,10 @@ class LedgerStream:
             last_day = newest - dt.timedelta(days=1)
 
         # 5. Progress last.
-        self.store.commit(n, {"cursor": frontier, "last_day": last_day, "newest_day": newest,
-                              "held_from": n + 1 if still_held is None else int(still_held)})
+        state = {"cursor": frontier, "last_day": last_day, "newest_day": newest,
+                 "held_from": n + 1 if still_held is None else int(still_held)}
+        self.store.commit(n, state)
+        self._committed_state = (n, state)
 
     # Readers ------------------------------------------------------------------
 
