@@ -75,3 +75,12 @@ def test_matches_statement(spark, folder, con, name, sql):
     only_spark, only_duck = diff(spark_rows, duck_rows)
     assert not only_spark and not only_duck, (only_spark, only_duck)
     assert len(spark_rows) == len(duck_rows)
+
+
+def test_flow_values_keep_the_flow_rows(spark, folder):
+    from ledgerflow.operators import flows
+
+    valued = queries.flow_values(spark, folder)
+    plain = queries.daily_flows(spark, folder)
+    assert rows_of_spark(valued.select(*flows.FLOW_COLUMNS)) == rows_of_spark(plain)
+    assert valued.filter("eos_rate IS NOT NULL AND eos_value IS NULL").count() == 0
