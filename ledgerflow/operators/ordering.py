@@ -1,9 +1,10 @@
 """Order-dependent scans that stay distributed.
 
 A plain window without ``partitionBy`` puts every row in one task. These
-helpers range-partition the rows instead, work inside each partition, and
-combine partitions through a table with one row per partition, which is
-small by construction and safe to broadcast.
+helpers split the rows at split points instead: keys of a small random sample,
+fixed as literal values before the job is planned. Every branch of a plan then
+agrees on which range a row belongs to, whatever shuffles Spark chooses. The
+ranges are combined through a table with one row per range.
 """
 
 from __future__ import annotations
@@ -12,56 +13,72 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 _BUCKET = "_range_bucket"
-_LOCAL = "_local_index"
+
+# Sampled keys per split point; more make the ranges more even.
+OVERSAMPLE = 20
 
 
 def _sort_columns(order):
     return [F.col(c) if isinstance(c, str) else c for c in order]
 
 
-def global_row_number(df: DataFrame, order, name: str = "row_number",
-                      partitions: int | None = None) -> DataFrame:
-    """Number rows 1, 2, ... in the order given (which must be total).
+def default_ranges(df: DataFrame) -> int:
+    return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
 
-    One range shuffle; the count of each range is summed over the ranges
-    before it and broadcast back (one row per range).
+def split_points(df: DataFrame, key: Column, ranges: int) -> Column:
+    """At most ``ranges - 1`` keys of df, ascending and distinct, as an array literal.
+
+    The keys are taken evenly from a random sample of ``OVERSAMPLE * ranges``
+    rows, which is all that reaches the driver.
     """
+    keys = df.select(key.alias("key"))
+    sample = keys.orderBy(F.rand()).limit(OVERSAMPLE * ranges).orderBy("key").collect()
+    step = max(1, len(sample) // ranges)
+    chosen = list(dict.fromkeys(row.key for row in sample[step::step]))
+    kind = keys.schema["key"].dataType
+    return F.array(*[F.lit(value).cast(kind) for value in chosen if value is not None]).cast(
+        f"array<{kind.simpleString()}>")
+
+
+def range_of(points: Column, key: Column, ranges: int) -> Column:
+    """How many split points are at or below the key (a null key counts none), by halving."""
+    steps = [2 ** i for i in reversed(range(max(1, ranges.bit_length())))]
+    return F.aggregate(
+        F.array(*[F.lit(s) for s in steps]), F.lit(0),
+        lambda low, step: F.when(F.get(points, low + step - 1) <= key, low + step).otherwise(low))
+
+
+def _offsets(df: DataFrame, total: Column) -> DataFrame:
+    """Per range, ``total`` over all ranges before it; one row per range."""
+    before = Window.orderBy(_BUCKET).rowsBetween(Window.unboundedPreceding, -1)
+    return df.select(F.col(_BUCKET), total.over(before).alias("_before"))
+
+
+def global_row_number(df: DataFrame, order, name: str = "row_number",
+                      partitions: int | None = None) -> DataFrame:
+    """Number rows 1, 2, ... in ascending order of the columns given (which must be total)."""
     order_cols = _sort_columns(order)
-    n = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    ranged = df.repartitionByRange(n, *order_cols).sortWithinPartitions(*order_cols)
-    local = ranged.select(
-        "*",
-        F.spark_partition_id().alias(_BUCKET),
-        (F.monotonically_increasing_id() - F.shiftleft(F.spark_partition_id().cast("long"), 33)).alias(_LOCAL),
-    )
-    sizes = local.groupBy(_BUCKET).agg((F.max(_LOCAL) + 1).alias("_size"))
-    offsets = sizes.select(
-        _BUCKET,
-        (F.sum("_size").over(Window.orderBy(_BUCKET).rowsBetween(Window.unboundedPreceding, -1))).alias("_offset"),
-    )
-    numbered = local.join(F.broadcast(offsets), _BUCKET)
-    return numbered.select(
-        *[c for c in df.columns],
-        (F.coalesce(F.col("_offset"), F.lit(0)) + F.col(_LOCAL) + 1).alias(name),
-    )
+    n = partitions or default_ranges(df)
+    points = split_points(df, order_cols[0], n)
+    ranged = df.withColumn(_BUCKET, range_of(points, order_cols[0], n))
+    sizes = ranged.groupBy(_BUCKET).agg(F.count(F.lit(1)).alias("_size"))
+    inside = Window.partitionBy(_BUCKET).orderBy(*order_cols)
+    numbered = ranged.withColumn("_local", F.row_number().over(inside)).join(
+        F.broadcast(_offsets(sizes, F.sum("_size"))), _BUCKET)
+    return numbered.select(*df.columns, (F.coalesce("_before", F.lit(0)) + F.col("_local")).alias(name))
 
 
 def global_running_max(df: DataFrame, order, value: Column | str, name: str,
                        partitions: int | None = None) -> DataFrame:
-    """Running maximum of ``value`` in the order given, over all rows."""
+    """Running maximum of ``value`` in ascending order of the columns given, over all rows."""
     order_cols = _sort_columns(order)
     value_col = F.col(value) if isinstance(value, str) else value
-    n = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    ranged = df.repartitionByRange(n, *order_cols).select(
-        "*", F.spark_partition_id().alias(_BUCKET), value_col.alias("_value"))
+    n = partitions or default_ranges(df)
+    points = split_points(df, order_cols[0], n)
+    ranged = df.select("*", range_of(points, order_cols[0], n).alias(_BUCKET), value_col.alias("_value"))
     tops = ranged.groupBy(_BUCKET).agg(F.max("_value").alias("_top"))
-    carried = tops.select(
-        _BUCKET,
-        F.max("_top").over(Window.orderBy(_BUCKET).rowsBetween(Window.unboundedPreceding, -1)).alias("_carry"),
-    )
     inside = Window.partitionBy(_BUCKET).orderBy(*order_cols).rowsBetween(Window.unboundedPreceding, 0)
-    scanned = ranged.select("*", F.max("_value").over(inside).alias("_running"))
-    joined = scanned.join(F.broadcast(carried), _BUCKET)
-    running = F.when(F.col("_carry").isNull(), F.col("_running")).otherwise(
-        F.greatest(F.col("_carry"), F.col("_running")))
-    return joined.select(*df.columns, running.alias(name))
+    scanned = ranged.select("*", F.max("_value").over(inside).alias("_running")).join(
+        F.broadcast(_offsets(tops, F.max("_top"))), _BUCKET)
+    return scanned.select(*df.columns, F.greatest("_before", "_running").alias(name))

@@ -16,6 +16,14 @@ def test_row_number(spark):
     assert got == expect
 
 
+def test_row_number_is_exact_on_many_rows_with_other_columns(spark):
+    df = spark.range(50_000).selectExpr("concat('u', lpad(cast((id * 7919) % 50000 as string), 6, '0')) as k",
+                                        "id as payload", "repeat('x', 20) as other")
+    got = global_row_number(df, ["k"], "n", partitions=16)
+    wrong = got.filter("n != cast(substring(k, 2) as int) + 1").count()
+    assert (got.count(), wrong) == (50_000, 0)
+
+
 def test_running_max(spark):
     rnd = random.Random(4)
     rows = [(i, rnd.randint(0, 1000)) for i in range(400)]
