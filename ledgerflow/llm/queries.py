@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerflow.llm import merkle, sharding
+from ledgerflow.llm import language, merkle, pieces, sharding
+from ledgerflow.llm.texts import fold
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -22,3 +23,20 @@ def document_shards(spark: SparkSession, folder: str) -> DataFrame:
 def document_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
     """Merkle fingerprints of all documents, and how they change when the last third is edited."""
     return merkle.fingerprint_edits(_table(spark, folder, "documents"))
+
+
+def document_pieces(spark: SparkSession, folder: str) -> DataFrame:
+    """All documents as SentencePiece ids, and whether decoding them gives back the text."""
+    docs = _table(spark, folder, "documents").select("doc_id", "text")
+    vocabulary = pieces.read_pieces()
+    decoded = pieces.decode_ids(pieces.encode_texts(docs, pieces=vocabulary), pieces=vocabulary)
+    return decoded.select("doc_id", "piece_ids", F.size("piece_ids").alias("n_pieces"),
+                          F.col("decoded").eqNullSafe(F.col("text")).alias("restored"))
+
+
+def document_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """The language of every document, learnt from four fifths of the labelled ones."""
+    docs = _table(spark, folder, "documents")
+    held_out = fold("doc_id", 5) == 0
+    model = language.train(docs.filter(~held_out))
+    return language.identify(docs.select("doc_id", held_out.alias("held_out"), "text"), model).drop("text")
