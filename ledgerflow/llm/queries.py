@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerflow.llm import language, merkle, pieces, sharding
+from ledgerflow.llm import language, merkle, pieces, pii, sharding, toxicity
 from ledgerflow.llm.texts import fold
 
 
@@ -40,3 +40,23 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
     held_out = fold("doc_id", 5) == 0
     model = language.train(docs.filter(~held_out))
     return language.identify(docs.select("doc_id", held_out.alias("held_out"), "text"), model).drop("text")
+
+
+def document_toxicity(spark: SparkSession, folder: str, threshold: float = 0.7) -> DataFrame:
+    """Toxicity of every document, learnt from two thirds of the labelled ones."""
+    docs = _table(spark, folder, "documents").select("doc_id", "text")
+    held_out = fold("doc_id", 3) == 1
+    model = toxicity.train(docs, _table(spark, folder, "labels").filter(~held_out))
+    scored = toxicity.score_texts(docs.select("doc_id", held_out.alias("held_out"), "text"), model)
+    return scored.select("doc_id", "held_out", "score", (F.col("score") >= threshold).cast("int").alias("predicted"))
+
+
+def _count_kind(kind: str) -> Column:
+    return F.regexp_count("spans", F.lit(rf"\b{kind}:")).cast("long").alias(f"n_{kind}")
+
+
+def document_personal_data(spark: SparkSession, folder: str) -> DataFrame:
+    """Personal data in all documents: counts by kind, a digest of the pattern matches, and all spans."""
+    found = pii.find_spans(_table(spark, folder, "documents").select("doc_id", "text"))
+    return found.select("doc_id", *[_count_kind(kind) for kind in pii.BASE],
+                        F.sha2("base_spans", 256).alias("base_sha256"), "spans")
