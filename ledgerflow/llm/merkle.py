@@ -10,10 +10,10 @@ paragraphs with known digests are skipped, which leaves the edited ones.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerflow.operators.ordering import default_ranges, range_of, split_points
+from ledgerflow.llm.neighbours import with_next
 
 # White space before a word belongs to the word; what is left at the end of a line is a leaf of its own.
 PIECE = r"\s*+\S++(?:\s++\S++){0,3}+|\s++"
@@ -52,45 +52,21 @@ def edited_paragraphs(old: str, new: str) -> Column:
         F.filter(positions, lambda i: i.isNotNull()))
 
 
-def with_next(docs: DataFrame, columns: list[str], prepare=lambda df: df) -> DataFrame:
-    """Rows of (doc_id, text) with the ``columns`` of the next row as next_<column>.
-
-    Order: descending doc_id, nulls last, equal ids by text; after the last row
-    comes the first. ``prepare`` computes further columns once per row, after
-    the one shuffle. Ranges of ids start at ids taken from the table, so the
-    first rows of a range are known by their id and also go, as guests, to the
-    end of the range before it.
-    """
-    n = 4 * default_ranges(docs)
-    key = F.coalesce(F.bitwise_not("doc_id"), F.lit(_LAST))
-    points = split_points(docs, key, n)
-    first = docs.agg(F.min(key)).first()[0]
-    keyed = docs.withColumn("_key", key).withColumn("_range", range_of(points, F.col("_key"), n))
-    leads_range = F.get(points, F.col("_range") - 1) == F.col("_key")
-    homes = F.array(
-        F.struct(F.col("_range").alias("range"), F.lit(0).alias("guest")),
-        F.when(leads_range, F.struct((F.col("_range") - 1).alias("range"), F.lit(1).alias("guest"))),
-        F.when(F.col("_key") == F.lit(first), F.struct(F.size(points).alias("range"), F.lit(2).alias("guest"))))
-    placed = keyed.withColumn("_home", F.explode(F.filter(homes, lambda h: h.isNotNull()))).select(
-        *docs.columns, "_key", F.col("_home.range").alias("_range"), F.col("_home.guest").alias("_guest"))
-    ready = prepare(placed.repartition(n, "_range"))
-    order = Window.partitionBy("_range").orderBy("_guest", "_key", "text")
-    return ready.select("*", *[F.lead(c).over(order).alias(f"next_{c}") for c in columns]).filter(
-        "_guest = 0").drop("_key", "_range", "_guest")
-
-
 def fingerprint_edits(docs: DataFrame) -> DataFrame:
     """Fingerprint every text of (doc_id, text) and the text after an edit.
 
     The edit replaces the last third of the code points by the first as many
-    of the next document (see with_next). Returns doc_id, n_chars,
+    of the next document: descending doc_id, nulls last, equal ids by text;
+    after the last comes the first. Returns doc_id, n_chars,
     edited_sha256, fingerprint and edited_fingerprint (root, then the leaves),
     near_edited and near_next: the likeness of the text's tree to the edited
     text's and to the next document's. Null texts count as empty. Repeated
     rows are kept.
     """
     texts = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
-    df = with_next(texts, ["text", "own_leaves"], lambda placed: with_tree(placed, "text", "own"))
+    descending = F.coalesce(F.bitwise_not("doc_id"), F.lit(_LAST))
+    df = with_next(texts, descending, ["text", "own_leaves"], ties=["text"], wrap=True,
+                   prepare=lambda placed: with_tree(placed, "text", "own"))
     length = F.length("text")
     third = F.floor(length / 3).cast("int")
     df = df.withColumn("edited", F.concat(

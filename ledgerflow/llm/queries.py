@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerflow.llm import language, merkle, pieces, pii, sharding, toxicity
+from ledgerflow.llm import language, merkle, near_copies, pieces, pii, sharding, toxicity
 from ledgerflow.llm.texts import fold
 
 
@@ -60,3 +60,8 @@ def document_personal_data(spark: SparkSession, folder: str) -> DataFrame:
     found = pii.find_spans(_table(spark, folder, "documents").select("doc_id", "text"))
     return found.select("doc_id", *[_count_kind(kind) for kind in pii.BASE],
                         F.sha2("base_spans", 256).alias("base_sha256"), "spans")
+
+
+def document_classes(spark: SparkSession, folder: str) -> DataFrame:
+    """The near-duplicate class of every document, and the first document with exactly its text."""
+    return near_copies.classes(_table(spark, folder, "documents"))
