@@ -9,6 +9,7 @@ on the word counts of a bounded sample of labelled documents.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -27,23 +28,13 @@ LONGEST_WORD = 24
 PER_LANGUAGE = 300
 ROUNDS = 4
 REMEMBERED = 300_000
-_CHUNK = 20_000
+_BASE = np.uint64(0x9E3779B97F4A7C15)
 
 
 class LanguageModel(NamedTuple):
     languages: list[str]
-    index: dict[str, int]  # piece to row of chance; the last row is for letters outside the vocabulary
-    chance: np.ndarray  # pieces x languages
-
-
-class Lattice(NamedTuple):
-    """All pieces found in some words, ordered by where they end."""
-    source: np.ndarray
-    target: np.ndarray
-    piece: np.ndarray
-    steps: list[tuple[int, int]]  # pieces that end after 1, 2, ... letters
-    first: np.ndarray
-    last: np.ndarray
+    pieces: np.ndarray  # sorted hashes of the pieces
+    chance: np.ndarray  # pieces x languages, then a row for letters without a piece and a row of zeros
 
 
 def marked_words(text: str) -> list[str]:
@@ -53,56 +44,60 @@ def marked_words(text: str) -> list[str]:
     return words
 
 
-def lattice(words: list[str], index: dict[str, int]) -> Lattice:
-    source, target, piece, ends, first = [], [], [], [], []
-    node, unknown = 0, len(index)
-    for word in words:
-        word = MARK + word
-        size = len(word)
-        first.append(node)
-        for end in range(1, size + 1):
-            found = False
-            for start in range(max(0, end - LONGEST_PIECE), end):
-                i = index.get(word[start:end])
-                if i is not None:
-                    source.append(node + start)
-                    target.append(node + end)
-                    piece.append(i)
-                    ends.append(end)
-                    found = start == end - 1
-            if not found:
-                source.append(node + end - 1)
-                target.append(node + end)
-                piece.append(unknown)
-                ends.append(end)
-        node += size + 1
-    order = np.argsort(np.array(ends), kind="stable")
-    cuts = np.cumsum(np.bincount(ends))
-    first = np.array(first + [node])
-    return Lattice(np.array(source)[order], np.array(target)[order], np.array(piece)[order],
-                   list(zip(cuts[:-1], cuts[1:])), first[:-1], first[1:] - 1)
-
-
-def forward(lat: Lattice, chance: np.ndarray) -> np.ndarray:
-    """For every node and language, the summed probability of all cuts of the letters before it."""
-    alpha = np.zeros((lat.last[-1] + 1, chance.shape[1]))
-    alpha[lat.first] = 1
-    for a, b in lat.steps:
-        to = lat.target[a:b]
-        begins = np.flatnonzero(np.r_[True, to[1:] != to[:-1]])
-        alpha[to[begins]] = np.add.reduceat(alpha[lat.source[a:b]] * chance[lat.piece[a:b]], begins, axis=0)
+def _codes(words: list[str]) -> np.ndarray:
+    """Code points of words of one length, a row for each."""
+    return np.frombuffer("".join(words).encode("utf-32-le"), np.uint32).reshape(len(words), -1).astype(np.uint64)
+
+
+def piece_hashes(pieces: list[str]) -> np.ndarray:
+    found = [np.zeros(0, np.uint64)]
+    for size in {len(p) for p in pieces}:
+        codes = _codes([p for p in pieces if len(p) == size])
+        h = codes[:, 0]
+        for i in range(1, size):
+            h = h * _BASE + codes[:, i]
+        found.append(h)
+    return np.unique(np.concatenate(found))
+
+
+def lattices(words: list[str], pieces: np.ndarray) -> Iterator[tuple[np.ndarray, list[np.ndarray]]]:
+    """For the words of each length: their positions, and the piece at every start for each piece length."""
+    sizes = np.array([len(w) for w in words])
+    for size in np.unique(sizes):
+        members = np.flatnonzero(sizes == size)
+        codes = _codes([MARK + words[i] for i in members])
+        found, h = [], np.zeros_like(codes)
+        for length in range(1, min(LONGEST_PIECE, size + 1) + 1):
+            h = h[:, :size + 2 - length] * _BASE + codes[:, length - 1:]
+            at = np.minimum(np.searchsorted(pieces, h), len(pieces) - 1)
+            found.append(np.where(pieces[at] == h, at, len(pieces) + (length > 1)))
+        yield members, found
+
+
+def forward(found: list[np.ndarray], chance: np.ndarray) -> np.ndarray:
+    """The summed probability of all cuts of the first 0, 1, ... letters: letters x words x languages."""
+    count, size = found[0].shape
+    alpha = np.zeros((size + 1, count, chance.shape[1]))
+    alpha[0] = 1
+    for end in range(1, size + 1):
+        for length in range(1, min(len(found), end) + 1):
+            alpha[end] += alpha[end - length] * chance[found[length - 1][:, end - length]]
     return alpha
 
 
-def expected_counts(lat: Lattice, chance: np.ndarray, counts: np.ndarray) -> np.ndarray:
+def expected_counts(found: list[np.ndarray], chance: np.ndarray, counts: np.ndarray) -> np.ndarray:
     """Expected uses of each piece, given how often each language has each word."""
-    alpha = forward(lat, chance)
-    beta = np.zeros_like(alpha)
-    beta[lat.last] = counts / np.maximum(alpha[lat.last], 1e-300)
-    for a, b in reversed(lat.steps):
-        np.add.at(beta, lat.source[a:b], beta[lat.target[a:b]] * chance[lat.piece[a:b]])
-    uses = alpha[lat.source] * chance[lat.piece] * beta[lat.target]
-    return np.stack([np.bincount(lat.piece, u, len(chance)) for u in uses.T], axis=1)
+    alpha = forward(found, chance)
+    beta, uses = np.zeros_like(alpha), np.zeros_like(chance)
+    beta[-1] = counts / np.maximum(alpha[-1], 1e-300)
+    for start in range(len(alpha) - 2, -1, -1):
+        for length in range(1, min(len(found), len(alpha) - 1 - start) + 1):
+            ids = found[length - 1][:, start]
+            after = chance[ids] * beta[start + length]
+            beta[start] += after
+            for k, part in enumerate((alpha[start] * after).T):
+                uses[:, k] += np.bincount(ids, part, len(chance))
+    return uses
 
 
 def train(labelled: DataFrame, pieces: list[str] | None = None, per_language: int = PER_LANGUAGE) -> LanguageModel:
@@ -112,20 +107,22 @@ def train(labelled: DataFrame, pieces: list[str] | None = None, per_language: in
         labelled.filter("lang is not null and text is not null").select("doc_id", "text", "lang"), "lang", per_language)
     words = F.regexp_extract_all(F.lower("text"), F.lit(r"\p{L}+"), F.lit(0))
     rows = sample.select("lang", F.explode(words).alias("word")).groupBy("lang", "word").count().collect()
-    languages, index = sorted(taken), {p: i for i, p in enumerate(pieces)}
+    languages, hashes = sorted(taken), piece_hashes(pieces)
     distinct = sorted({r.word[:LONGEST_WORD] for r in rows})
     if not distinct:
-        return LanguageModel([], index, np.empty((len(index) + 1, 0)))
+        return LanguageModel([], hashes, np.empty((len(hashes) + 2, 0)))
     place, column = {w: i for i, w in enumerate(distinct)}, {x: i for i, x in enumerate(languages)}
     counts = np.zeros((len(distinct), len(languages)))
     for r in rows:
         counts[place[r.word[:LONGEST_WORD]], column[r.lang]] += r["count"]
-    chunks = [(lattice(distinct[i:i + _CHUNK], index), counts[i:i + _CHUNK]) for i in range(0, len(distinct), _CHUNK)]
-    chance = np.full((len(index) + 1, len(languages)), 1 / len(index))
+    cut = [(found, counts[members]) for members, found in lattices(distinct, hashes)]
+    chance = np.full((len(hashes) + 2, len(languages)), 1 / len(hashes))
+    chance[-1] = 0
     for _ in range(ROUNDS):
-        uses = sum(expected_counts(lat, chance, part) for lat, part in chunks) + 0.1
+        uses = sum(expected_counts(found, chance, part) for found, part in cut) + 0.1
+        uses[-1] = 0
         chance = uses / uses.sum(axis=0)
-    return LanguageModel(languages, index, chance)
+    return LanguageModel(languages, hashes, chance)
 
 
 class Scorer:
@@ -136,14 +133,12 @@ class Scorer:
         self.logs = np.empty((REMEMBERED, len(model.languages)))
 
     def learn(self, new: list[str]) -> None:
-        for i in range(0, len(new), _CHUNK):
-            words, at = new[i:i + _CHUNK], len(self.place)
-            lat = lattice(words, self.model.index)
-            logs = np.log(np.maximum(forward(lat, self.model.chance)[lat.last], 1e-300))
-            if at + len(words) > len(self.logs):
-                self.logs = np.concatenate([self.logs[:at], np.empty_like(self.logs)])
-            self.logs[at:at + len(words)] = logs
-            self.place.update(zip(words, range(at, at + len(words))))
+        at = len(self.place)
+        while at + len(new) > len(self.logs):
+            self.logs = np.concatenate([self.logs, np.empty_like(self.logs)])
+        for members, found in lattices(new, self.model.pieces):
+            self.logs[at + members] = np.log(np.maximum(forward(found, self.model.chance)[-1], 1e-300))
+        self.place.update(zip(new, range(at, at + len(new))))
 
     def score(self, texts: list[str | None]) -> tuple[list[str], list[float]]:
         if not self.model.languages:

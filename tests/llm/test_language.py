@@ -1,6 +1,6 @@
 import numpy as np
 
-from ledgerflow.llm.language import forward, identify, lattice, train
+from ledgerflow.llm.language import forward, identify, lattices, piece_hashes, train
 
 # Made-up words of two invented languages.
 NORTH = ["skarn", "velt", "brog", "thask", "krell", "dorn"]
@@ -12,11 +12,18 @@ def _text(words, i, n=12):
 
 
 def test_forward_sums_every_segmentation():
-    index = {"▁": 0, "a": 1, "b": 2, "ab": 3, "▁a": 4}
-    chance = np.array([[.1], [.2], [.3], [.15], [.05], [.01]])
-    lat = lattice(["ab", "a", "bz"], index)
-    total = forward(lat, chance)[lat.last][:, 0]
-    assert np.allclose(total, [.1 * .2 * .3 + .1 * .15 + .05 * .3, .1 * .2 + .05, .1 * .3 * .01])
+    known = {"▁": .1, "a": .2, "b": .3, "ab": .15, "▁a": .05}
+    pieces = piece_hashes(list(known))
+    chance = np.zeros((len(pieces) + 2, 1))
+    for piece, p in known.items():
+        chance[np.searchsorted(pieces, piece_hashes([piece]))] = p
+    chance[-2] = .01
+    total = {}
+    words = ["ab", "a", "bz"]
+    for members, found in lattices(words, pieces):
+        total |= zip([words[i] for i in members], forward(found, chance)[-1][:, 0])
+    assert np.allclose([total[w] for w in words],
+                       [.1 * .2 * .3 + .1 * .15 + .05 * .3, .1 * .2 + .05, .1 * .3 * .01])
 
 
 def test_tells_new_texts_apart(documents):
