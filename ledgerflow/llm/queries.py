@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerflow.llm import language, merkle, near_copies, pieces, pii, sharding, toxicity
+from ledgerflow.llm import language, leaks, merkle, near_copies, pieces, pii, sharding, toxicity, web_pages
 from ledgerflow.llm.texts import fold
 
 
@@ -65,3 +65,13 @@ def document_personal_data(spark: SparkSession, folder: str) -> DataFrame:
 def document_classes(spark: SparkSession, folder: str) -> DataFrame:
     """The near-duplicate class of every document, and the first document with exactly its text."""
     return near_copies.classes(_table(spark, folder, "documents"))
+
+
+def document_leaks(spark: SparkSession, folder: str) -> DataFrame:
+    """Each benchmark item that a document holds, be it with other numbers, names or units."""
+    return leaks.leaked_items(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"))
+
+
+def page_articles(spark: SparkSession, folder: str) -> DataFrame:
+    """The main text of every web page."""
+    return web_pages.extract(_table(spark, folder, "pages")).withColumn("n_chars", F.length("text").cast("long"))
