@@ -16,6 +16,7 @@ import re
 from collections import defaultdict
 from collections.abc import Iterator
 from functools import reduce
+from typing import NamedTuple
 
 import numpy as np
 from pyspark.sql import DataFrame
@@ -38,56 +39,66 @@ percent degrees dollars cents euros usd eur gbp kb mb gb tb w kw v hz mph kph
 TOKEN = re.compile(r"\w+|[.!?:\n]")
 
 _ODD = np.random.default_rng(7).integers(1, 2 ** 63, WINDOW, dtype=np.uint64) | np.uint64(1)
-_WORD, _TITLE, _NUMBER, _UNIT, _END = range(5)
-_REMEMBERED = 500_000
-
-
-class _Codes(dict):
-    """Hash and kind (in the lowest three bits) of each token."""
-
-    def __missing__(self, token: str) -> int:
-        if token in ".!?:\n":
-            kind = _END
-        elif any(map(str.isdigit, token)):
-            kind = _NUMBER
-        elif len(token) > 1 and token[0].isupper() and token[1:].islower():
-            kind = _TITLE
-        else:
-            kind = _UNIT if token.lower() in UNITS else _WORD
-        if len(self) > _REMEMBERED:
-            self.clear()
-        self[token] = code = xxh64_intdigest(token.lower()) & ~7 | kind
-        return code
-
-
-_CODES = _Codes()
-
-
-def template(text: str) -> tuple[np.ndarray, np.ndarray, list[str]]:
-    """A text's template words as hashes, which of them are placeholders, and the words themselves."""
-    tokens = TOKEN.findall(text)
-    codes = np.fromiter(map(_CODES.__getitem__, tokens), np.uint64, len(tokens))
-    kinds = (codes & np.uint64(7)).astype(np.int8)
-    starts = np.r_[True, kinds[:-1] == _END][:len(kinds)]
-    # A capital at the start of a sentence says nothing.
-    kinds[(kinds == _TITLE) & starts] = _WORD
-    words = kinds != _END
-    codes, kinds = codes[words] >> np.uint64(3), kinds[words]
-    after_number = np.r_[False, kinds[:-1] == _NUMBER][:len(kinds)]
-    kinds[(kinds == _UNIT) & ~after_number] = _WORD
+_WORD, _NAME, _NUMBER, _UNIT, _END = range(5)
+_UNIT_HASHES = np.array([xxh64_intdigest(u) for u in UNITS], np.uint64)
+
+
+def _kind(c: str) -> int:
+    return _END if c in ".!?:\n" else _NUMBER if c.isdigit() else _NAME if c.isupper() else _WORD
+
+
+# What a token may be, by its first character; those beyond the table begin plain words.
+_KINDS = np.array([_kind(chr(i)) for i in range(2 ** 16)] + [_WORD], np.int8)
+_SMALL = np.array([chr(i).islower() for i in range(2 ** 16)] + [False])
+
+
+class Template(NamedTuple):
+    """The template words of some texts, one after the other."""
+    codes: np.ndarray  # a hash, or the kind of placeholder
+    slots: np.ndarray  # whether it is a placeholder
+    text: np.ndarray  # which text it belongs to
+    words: list[str]
+    place: np.ndarray  # its place in words
+
+    def word(self, i: int) -> str:
+        return self.words[self.place[i]].lower()
+
+
+def template(texts: list[str | None]) -> Template:
+    """Turn numbers, names and units into placeholders.
+
+    Numbers are words that start with a digit, units stand right after one,
+    names have a capital and a small letter and do not start a sentence.
+    """
+    tokens, sizes = [], []
+    for text in texts:
+        found = TOKEN.findall(text or "")
+        tokens.append("\n")
+        tokens += found
+        sizes.append(len(found) + 1)
+    codes = np.fromiter(map(xxh64_intdigest, map(str.lower, tokens)), np.uint64, len(tokens))
+    heads = np.minimum(np.array(tokens, "U2").view(np.uint32).reshape(-1, 2), 2 ** 16)
+    kinds = _KINDS[heads[:, 0]]
+    starts = np.r_[True, kinds[:-1] == _END]
+    kinds[(kinds == _NAME) & (starts | ~_SMALL[heads[:, 1]])] = _WORD
+    place = np.flatnonzero(kinds != _END)
+    codes, kinds, text = codes[place], kinds[place], np.repeat(np.arange(len(texts)), sizes)[place]
+    after = np.flatnonzero((kinds[:-1] == _NUMBER) & (text[1:] == text[:-1])) + 1
+    kinds[after[np.isin(codes[after], _UNIT_HASHES)]] = _UNIT
     slots = kinds != _WORD
     codes[slots] = kinds[slots]
-    return codes, slots, tokens if words.all() else [tokens[i] for i in np.flatnonzero(words)]
+    return Template(codes, slots, text, tokens, place)
 
 
-def windows(codes: np.ndarray, slots: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
-    """Positions and hashes of the windows of which at least half are plain words."""
-    count = max(0, len(codes) - size + 1)
+def windows(t: Template, size: int) -> tuple[np.ndarray, np.ndarray]:
+    """Places and hashes of the windows inside one text of which at least half are plain words."""
+    count = max(0, len(t.codes) - size + 1)
     found = np.zeros(count, np.uint64)
     for i in range(size):
-        found += codes[i:count + i] * _ODD[i]
-    plain = np.r_[0, np.cumsum(~slots)]
-    at = np.flatnonzero(2 * (plain[size:] - plain[:-size])[:count] >= size)
+        found += t.codes[i:count + i] * _ODD[i]
+    plain = np.r_[0, np.cumsum(~t.slots)]
+    at = np.flatnonzero((2 * (plain[size:] - plain[:-size]) >= size) & (t.text[size - 1:] == t.text[:count])
+                        ) if count else np.zeros(0, int)
     return at, found[at]
 
 
@@ -95,49 +106,44 @@ class Items:
     """A block of benchmark items, indexed by the hashes of their windows."""
 
     def __init__(self, items: list[tuple[int, str]]):
-        self.ids, self.slots, self.words, self.count = [], [], [], []
-        self.where: dict[int, dict[int, list]] = defaultdict(lambda: defaultdict(list))
+        self.ids, self.templates, self.count = [], [], []
+        where: dict[int, dict[int, list]] = defaultdict(lambda: defaultdict(list))
         # In capitals or small letters throughout, names are words like others: items are also indexed that way.
         for item_id, text in dict.fromkeys((i, t) for item_id, text in items for i, t in (
                 (item_id, text), (item_id, text.lower()))):
-            codes, slots, words = template(text)
-            size = min(WINDOW, len(codes))
-            at, hashes = windows(codes, slots, size) if size else ([], [])
+            t = template([text])
+            size = min(WINDOW, len(t.codes))
+            at, hashes = windows(t, size) if size else ([], [])
             for p, h in zip(at, hashes):
-                self.where[size][int(h)].append((len(self.ids), int(p)))
+                where[size][int(h)].append((len(self.ids), int(p)))
             self.ids.append(item_id)
-            self.slots.append(slots)
-            self.words.append(words)
+            self.templates.append(t)
             self.count.append(len(at))
-        self.where = {size: dict(found) for size, found in self.where.items()}
-        self.hashes = {size: np.sort(np.array(list(found), np.uint64)) for size, found in self.where.items()}
-
-    def found_in(self, text: str | None) -> list[dict]:
-        """The items that a text holds: item_id, coverage, and how many values differ."""
-        if not text:
-            return []
-        codes, slots, words = template(text)
-        hits = defaultdict(dict)
+        self.where = {size: dict(found) for size, found in where.items()}
+        self.hashes = {size: np.sort(np.array(list(found), np.uint64)) for size, found in where.items()}
+
+    def found_in(self, texts: list[str | None]) -> list[list[dict]]:
+        """The items that each text holds: item_id, coverage, and how many values differ."""
+        t = template(texts)
+        hits: dict[tuple, dict[int, list[int]]] = defaultdict(lambda: defaultdict(list))
         for size, known in self.hashes.items():
-            if len(codes) < size:
-                continue
-            at, hashes = windows(codes, slots, size)
+            at, hashes = windows(t, size)
             place = np.minimum(np.searchsorted(known, hashes), len(known) - 1)
             for i in np.flatnonzero(known[place] == hashes):
                 for item, p in self.where[size][int(hashes[i])]:
-                    hits[item, size].setdefault(p, []).append(int(at[i]))
-        found = {}
-        for (item, size), places in hits.items():
-            coverage = len(places) / self.count[item]
-            if coverage >= COVERAGE:
-                changed = self._changed(item, size, places, slots, words)
-                known = found.get(self.ids[item])
-                if changed is not None and (known is None or known["coverage"] < coverage):
-                    found[self.ids[item]] = {"item_id": self.ids[item], "coverage": coverage, "changed": changed}
-        return list(found.values())
-
-    def _changed(self, item: int, size: int, places: dict, slots, words) -> int | None:
-        """How many of the item's values the document replaces, or None where it does so inconsistently.
+                    hits[int(t.text[at[i]]), item, size][p].append(int(at[i]))
+        found: list[dict] = [{} for _ in texts]
+        for (text, item, size), places in hits.items():
+            coverage, item_id = len(places) / self.count[item], self.ids[item]
+            if coverage >= max(COVERAGE, found[text].get(item_id, {"coverage": 0})["coverage"]):
+                changed = self._changed(self.templates[item], size, places, t)
+                if changed is not None:
+                    found[text][item_id] = {"item_id": item_id, "coverage": coverage, "changed": changed}
+        return [list(f.values()) for f in found]
+
+    @staticmethod
+    def _changed(item: Template, size: int, places: dict[int, list[int]], t: Template) -> int | None:
+        """How many of the item's values a text replaces, or None where it does so inconsistently.
 
         An item that occurs several times is judged by the occurrence with the most windows.
         """
@@ -148,8 +154,8 @@ class Items:
         start = max(starts, key=lambda s: (len(starts[s]), -s))
         there, back = {}, {}
         for i in sorted({p + k for p in starts[start] for k in range(size)}):
-            if slots[start + i]:
-                mine, theirs = self.words[item][i].lower(), words[start + i].lower()
+            if t.slots[start + i]:
+                mine, theirs = item.word(i), t.word(start + i)
                 if there.setdefault(mine, theirs) != theirs or back.setdefault(theirs, mine) != mine:
                     return None
         return sum(a != b for a, b in there.items())
@@ -170,7 +176,7 @@ def blocks(benchmark: DataFrame) -> Iterator[Items]:
 
 def _with_items(docs: DataFrame, items: Items, name: str) -> DataFrame:
     shared = docs.sparkSession.sparkContext.broadcast(items)
-    return with_text_columns(docs, "text", lambda texts: [[shared.value.found_in(t) for t in texts]],
+    return with_text_columns(docs, "text", lambda texts: [shared.value.found_in(texts)],
                              f"`{name}` array<struct<item_id: bigint, coverage: double, changed: int>>")
 
 
