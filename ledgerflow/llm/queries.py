@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerflow.llm import language, leaks, merkle, near_copies, pieces, pii, sharding, toxicity, web_pages
+from ledgerflow.llm import language, leaks, merkle, near_copies, passages, pieces, pii, sharding, toxicity, web_pages
 from ledgerflow.llm.texts import fold
 
 
@@ -75,3 +75,8 @@ def document_leaks(spark: SparkSession, folder: str) -> DataFrame:
 def page_articles(spark: SparkSession, folder: str) -> DataFrame:
     """The main text of every web page."""
     return web_pages.extract(_table(spark, folder, "pages")).withColumn("n_chars", F.length("text").cast("long"))
+
+
+def document_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of every document without the passages that an earlier one already has."""
+    return passages.remove_repeats(_table(spark, folder, "documents"))
