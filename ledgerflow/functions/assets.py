@@ -22,7 +22,7 @@ def _parts(text: Column):
 
 def _exact_amount(number: Column, fraction: Column) -> Column:
     """The number as decimal(38,18), or null when it would lose digits."""
-    extra = F.substring(fraction, MAX_FRACTION_DIGITS + 1, 1000)
+    extra = F.substr(fraction, F.lit(MAX_FRACTION_DIGITS + 1))
     fits = (F.length(fraction) <= MAX_FRACTION_DIGITS) | extra.rlike("^0+$")
     return F.when(fits, number.try_cast(AMOUNT))
 

@@ -124,7 +124,8 @@ def match_slugs(incoming: DataFrame, catalog: DataFrame, wildcards: bool = False
     patterns = incoming.withColumn("lead", F.lower(F.substring("slug", 1, 1)))
     loose_lead = F.col("lead").isin("_", "%", "\\")
     by_lead = cat.withColumn("lead", F.lower(F.substring("stored", 1, 1)))
-    pattern_match = F.expr("stored ILIKE slug")
+    # A backslash in a slug stands for itself.
+    pattern_match = F.expr(r"stored ILIKE replace(slug, '\\', '\\\\')")
     literal = patterns.filter(~loose_lead).join(by_lead, "lead").filter(pattern_match).select("slug", "id")
     loose = broadcast_if_small(patterns.filter(loose_lead).drop("lead")).join(cat, pattern_match).select("slug", "id")
     return literal.unionByName(loose).distinct()

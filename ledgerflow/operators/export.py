@@ -8,9 +8,18 @@ from pyspark.sql import functions as F
 from ledgerflow.functions.names import name_or_null
 
 
+def plain_text(amount: Column) -> Column:
+    """All 18 fraction digits of a decimal(38,18), never in scientific notation, whatever the session's SQL mode."""
+    size = F.abs(amount)
+    whole = F.floor(size).cast("decimal(20,0)")
+    fraction = ((size - whole).cast("decimal(18,18)") * F.lit(10 ** 18).cast("decimal(19,0)")).cast("decimal(18,0)")
+    return F.concat(F.when(amount < 0, "-").otherwise(""), whole.cast("string"), F.lit("."),
+                    F.lpad(fraction.cast("string"), 18, "0"))
+
+
 def asset_text(amount: Column, scale: Column, symbol: Column) -> Column:
     """Amount with exactly ``scale`` fraction digits, a space and the symbol."""
-    text = amount.cast("string")
+    text = plain_text(amount)
     whole = F.split(text, r"\.").getItem(0)
     fraction = F.coalesce(F.split(text, r"\.").getItem(1), F.lit(""))
     digits = F.rpad(fraction, F.greatest(scale, F.lit(0)), "0")
@@ -20,7 +29,7 @@ def asset_text(amount: Column, scale: Column, symbol: Column) -> Column:
 
 def decimal_text(amount: Column) -> Column:
     """Decimal text without trailing fraction zeros, and no point when integral."""
-    text = amount.cast("string")
+    text = plain_text(amount)
     trimmed = F.regexp_replace(text, r"(\.[0-9]*?)0+$", "$1")
     return F.regexp_replace(trimmed, r"\.$", "")
 

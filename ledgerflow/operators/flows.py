@@ -36,17 +36,16 @@ def dapp_contract_set(contracts: DataFrame) -> DataFrame:
     return contracts.select("contract").filter(F.col("contract").isNotNull()).distinct()
 
 
-def dapp_transfers(settled: DataFrame, contracts: DataFrame) -> DataFrame:
-    """Executed transfers whose sender (side 0) or receiver (side 1) is a dapp contract."""
+def dapp_transfers(settled: DataFrame, contracts: DataFrame, only: int | None = None) -> DataFrame:
+    """Executed transfers whose sender (side 0) or receiver (side 1) is a dapp contract; ``only`` picks a side."""
+    parties = [("from_account", "to_account"), ("to_account", "from_account")]
     executed = settled.filter(F.col("transaction_status") == EXECUTED)
     sides = executed.select(
         "block_num", "transaction_id", "action_num", "day", "quantity", "action_contract", "token_name",
-        F.explode(F.array(
-            F.struct(F.lit(0).cast("smallint").alias("side"), F.col("from_account").alias("contract"),
-                     F.col("to_account").alias("counterparty")),
-            F.struct(F.lit(1).cast("smallint").alias("side"), F.col("to_account").alias("contract"),
-                     F.col("from_account").alias("counterparty")),
-        )).alias("s"),
+        F.explode(F.array(*[
+            F.struct(F.lit(side).cast("smallint").alias("side"), F.col(own).alias("contract"),
+                     F.col(other).alias("counterparty"))
+            for side, (own, other) in enumerate(parties) if only in (None, side)])).alias("s"),
     ).select("*", "s.side", "s.contract", "s.counterparty").drop("s")
     known = broadcast_if_small(dapp_contract_set(contracts))
     return sides.join(known, "contract", "left_semi")
@@ -98,5 +97,23 @@ def flows_between(settled: DataFrame, contracts: DataFrame, after, before) -> Da
 def side_flows(settled: DataFrame, contracts: DataFrame, side: int) -> DataFrame:
     """One direction over every day but the pending day, newest included."""
     dated = settled.filter(F.col("day") != F.lit(PENDING_DAY).cast("date"))
-    sides = dapp_transfers(dated, contracts).filter(F.col("side") == side)
-    return _aggregate(sides).select(*SIDE_COLUMNS)
+    return _aggregate(dapp_transfers(dated, contracts, only=side)).select(*SIDE_COLUMNS)
+
+
+def dapp_totals(flows: DataFrame, contracts: DataFrame) -> DataFrame:
+    """The daily flow table summed over all contracts of each dapp (contract, dapp_id).
+
+    A contract that several dapps share counts in full for each. Sums that
+    miss a part or overflow are null; a direction without rows is 0.
+    """
+    owned = contracts.filter(F.col("contract").isNotNull()).select("contract", "dapp_id").distinct()
+    sums = []
+    for name, direction in (("inflow", 1), ("outflow", 0)):
+        mine = F.col("direction") == direction
+        part = F.when(mine, F.col("total_quantity")).when(~mine, F.lit(0).cast("decimal(38,18)"))
+        # sum() skips nulls, but a total with an unknown part is unknown.
+        total = F.when(F.count_if(part.isNull()) == 0, F.try_sum(part))
+        sums += [total.try_cast("decimal(38,18)").alias(name),
+                 F.sum(F.when(mine, F.col("transfer_count")).otherwise(0)).alias(f"{name}_count")]
+    return flows.join(owned, "contract").groupBy("day", "dapp_id", "action_contract", "token_name").agg(*sums).select(
+        "day", "dapp_id", "action_contract", "token_name", "inflow", "outflow", "inflow_count", "outflow_count")

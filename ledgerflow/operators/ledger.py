@@ -53,22 +53,24 @@ def stage_fetches(fetches: DataFrame) -> DataFrame:
     actions, and one row (position null) when the block is empty. Both
     levels use ``posexplode_outer``, which keeps the variant reads inside
     generated code; downstream jobs read only these compact columns, so the
-    staged table can be written once and shared.
+    staged table can be written once and shared. ``fetch_key`` tells fetches
+    apart even where their ids repeat; it is drawn anew on each evaluation, so
+    the staged rows must be stored before ``fetch_key`` is compared.
     """
     txs = F.try_variant_get("doc", "$.transactions", "array<variant>")
-    per_receipt = fetches.select(
-        "block_num", "snapshot_id", "fetched_at", "block_time",
+    per_receipt = fetches.withColumn("fetch_key", F.expr("uuid()")).select(
+        "block_num", "snapshot_id", "fetch_key", "fetched_at", "block_time",
         F.coalesce(F.array_size(txs), F.lit(0)).alias("n_transactions"),
         F.posexplode_outer(txs).alias("position", "r"),
     )
     trx = F.try_variant_get("r", "$.trx", "variant")
     full = F.try_variant_get("r", "$.trx", FULL_TRANSACTION)
     receipts = per_receipt.select(
-        "block_num", "snapshot_id", "fetched_at", "block_time", "n_transactions", "position",
+        "block_num", "snapshot_id", "fetch_key", "fetched_at", "block_time", "n_transactions", "position",
         F.try_variant_get("r", "$.status", "string").alias("status"),
         full.alias("full"), trx.alias("trx"),
     ).select(
-        "block_num", "snapshot_id", "fetched_at", "block_time", "n_transactions", "position", "status",
+        "block_num", "snapshot_id", "fetch_key", "fetched_at", "block_time", "n_transactions", "position", "status",
         F.when(F.col("full").isNotNull(), F.lit("full"))
         .when(F.schema_of_variant("trx") == "STRING", F.lit("id"))
         .when(F.col("position").isNotNull(), F.lit("other")).alias("kind"),
@@ -97,14 +99,15 @@ def stage_fetches(fetches: DataFrame) -> DataFrame:
 def fetch_rows(staged: DataFrame) -> DataFrame:
     """One row per staged fetch (its first element)."""
     first = (F.coalesce(F.col("position"), F.lit(0)) == 0) & (F.coalesce(F.col("action_num"), F.lit(0)) == 0)
-    return staged.filter(first).select("block_num", "snapshot_id", "fetched_at", "block_time", "n_transactions")
+    return staged.filter(first).select(
+        "block_num", "snapshot_id", "fetch_key", "fetched_at", "block_time", "n_transactions")
 
 
 def one_fetch_per_block(staged: DataFrame) -> DataFrame:
     """Staged rows of one fetch per block: the good fetch with the lowest snapshot_id."""
-    chosen = broadcast_if_small(
-        fetch_rows(staged).groupBy("block_num").agg(F.min("snapshot_id").alias("snapshot_id")))
-    return staged.join(chosen, ["block_num", "snapshot_id"], "left_semi")
+    chosen = broadcast_if_small(fetch_rows(staged).groupBy("block_num").agg(
+        F.min(F.struct("snapshot_id", "fetch_key")).alias("chosen")).select("block_num", "chosen.fetch_key"))
+    return staged.join(chosen, ["block_num", "fetch_key"], "left_semi")
 
 
 def receipts_of(staged: DataFrame) -> DataFrame:
@@ -256,17 +259,16 @@ class Ledger:
     ``cursor`` is the last block already ingested (default: the smallest
     block number minus one). Only blocks cursor+1 .. frontier are used, where
     the frontier is the end of the contiguous run of good fetches. Good
-    fetches after the cursor are parsed once into a staged table (written
-    below the checkpoint folder when ``keep`` is true); the frontier, the
-    choice of one fetch per block and every fact table read from it.
+    fetches after the cursor are parsed once into a staged table, written below
+    the checkpoint folder; the frontier, the choice of one fetch per block and
+    every fact table read from it.
     """
 
-    def __init__(self, feed: DataFrame, cursor: int | None = None, keep: bool = True):
+    def __init__(self, feed: DataFrame, cursor: int | None = None):
         self.feed = feed
         self.cursor = default_cursor(feed) if cursor is None else cursor
-        self.keep = keep
-        staged = stage_fetches(good_fetches(spread(feed.filter(F.col("block_num") > self.cursor))))
-        self.staged = materialize(staged, "staged-fetches") if keep else staged
+        self.staged = materialize(
+            stage_fetches(good_fetches(spread(feed.filter(F.col("block_num") > self.cursor)))), "staged-fetches")
         self.index = fetch_rows(self.staged)
         row = frontier_table(self.index, self.cursor).first()
         self.release = Release(self.cursor, int(row["frontier"]))
@@ -293,8 +295,7 @@ class Ledger:
     @cached_property
     def chosen_staged(self) -> DataFrame:
         """Staged rows of the released blocks, one fetch per block."""
-        chosen = broadcast_if_small(self.blocks.select("block_num", "snapshot_id"))
-        return self._in_release(self.staged).join(chosen, ["block_num", "snapshot_id"], "left_semi")
+        return one_fetch_per_block(self._in_release(self.staged))
 
     @cached_property
     def actions(self) -> DataFrame:
@@ -318,11 +319,7 @@ class Ledger:
 
     @cached_property
     def settled(self) -> DataFrame:
-        """The settled transfer ledger, written once by day when ``keep`` is true."""
+        """The settled transfer ledger; readers that use it once compute only the columns they need."""
         from ledgerflow.operators.settlement import settle_transfers
 
-        settled = settle_transfers(self.transfers, self.outcomes)
-        if not self.keep:
-            return settled
-        stored = materialize(settled, "settled-ledger", partition_by=["day"], order=["day", "block_num"])
-        return stored.select(*TRANSFER_COLUMNS)
+        return settle_transfers(self.transfers, self.outcomes)

@@ -94,12 +94,6 @@ def token_matches(tokens: DataFrame, outcomes: DataFrame) -> DataFrame:
     ).select(*TOKEN_COLUMNS)
 
 
-def still_pending(transfers: DataFrame, settled_keys: DataFrame) -> DataFrame:
-    """Pending transfers not in the settled set, by action key."""
-    pending = transfers.filter(is_pending(F.col("transaction_status")))
-    return pending.join(settled_keys.select(*ACTION_KEY), ACTION_KEY, "left_anti")
-
-
 def settle_tokens(tokens: DataFrame, outcomes: DataFrame) -> DataFrame:
     """Token facts after outcomes whose status differs from the token's own.
 
@@ -114,9 +108,10 @@ def settle_tokens(tokens: DataFrame, outcomes: DataFrame) -> DataFrame:
     ).select(*TOKEN_COLUMNS)
 
 
-def pending_transfers(settled: DataFrame, frontier: int) -> DataFrame:
-    """Rows still in the pending day, with the blocks they have waited."""
-    return settled.filter(F.col("day") == F.lit("1970-01-01").cast("date")).select(
+def pending_transfers(transfers: DataFrame, outcomes: DataFrame, frontier: int) -> DataFrame:
+    """Pending transfers that no outcome settles, with the blocks they have waited."""
+    pending = transfers.filter(is_pending(F.col("transaction_status")))
+    return _first_outcome(pending, outcomes).filter(F.col("o_block_num").isNull()).select(
         *ACTION_KEY, "transaction_status", "token_name", "quantity",
         (F.lit(frontier).cast("bigint") - F.col("block_num")).alias("wait_blocks"),
     )

@@ -159,7 +159,7 @@ def transfer_settlement(spark, folder):
 def pending_transfers(spark, folder):
     """Transfers still pending after settlement, with blocks waited."""
     led = _ledger(spark, folder)
-    return S.pending_transfers(_settled(led), led.frontier)
+    return S.pending_transfers(led.transfers, led.outcomes, led.frontier)
 
 
 def settlement_pages(spark, folder):
@@ -216,7 +216,8 @@ def lookup_layout(spark, folder):
 
     Returns, per layout, the files written with the key range each covers.
     """
-    settled = _settled(_ledger(spark, folder))
+    # Four layouts are written from it, so it is settled once.
+    settled = materialize(_settled(_ledger(spark, folder)), "settled-ledger")
     root = work_dir(spark, "lookup")
     reports = []
     for column in ("from_account", "to_account", "action_contract", "transaction_id"):
@@ -270,6 +271,15 @@ def daily_flows(spark, folder):
     return wh.flows()
 
 
+def dapp_flows(spark, folder):
+    """Inflow and outflow of each token per day and dapp, over all contracts of the dapp."""
+    wh = _ingested(spark, folder, settled=True)
+    W.load_catalog(wh, read_table(spark, folder, "dapp_feed"))
+    contracts = wh.snapshot("dapp_contracts")
+    W.rollup(wh, FL.dapp_contract_set(contracts))
+    return FL.dapp_totals(wh.flows(), contracts)
+
+
 def flow_values(spark, folder):
     """The daily flow table valued in EOS and USD at each token's latest snapshot rates."""
     return P.value_flows(daily_flows(spark, folder), P.latest_prices(P.best_prices(_price_feed(spark, folder))))

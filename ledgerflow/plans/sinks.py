@@ -16,19 +16,15 @@ from pyspark.sql import functions as F
 from ledgerflow.operators.ledger import ACTION_KEY
 
 
-def append_facts(df: DataFrame, path: str, order=("block_num",)) -> None:
-    """Append fact rows in block order within each file."""
-    df.sortWithinPartitions(*order).write.mode("append").parquet(path)
-
-
 def write_transfers(df: DataFrame, path: str, mode: str = "append") -> None:
     """Write transfers into one folder per day (``day=YYYY-MM-DD``).
 
-    Rows are clustered by day before writing so each task writes few files;
+    Rows are clustered by day and block before writing, so each task writes few
+    files and a busy day is split over tasks;
     with ``mode='overwrite'`` and dynamic partition overwrite only the days
     present in df are replaced.
     """
-    (df.repartition("day").sortWithinPartitions("day", "block_num")
+    (df.repartitionByRange("day", "block_num").sortWithinPartitions("day", "block_num")
        .write.mode(mode).option("partitionOverwriteMode", "dynamic")
        .partitionBy("day").parquet(path))
 
@@ -43,7 +39,7 @@ def replace_days(spark: SparkSession, rollup: DataFrame, days: list, path: str)
         return
     present = {r["day"] for r in rollup.select("day").distinct().collect()}
     if present:
-        (rollup.filter(F.col("day").isin(list(present))).repartition("day")
+        (rollup.filter(F.col("day").isin(list(present))).repartitionByRange("day", "contract")
          .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("day").parquet(path))
     empty_days = [d for d in days if d not in present]
@@ -59,24 +55,16 @@ def append_new_actions(current: DataFrame, batch: DataFrame, key=tuple(ACTION_KE
     return current.unionByName(fresh)
 
 
-def upsert_dapps(current: DataFrame, changes: DataFrame) -> DataFrame:
-    """Insert dapps by id or replace all their attributes; the last change per id wins."""
-    last = changes
-    if "change_seq" in changes.columns:
-        cols = [c for c in changes.columns if c not in ("id", "change_seq")]
-        last = changes.groupBy("id").agg(F.max_by(F.struct(*cols), "change_seq").alias("c")).select("id", "c.*")
-    return current.join(last.select("id"), "id", "left_anti").unionByName(last.select(*current.columns))
-
-
 def cluster_for_lookup(df: DataFrame, path: str, column: str, files: int | None = None) -> None:
     """Lay a table out for point lookups on one column.
 
-    Rows are range-partitioned and sorted on the column, so each file covers
-    a narrow key range and Parquet min/max statistics skip the rest; a bloom
+    Rows are range-partitioned and sorted on the column and then the block, so
+    each file covers a narrow key range, a key with most of the rows fills many
+    files, and Parquet min/max statistics skip the rest; a bloom
     filter on the column lets readers skip row groups inside a file too.
     """
     n = files or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    (df.repartitionByRange(n, column).sortWithinPartitions(column)
+    (df.repartitionByRange(n, column, "block_num").sortWithinPartitions(column, "block_num")
        .write.mode("overwrite")
        .option(f"parquet.bloom.filter.enabled#{column}", "true")
        .option("parquet.bloom.filter.expected.ndv", "1000000")

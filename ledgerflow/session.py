@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import re
 import tempfile
 import uuid
 
@@ -52,7 +53,7 @@ def checkpoint_root(spark: SparkSession) -> str:
     if configured:
         sc.setCheckpointDir(configured)
         return sc.getCheckpointDir()
-    if sc.master.startswith("local"):
+    if re.fullmatch(r"local(\[[^]]*\])?", sc.master):
         sc.setCheckpointDir(tempfile.mkdtemp(prefix="ledgerflow-checkpoint-"))
         return sc.getCheckpointDir()
     raise RuntimeError("set spark.checkpoint.dir to a folder shared by the cluster")

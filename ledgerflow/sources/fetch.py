@@ -25,6 +25,7 @@ import sys
 import time
 import urllib.error
 import urllib.request
+import uuid
 from collections.abc import Callable, Iterator
 
 import pandas as pd
@@ -106,14 +107,14 @@ def is_good_block(status, body, block_num: int) -> bool:
 
 def fetch_blocks(blocks: DataFrame, endpoints: list[str], transport: Callable = http_block,
                  attempts: int = BLOCK_ATTEMPTS, timeout: float = REQUEST_TIMEOUT,
-                 fail_on_gap: bool = False, partitions: int | None = None, run_label: str = "fetch") -> DataFrame:
+                 fail_on_gap: bool = False, partitions: int | None = None, run_label: str | None = None) -> DataFrame:
     """Fetch each block_num with bounded failover; one row per attempt.
 
-    ``endpoints`` is the ranked endpoint list (at most the top 50 are used,
-    so it is small and travels with the task). Blocks are range-partitioned
-    so each task asks for a run of consecutive blocks.
+    ``endpoints`` is the ranked endpoint list, which travels with the tasks.
+    Blocks are range-partitioned so each task asks for a run of consecutive
+    blocks. Fetch ids are made from the run's label, a new one by default.
     """
-    urls = list(endpoints)[:50]
+    urls, run_label = list(endpoints), run_label or uuid.uuid4().hex
     if not urls:
         raise ValueError("no endpoints to fetch from")
     n = partitions or blocks.sparkSession.sparkContext.defaultParallelism
