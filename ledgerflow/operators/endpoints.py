@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -46,7 +47,8 @@ def node_counters(registry: DataFrame, requests: DataFrame) -> DataFrame:
 
     The fold is order dependent, so the rows of each url are hash-partitioned
     together and sorted; the Python step then streams through them without
-    holding a url's requests in memory.
+    holding a url's requests in memory. Registry rows that share a url each
+    take all its requests.
     """
     seeds = registry.select(
         "url", F.lit(0).alias("kind"), F.lit(None).cast("bigint").alias("seq"),
@@ -59,58 +61,51 @@ def node_counters(registry: DataFrame, requests: DataFrame) -> DataFrame:
         F.lit(None).cast("long").alias("f0"), F.lit(None).cast("long").alias("e0"))
     stream = seeds.unionByName(log).repartition("url").sortWithinPartitions("url", "kind", "seq")
 
-    # Defined here so that it travels to the Python workers by value.
-    def _fold_counters(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        """Sequential fold over rows sorted by (url, kind, seq), streamed batch by batch.
+    # Defined here so that they travel to the Python workers by value.
+    def advance(counters: list[int], ok: np.ndarray, elapsed: np.ndarray) -> list[int]:
+        """Apply requests in order, from one halving to the next.
 
-        Memory stays at one batch: the state of the current url is carried across
-        batch boundaries and emitted when the url changes.
+        Both counts stay below the decay bit for many requests, so running
+        sums and a search for the next halving replace a step per request.
         """
-        out: list[tuple] = []
-        url = None
-        node_id = None
-        s = f = e = 0
-
-        def emit():
-            out.append((node_id, url, s, f, e))
-
+        s, f, e = counters
+        good, bad = np.cumsum(ok), np.cumsum(~ok)
+        spent = np.cumsum(np.where(ok, elapsed, 0))
+        at, until = 0, len(ok)
+        while at < until:
+            seen = [x[at - 1] if at else 0 for x in (good, bad, spent)]
+            # The requests until a count has the bit set; none where it has it already.
+            ends = [at if count & DECAY_BIT else int(np.searchsorted(
+                        done, base + (DECAY_BIT - count) % (2 * DECAY_BIT)))
+                    for count, done, base in ((s, good, seen[0]), (f, bad, seen[1]))]
+            last = min(*ends, until - 1)
+            s, f, e = s + int(good[last] - seen[0]), f + int(bad[last] - seen[1]), e + int(spent[last] - seen[2])
+            if s & DECAY_BIT or f & DECAY_BIT:
+                s, f, e = s >> 1, f >> 1, e >> 1
+            at = last + 1
+        return [s, f, e]
+
+    def fold(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        """Fold rows sorted by (url, kind, seq) batch by batch; the current url's counters carry over."""
+        url, rows = None, []
         for pdf in batches:
-            urls = pdf["url"].tolist()
-            kinds = pdf["kind"].tolist()
-            oks = pdf["ok"].tolist()
-            ms = pdf["elapsed"].tolist()
-            ids = pdf["id"].tolist()
-            s0 = pdf["s0"].tolist()
-            f0 = pdf["f0"].tolist()
-            e0 = pdf["e0"].tolist()
-            for i in range(len(urls)):
-                if urls[i] != url:
-                    if url is not None:
-                        emit()
-                    url, node_id, s, f, e = urls[i], None, 0, 0, 0
-                if kinds[i] == 0:
-                    node_id = ids[i]
-                    s, f, e = int(s0[i]), int(f0[i]), int(e0[i])
-                    continue
-                if oks[i]:
-                    s += 1
-                    e += int(ms[i])
-                else:
-                    f += 1
-                if (s & DECAY_BIT) or (f & DECAY_BIT):
-                    s >>= 1
-                    f >>= 1
-                    e >>= 1
-            if len(out) >= 10000:
-                yield pd.DataFrame(out, columns=COUNTER_COLUMNS)
-                out = []
-        if url is not None:
-            emit()
-        if out:
+            out = []
+            for key, part in pdf.groupby("url", sort=False):
+                if key != url:
+                    out += [(node, url, *counters) for node, counters in rows]
+                    url, rows = key, []
+                seeds, log = part[part.kind == 0], part[part.kind == 1]
+                rows += [(int(i), [int(s), int(f), int(e)]) for i, s, f, e in zip(seeds.id, seeds.s0, seeds.f0, seeds.e0)]
+                if len(log):
+                    # A url that only the log holds starts at zero, without an id.
+                    rows = rows or [(None, [0, 0, 0])]
+                    ok, elapsed = log.ok.to_numpy(bool), log.elapsed.fillna(0).to_numpy(np.int64)
+                    rows = [(node, advance(counters, ok, elapsed)) for node, counters in rows]
             yield pd.DataFrame(out, columns=COUNTER_COLUMNS)
+        yield pd.DataFrame([(node, url, *counters) for node, counters in rows], columns=COUNTER_COLUMNS)
 
     return stream.mapInPandas(
-        _fold_counters,
+        fold,
         "id int, url string, success_count int, fail_count int, elapsed_milliseconds int")
 
 

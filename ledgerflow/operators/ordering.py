@@ -29,16 +29,16 @@ def default_ranges(df: DataFrame) -> int:
 def split_points(df: DataFrame, key: Column, ranges: int) -> Column:
     """At most ``ranges - 1`` keys of df, ascending and distinct, as an array literal.
 
-    The keys are taken evenly from a random sample of ``OVERSAMPLE * ranges``
-    rows, which is all that reaches the driver.
+    The keys are taken evenly from a random sample of about ``OVERSAMPLE *
+    ranges`` rows, which is all that reaches the driver.
     """
-    keys = df.select(key.alias("key"))
-    sample = keys.orderBy(F.rand()).limit(OVERSAMPLE * ranges).orderBy("key").collect()
-    step = max(1, len(sample) // ranges)
-    chosen = list(dict.fromkeys(row.key for row in sample[step::step]))
+    keys = df.select(key.alias("key")).filter(F.col("key").isNotNull())
+    share = OVERSAMPLE * ranges / max(1, keys.count())
+    sample = sorted(row.key for row in (keys if share >= 1 else keys.filter(F.rand() < share)).collect())
+    step = max(1, -(-len(sample) // ranges))
     kind = keys.schema["key"].dataType
-    return F.array(*[F.lit(value).cast(kind) for value in chosen if value is not None]).cast(
-        f"array<{kind.simpleString()}>")
+    chosen = list(dict.fromkeys(sample[step::step]))
+    return F.array(*[F.lit(value).cast(kind) for value in chosen]).cast(f"array<{kind.simpleString()}>")
 
 
 def range_of(points: Column, key: Column, ranges: int) -> Column:

@@ -2,12 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerflow.functions.names import id_to_name
 from ledgerflow.operators.ledger import TOKEN_COLUMNS
-from ledgerflow.session import broadcast_if_small
+from ledgerflow.session import materialize
 from ledgerflow.sources import quotes as Q
 
 FEEDS = ("base", "pairs", "tokens")
@@ -16,8 +16,7 @@ USD_RATE = "decimal(38,22)"
 
 def complete_snapshots(feed: DataFrame) -> DataFrame:
     """Snapshots whose three feeds all answered 200 with a parsable body."""
-    doc = F.when(F.col("http_status") == 200, F.expr("try_parse_json(body)"))
-    rows = feed.select("snapshot_id", "feed", doc.isNotNull().alias("good"))
+    rows = Q.parsed(feed).select("snapshot_id", "feed", F.col("doc").isNotNull().alias("good"))
     return rows.groupBy("snapshot_id").agg(
         F.bool_and("good").alias("all_good"),
         F.count_distinct(F.when(F.col("feed").isin(*FEEDS), F.col("feed"))).alias("n_feeds"),
@@ -25,8 +24,12 @@ def complete_snapshots(feed: DataFrame) -> DataFrame:
 
 
 def best_prices(feed: DataFrame) -> DataFrame:
-    """First quote per (snapshot, contract, symbol) by feed priority, then position."""
-    complete = broadcast_if_small(complete_snapshots(feed))
+    """First quote per (snapshot, contract, symbol) by feed priority, then position.
+
+    The bodies are parsed once, into a stored table that every part reads.
+    """
+    feed = materialize(Q.parsed(feed), "price-pages")
+    complete = complete_snapshots(feed)
     base = Q.base_quote(feed)
     quotes = (
         base.select("snapshot_id", F.lit(0).alias("priority"), F.lit(0).alias("position"),
@@ -40,7 +43,7 @@ def best_prices(feed: DataFrame) -> DataFrame:
     )
     best = quotes.groupBy("snapshot_id", "contract", "symbol").agg(
         F.min_by(F.struct("eos_rate", "priority"), F.struct("priority", "position")).alias("q"))
-    usd = broadcast_if_small(base.select("snapshot_id", "usd_price").dropDuplicates(["snapshot_id"]))
+    usd = base.select("snapshot_id", "usd_price").dropDuplicates(["snapshot_id"])
     source = F.element_at(F.array(*[F.lit(f) for f in FEEDS]), F.col("q.priority") + 1)
     return best.join(usd, "snapshot_id", "left").select(
         "snapshot_id", "contract", "symbol",
@@ -57,11 +60,26 @@ def latest_prices(best: DataFrame) -> DataFrame:
     ).select("contract", "symbol", F.col("r.eos_rate").alias("new_eos"), F.col("r.usd_rate").alias("new_usd"))
 
 
+def rate_history(best: DataFrame) -> DataFrame:
+    """Each token's rates over time; a snapshot that repeats both rates opens no new version.
+
+    A token has one row per snapshot, which bounds its window.
+    """
+    order = Window.partitionBy("contract", "symbol").orderBy("snapshot_id")
+    before = best.withColumns({
+        "eos_before": F.lag("eos_rate").over(order), "usd_before": F.lag("usd_rate").over(order),
+        "first": F.row_number().over(order) == 1})
+    opened = before.filter(F.col("first") | ~F.col("eos_rate").eqNullSafe(F.col("eos_before"))
+                           | ~F.col("usd_rate").eqNullSafe(F.col("usd_before")))
+    return opened.select("contract", "symbol", F.col("snapshot_id").alias("valid_from"),
+                         F.lead("snapshot_id").over(order).alias("valid_to"), "eos_rate", "usd_rate")
+
+
 def apply_rates(tokens: DataFrame, prices: DataFrame) -> DataFrame:
     """Set both rates on every token row matching (contract name, symbol); others keep theirs."""
     keyed = tokens.withColumn("contract", id_to_name(F.col("action_contract"))).withColumn(
         "symbol", F.col("token_name"))
-    joined = keyed.join(broadcast_if_small(prices), ["contract", "symbol"], "left")
+    joined = keyed.join(prices, ["contract", "symbol"], "left")
     return joined.select(
         *[c for c in TOKEN_COLUMNS if c not in ("usd_rate", "eos_rate")],
         F.coalesce(F.col("new_usd"), F.col("usd_rate")).cast(USD_RATE).alias("usd_rate"),
@@ -76,13 +94,13 @@ def price_refresh(tokens: DataFrame, feed: DataFrame) -> DataFrame:
 def value_flows(flows: DataFrame, prices: DataFrame) -> DataFrame:
     """The daily flow table with each row's volume in EOS and USD at the token's latest rates.
 
-    ``prices`` is ``latest_prices`` output (one row per contract name and
-    symbol, so it is small and broadcast after a size check). Tokens without
+    ``prices`` is ``latest_prices`` output, one row per contract name and
+    symbol. Tokens without
     a quote keep null values; products that overflow the value type are null.
     """
     keyed = flows.withColumn("contract_name", id_to_name(F.col("action_contract")))
-    rates = broadcast_if_small(prices.select(F.col("contract").alias("contract_name"),
-                                             F.col("symbol").alias("token_name"), "new_eos", "new_usd"))
+    rates = prices.select(F.col("contract").alias("contract_name"),
+                          F.col("symbol").alias("token_name"), "new_eos", "new_usd")
     joined = keyed.join(rates, ["contract_name", "token_name"], "left")
     return joined.select(
         *flows.columns,

@@ -30,7 +30,7 @@ from ledgerflow.sources import fetch
 from ledgerflow.sources import nodes as N
 from ledgerflow.sources import quotes as Q
 from ledgerflow.sources.blocks import default_cursor
-from ledgerflow.sources.tables import read_table
+from ledgerflow.sources.tables import read_table, with_null_defaults
 from ledgerflow.streaming import landing
 from ledgerflow.streaming import ledger as LS
 from ledgerflow.streaming import prices as PS
@@ -271,6 +271,17 @@ def daily_flows(spark, folder):
     return wh.flows()
 
 
+def day_range_read(spark, folder, first_day=None, last_day=None):
+    """The stored transfers of a range of days (default: all closed days), nulls replaced by defaults."""
+    wh = _ingested(spark, folder, settled=True)
+    if first_day is None or last_day is None:
+        low, high = FL.closed_days(wh.transfers().select("day")).agg(F.min("day"), F.max("day")).first()
+        first_day, last_day = first_day or low, last_day or high
+    if first_day is None or last_day is None:
+        return with_null_defaults(wh.transfers().limit(0))
+    return with_null_defaults(wh.transfers(first_day, last_day), keep=("transaction_status", "close_block_num"))
+
+
 def dapp_flows(spark, folder):
     """Inflow and outflow of each token per day and dapp, over all contracts of the dapp."""
     wh = _ingested(spark, folder, settled=True)
@@ -399,6 +410,11 @@ def best_prices(spark, folder):
     return P.best_prices(_price_feed(spark, folder))
 
 
+def priced_token_history(spark, folder):
+    """Every token's rates over time, each with the range of snapshots in which it was valid."""
+    return P.rate_history(P.best_prices(_price_feed(spark, folder)))
+
+
 def price_refresh(spark, folder):
     """Token facts priced in EOS and USD from the snapshots, in snapshot order."""
     led = _ledger(spark, folder)
@@ -434,6 +450,13 @@ def node_counters(spark, folder):
                              read_table(spark, folder, "request_log"))
 
 
+def node_update(spark, folder):
+    """The stored registry after a download run: the log's counters, all other endpoints as they were."""
+    wh = _warehouse(spark)
+    W.update_registry(wh, read_table(spark, folder, "node_registry"), read_table(spark, folder, "request_log"))
+    return wh.snapshot("nodes").select(*E.COUNTER_COLUMNS)
+
+
 def node_scores(spark, folder):
     """Latency and durability of every registered endpoint."""
     return E.node_scores(read_table(spark, folder, "node_registry"))

@@ -2,17 +2,20 @@
 
 A warehouse is one folder of Parquet tables:
 
-    transfers/day=YYYY-MM-DD/   transfer facts; pending ones in day=1970-01-01
-    tokens/ outcomes/ rejects/  side facts of each ingest run
+    transfers/day=YYYY-MM-DD/   executed and settled transfer facts
+    pending/v=N/ tokens/v=N/    transfers that wait for an outcome (day 1970-01-01); token facts
+    outcomes/ rejects/          side facts of each ingest run
     flows/day=YYYY-MM-DD/       the daily flow table
     dapps/v=N/ dapp_contracts/v=N/ dapp_terms/v=N/ nodes/v=N/   dimension snapshots
-    progress/v=N/               one row: last_block, settled_through, last_day, contracts_hash
+    progress/v=N/               one row: how far each job has come, and the versions to read
 
 Parquet files cannot be updated in place, so every change is either an
-append, an overwrite of whole day folders, or a new snapshot version written
-beside the old one (never over its own input). Each job records progress
-last, and each write is safe to repeat: a run that failed part-way and runs
-again with the same progress writes the same rows without doubling them.
+append, an overwrite of whole day folders of the flow table, or a new version
+written beside the old one (never over its own input). The progress record is
+written last and names the versions of pending transfers and tokens, so they
+change together with the progress or not at all. Appends skip keys that an
+interrupted run already wrote: a run that failed part-way and runs again ends
+with the same rows.
 """
 
 from __future__ import annotations
@@ -20,7 +23,7 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerflow.functions.codes import PENDING_DAY
@@ -34,7 +37,10 @@ from ledgerflow.session import materialize
 from ledgerflow.sources.blocks import default_cursor
 
 FIRST_DAY = dt.date.fromisoformat(PENDING_DAY)
-PROGRESS_SCHEMA = "last_block bigint, settled_through bigint, last_day date, contracts_hash string"
+NEW = {"last_block": None, "settled_through": None, "last_day": FIRST_DAY, "contracts_hash": None,
+       "pending_version": 0, "tokens_version": 0}
+PROGRESS_SCHEMA = ("last_block bigint, settled_through bigint, last_day date, contracts_hash string, "
+                   "pending_version bigint, tokens_version bigint")
 VERSION = "v"
 
 
@@ -88,26 +94,47 @@ class Warehouse:
             current = self.snapshot("progress")
             if current is not None:
                 row = current.first()
-            self._progress = (row.asDict() if row is not None else
-                              {"last_block": None, "settled_through": None, "last_day": FIRST_DAY,
-                               "contracts_hash": None})
+            self._progress = row.asDict() if row is not None else dict(NEW)
         return dict(self._progress)
 
     def set_progress(self, **changes) -> None:
         state = {**self.progress(), **changes}
-        row = self.spark.createDataFrame(
-            [(state["last_block"], state["settled_through"], state["last_day"], state["contracts_hash"])],
-            PROGRESS_SCHEMA)
+        row = self.spark.createDataFrame([tuple(state[name] for name in NEW)], PROGRESS_SCHEMA)
         self.write_snapshot("progress", row.coalesce(1))
         self._progress = state
 
     # Readers -------------------------------------------------------------------------
 
-    def transfers(self) -> DataFrame:
-        return self.read("transfers").select(*TRANSFER_COLUMNS)
+    def stored_version(self, name: str) -> DataFrame | None:
+        """Rows of the version of ``name`` that the progress record names."""
+        version = self.progress()[f"{name}_version"]
+        return self.spark.read.parquet(f"{self.path(name)}/{VERSION}={version}") if version else None
+
+    def write_version(self, name: str, df: DataFrame) -> dict:
+        """Write df beside the current version; returns the change of progress that switches to it."""
+        version = self.progress()[f"{name}_version"] + 1
+        df.write.mode("overwrite").parquet(f"{self.path(name)}/{VERSION}={version}")
+        return {f"{name}_version": version}
+
+    def transfers(self, first_day: dt.date | None = None, last_day: dt.date | None = None) -> DataFrame:
+        """The stored ledger, or its rows of a range of days; other days are not read."""
+        day = F.lit(True)
+        if first_day is not None:
+            day = F.col("day").between(F.lit(first_day), F.lit(last_day))
+        dated = self.read("transfers").filter(day).select(*TRANSFER_COLUMNS)
+        if first_day is not None and not first_day <= FIRST_DAY <= last_day:
+            return dated
+        waiting = self.stored_version("pending").select(*TRANSFER_COLUMNS)
+        # A settlement that was interrupted has stored these rows, but not yet taken them out of the pending ones.
+        return dated.filter(self._recorded()).unionByName(waiting)
+
+    def _recorded(self) -> Column:
+        through = self.progress()["settled_through"]
+        settled = F.col("close_block_num")
+        return settled.isNull() if through is None else settled.isNull() | (settled <= through)
 
     def tokens(self) -> DataFrame:
-        return self.read("tokens").select(*TOKEN_COLUMNS)
+        return self.stored_version("tokens").select(*TOKEN_COLUMNS)
 
     def flows(self) -> DataFrame:
         table = self.read("flows")
@@ -124,6 +151,14 @@ def _key_match(left: DataFrame, right: DataFrame, key: list[str]):
     return cond
 
 
+def _without(rows: DataFrame, existing: DataFrame | None, cursor: int, key: list[str]) -> DataFrame:
+    """Rows whose key is not among the stored ones of blocks after the cursor."""
+    if existing is None:
+        return rows
+    written = existing.filter(F.col("block_num") > cursor).select(*key)
+    return rows.join(written, _key_match(rows, written, key), "left_anti")
+
+
 def _append_new(wh: Warehouse, name: str, rows: DataFrame, cursor: int, key: list[str],
                 partition_by: list[str] | None = None) -> None:
     """Append rows of blocks after the cursor, skipping keys an interrupted run already wrote.
@@ -133,10 +168,7 @@ def _append_new(wh: Warehouse, name: str, rows: DataFrame, cursor: int, key: lis
     block_num skip the rest).
     """
     existing = wh.read(name)
-    if existing is not None:
-        written = existing.filter(F.col("block_num") > cursor).select(*key)
-        rows = rows.join(written, _key_match(rows, written, key), "left_anti")
-    writer = rows.write.mode("append")
+    writer = _without(rows, existing, cursor, key).write.mode("append")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(wh.path(name))
@@ -154,54 +186,53 @@ def ingest(wh: Warehouse, feed: DataFrame, cursor: int | None = None) -> Ledger:
     led = Ledger(feed, cursor)
     # Facts come out of the parsed fetches in block order per task, so each task holds a day or
     # two: a local sort keeps one file per task and day without shuffling the facts.
-    transfers = led.transfers.sortWithinPartitions("day", "block_num")
-    _append_new(wh, "transfers", transfers, cursor, ACTION_KEY, partition_by=["day"])
-    _append_new(wh, "tokens", led.tokens, cursor, ACTION_KEY)
+    waits = is_pending(F.col("transaction_status"))
+    executed = led.transfers.filter(~waits).sortWithinPartitions("day", "block_num")
+    _append_new(wh, "transfers", executed, cursor, ACTION_KEY, partition_by=["day"])
     _append_new(wh, "outcomes", led.outcomes, cursor, OUTCOME_COLUMNS)
     _append_new(wh, "rejects", led.rejects, cursor, ACTION_KEY)
-    wh.set_progress(last_block=led.frontier)
+    switched = {}
+    for name, fresh in (("pending", led.transfers.filter(waits)), ("tokens", led.tokens)):
+        stored = wh.stored_version(name)
+        if name == "pending":
+            # Where blocks are ingested again, some may have settled since.
+            fresh = _without(fresh, wh.read("transfers"), cursor, ACTION_KEY)
+        fresh = _without(fresh, stored, cursor, ACTION_KEY)
+        switched |= wh.write_version(name, fresh if stored is None else stored.unionByName(fresh))
+    wh.set_progress(last_block=led.frontier, **switched)
     return led
 
 
 def settle(wh: Warehouse) -> None:
-    """Move transfers that an outcome settles out of the pending day; settle tokens once.
+    """Move transfers that an outcome settles out of the pending ones; settle tokens once.
 
     Only outcomes above ``settled_through`` can settle anything new: older
     ones were present at the previous settlement and matched what they could.
-    Settled rows are merged into their new day folders (by key, so a rerun
-    adds nothing) before the pending folder is rewritten with what still
-    waits; ``settled_through`` then advances, which clears the working set.
+    Settled rows are appended to their day, so the files of a day stay as they
+    are; the rest of the pending rows becomes the next version. Progress then
+    switches to it and advances ``settled_through``, which clears the working
+    set of outcomes.
     """
     state = wh.progress()
-    through = state["settled_through"]
-    outcomes = wh.read("outcomes")
-    transfers = wh.read("transfers")
-    if outcomes is None or transfers is None:
+    through, last_block = state["settled_through"], state["last_block"]
+    outcomes, pending = wh.read("outcomes"), wh.stored_version("pending")
+    if outcomes is None or pending is None:
         return
     work = outcomes if through is None else outcomes.filter(F.col("block_num") > through)
-    pending_day = F.lit(PENDING_DAY).cast("date")
-    pending = transfers.filter((F.col("day") == pending_day) & is_pending(F.col("transaction_status"))).select(
-        *TRANSFER_COLUMNS)
-    settled_now = materialize(settle_matches(pending, work), "settled-now")
-    still = materialize(pending.join(settled_now.select(*ACTION_KEY), ACTION_KEY, "left_anti"), "still-pending")
-    # Distinct calendar days of this settlement: a short list.
-    days = [r["day"] for r in settled_now.select("day").distinct().collect() if r["day"] is not None]
-    if days:
-        current = wh.read("transfers").filter(F.col("day").isin(days)).select(*TRANSFER_COLUMNS)
-        merged = materialize(current.unionByName(settled_now).dropDuplicates(ACTION_KEY), "settled-days")
-        (merged.repartitionByRange("day", "block_num").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("day").parquet(wh.path("transfers")))
-    still.drop("day").write.mode("overwrite").parquet(f"{wh.path('transfers')}/day={PENDING_DAY}")
-
-    tokens = wh.read("tokens")
-    if tokens is not None:
-        open_tokens = tokens.filter(F.col("close_block_num").isNull())
-        updated = token_matches(open_tokens.select(*TOKEN_COLUMNS), work)
-        new_tokens = materialize(
-            tokens.select(*TOKEN_COLUMNS).join(updated.select(*ACTION_KEY), ACTION_KEY, "left_anti")
-            .unionByName(updated), "settled-tokens")
-        new_tokens.write.mode("overwrite").parquet(wh.path("tokens"))
-    wh.set_progress(settled_through=state["last_block"])
+    settled_now = materialize(settle_matches(pending.select(*TRANSFER_COLUMNS), work), "settled-now")
+    # An earlier attempt of this settlement can only have written rows closed after settled_through.
+    closed = F.col("close_block_num")
+    written = wh.read("transfers").filter(closed.isNotNull() if through is None else closed > through)
+    (settled_now.join(written.select(*ACTION_KEY), ACTION_KEY, "left_anti").select(*TRANSFER_COLUMNS)
+     .repartitionByRange("day", "block_num").sortWithinPartitions("day", "block_num")
+     .write.mode("append").partitionBy("day").parquet(wh.path("transfers")))
+    switched = wh.write_version("pending", pending.join(settled_now.select(*ACTION_KEY), ACTION_KEY, "left_anti"))
+
+    tokens = wh.tokens()
+    updated = materialize(token_matches(tokens.filter(closed.isNull()), work), "settled-tokens")
+    switched |= wh.write_version(
+        "tokens", tokens.join(updated.select(*ACTION_KEY), ACTION_KEY, "left_anti").unionByName(updated))
+    wh.set_progress(settled_through=last_block, **switched)
 
 
 def contract_fingerprint(contracts: DataFrame) -> str:
@@ -250,7 +281,7 @@ def rebuild_flows(wh: Warehouse, contracts: DataFrame) -> bool:
         return False
     newest = transfers.agg(F.max("day")).first()[0]
     rows = FL.daily_flows(transfers.select(*TRANSFER_COLUMNS), contracts)
-    (rows.repartition("day").write.mode("overwrite").option("partitionOverwriteMode", "static")
+    (rows.repartitionByRange("day", "contract").write.mode("overwrite").option("partitionOverwriteMode", "static")
      .partitionBy("day").parquet(wh.path("flows")))
     last_day = newest - dt.timedelta(days=1) if newest is not None else FIRST_DAY
     wh.set_progress(last_day=max(last_day, FIRST_DAY), contracts_hash=fingerprint)
@@ -290,7 +321,7 @@ def reload_catalog(wh: Warehouse, feed: DataFrame, stored: DataFrame) -> DataFra
 
 
 def update_registry(wh: Warehouse, registry: DataFrame, requests: DataFrame) -> DataFrame:
-    """Fold the request log into the counters and store the registry with them by node id."""
+    """Fold the request log into the counters and store the registry with them by node id; the counters."""
     counters = materialize(E.node_counters(registry, requests), "node-counters")
     wh.write_snapshot("nodes", E.update_nodes(registry.select(*E.COUNTER_COLUMNS), counters))
     return counters

@@ -2,61 +2,29 @@
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-# Defaults for nulls when a reader wants plain values: numbers, text, bytes, instants.
-NULL_DEFAULTS = {
-    "numeric": 0,
-    "string": "",
-    "binary": b"",
-    "timestamp": "1970-01-01 00:00:00",
-}
-
-
-def table_path(root: str, name: str) -> str:
-    path = os.path.join(root, f"{name}.parquet")
-    if os.path.exists(path) or "://" in root:
-        return path
-    return os.path.join(root, name)
-
-
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     """Read one table of a folder of Parquet tables."""
-    return spark.read.parquet(table_path(root, name))
-
-
-def scan_table(spark: SparkSession, root: str, name: str, days=None,
-               fill_nulls: bool = False) -> DataFrame:
-    """Read a stored table, optionally only some day partitions.
-
-    ``days`` is a (first, last) pair of ISO dates, inclusive; the filter on
-    the ``day`` partition column prunes folders. With ``fill_nulls`` nulls
-    become 0, '', empty bytes or the epoch by column type.
-    """
-    df = read_table(spark, root, name)
-    if days is not None:
-        first, last = days
-        df = df.filter(F.col("day").between(F.lit(first).cast("date"), F.lit(last).cast("date")))
-    if fill_nulls:
-        df = with_null_defaults(df)
-    return df
+    return spark.read.parquet(f"{root}/{name}.parquet")
 
 
-def with_null_defaults(df: DataFrame) -> DataFrame:
+def with_null_defaults(df: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Nulls become 0, empty text, empty bytes or the epoch by column type, but in the columns of ``keep``."""
     cols = []
     for field in df.schema.fields:
         kind = field.dataType.typeName()
         c = F.col(field.name)
-        if kind in ("integer", "long", "short", "byte", "double", "float") or kind.startswith("decimal"):
+        if field.name in keep:
+            pass
+        elif kind in ("integer", "long", "short", "byte", "double", "float") or kind.startswith("decimal"):
             c = F.coalesce(c, F.lit(0).cast(field.dataType))
         elif kind == "string":
             c = F.coalesce(c, F.lit(""))
         elif kind == "binary":
             c = F.coalesce(c, F.lit(bytearray()))
         elif kind in ("timestamp", "timestamp_ntz"):
-            c = F.coalesce(c, F.lit(NULL_DEFAULTS["timestamp"]).cast(field.dataType))
+            c = F.coalesce(c, F.lit("1970-01-01 00:00:00").cast(field.dataType))
         cols.append(c.alias(field.name))
     return df.select(*cols)

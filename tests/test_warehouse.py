@@ -1,5 +1,7 @@
 """Stored-table jobs: reruns add nothing, steps in pieces equal one batch run."""
 
+import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from blockfeed import feed
@@ -36,7 +38,7 @@ def test_ingest_rerun_and_replay_add_nothing(spark):
     assert wh.progress()["last_block"] == 7
     assert same_rows(wh.transfers(), led.transfers)
     assert same_rows(wh.read("outcomes").select(*L.OUTCOME_COLUMNS), led.outcomes)
-    assert wh.read("transfers").filter(F.col("day") == PENDING_DAY).count() > 0
+    assert wh.transfers().filter(F.col("day") == PENDING_DAY).count() > 0
 
 
 def test_settle_moves_rows_out_of_the_pending_day(spark):
@@ -47,7 +49,7 @@ def test_settle_moves_rows_out_of_the_pending_day(spark):
     led, settled = batch(spark, fetches)
     assert same_rows(wh.transfers(), settled)
     assert same_rows(wh.tokens(), S.settle_tokens(led.tokens, led.outcomes))
-    pending = wh.read("transfers").filter(F.col("day") == PENDING_DAY)
+    pending = wh.stored_version("pending")
     assert pending.filter(F.col("close_block_num").isNotNull()).count() == 0
     # Settling again (a rerun after a failure) changes nothing.
     wh.set_progress(settled_through=None)
@@ -55,6 +57,52 @@ def test_settle_moves_rows_out_of_the_pending_day(spark):
     assert same_rows(wh.transfers(), settled)
 
 
+def test_interrupted_writes_lose_and_double_nothing(spark, monkeypatch):
+    fetches = golden_feed(spark)
+    led, settled = batch(spark, fetches)
+    tokens = S.settle_tokens(led.tokens, led.outcomes)
+    real = DataFrameWriter.parquet
+
+    def ingest(wh):
+        W.ingest(wh, fetches, cursor=1)
+
+    # The writes of each job after which it is stopped once: the first, one in the middle, and the last ones.
+    for job, stops in ((ingest, (1, 5)), (W.settle, (1, 2, 3, 4))):
+        for stop in stops:
+            wh = fresh(spark)
+            if job is W.settle:
+                ingest(wh)
+            writes = [0]
+
+            def parquet(self, path, *args, **kwargs):
+                real(self, path, *args, **kwargs)
+                writes[0] += path.startswith(wh.root)
+                if writes[0] == stop:
+                    raise OSError("stopped")
+
+            monkeypatch.setattr(DataFrameWriter, "parquet", parquet)
+            with pytest.raises(OSError):
+                job(wh)
+            monkeypatch.setattr(DataFrameWriter, "parquet", real)
+            wh = W.Warehouse(spark, wh.root)
+            if job is W.settle:
+                # Readers see each transfer once, also before the job runs again.
+                assert wh.transfers().count() == settled.count()
+            else:
+                job(wh)
+            W.settle(wh)
+            assert same_rows(wh.transfers(), settled)
+            assert same_rows(wh.tokens(), tokens)
+
+
+def test_settlement_leaves_the_files_of_a_day_alone(spark):
+    wh = fresh(spark)
+    W.ingest(wh, golden_feed(spark), cursor=1)
+    before = set(wh.read("transfers").inputFiles())
+    W.settle(wh)
+    assert before < set(wh.read("transfers").inputFiles())
+
+
 def test_rollup_in_two_runs_equals_one(spark):
     fetches = golden_feed(spark)
     contracts = dice_contracts(spark)
