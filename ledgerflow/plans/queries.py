@@ -511,6 +511,13 @@ def ledger_stream(spark, folder):
     return _ledger_replay(spark, folder, ["fetched_at", "snapshot_id"]).transfers()
 
 
+def ledger_compaction(spark, folder):
+    """The transfers that the stream stored batch by batch, rewritten as one table by day."""
+    stream = _ledger_replay(spark, folder, ["fetched_at", "snapshot_id"])
+    stream.compact()
+    return stream.compacted()
+
+
 def settle_stream(spark, folder):
     """The settled ledger kept incrementally while block_feed streams in arrival order."""
     return _ledger_replay(spark, folder, ["fetched_at", "snapshot_id"]).settled()

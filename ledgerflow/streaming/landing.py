@@ -19,8 +19,9 @@ from pyspark.sql.types import StructType
 ROWS_PER_FILE = 200_000
 # Files landed at least, so that a replay runs several micro-batches.
 MIN_FILES = 4
-# Micro-batches a replay aims for; more files are taken per batch beyond it.
+# Micro-batches a replay aims for, as long as a batch stays within MAX_FILES.
 TARGET_BATCHES = 8
+MAX_FILES = 32
 
 
 def land_ordered(df: DataFrame, folder: str, order: list[str], rows_per_file: int = ROWS_PER_FILE) -> int:
@@ -32,7 +33,8 @@ def land_ordered(df: DataFrame, folder: str, order: list[str], rows_per_file: in
 
 
 def files_per_batch(files: int, target_batches: int = TARGET_BATCHES) -> int:
-    return max(1, math.ceil(files / target_batches))
+    """Files for one micro-batch; a long archive takes more batches, not larger ones."""
+    return min(MAX_FILES, max(1, math.ceil(files / target_batches)))
 
 
 def read_landed(spark: SparkSession, folder: str, schema: StructType, per_batch: int = 1) -> DataFrame:

@@ -17,7 +17,9 @@ same DataFrame functions as the batch jobs:
    outcome of a later batch has a higher block. Joining the still-open
    pending rows with this batch's outcomes therefore finds exactly the
    lowest (block, status) outcome, once. Settled rows go to ``closed``
-   (transfers) and ``token_closed``. Pending rows never expire.
+   (transfers) and ``token_closed``; what still waits is handed to the next
+   batch in ``open`` and ``open_tokens``, so no batch reads settled rows of
+   earlier ones. Pending rows never expire.
 4. Daily flows (when a contract set is given): a day closes once a later day
    holds any settled transfer. Days between the last rolled-up day and the
    newest day are rolled up once and written with a per-day overwrite.
@@ -38,7 +40,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import StructType
+from pyspark.sql.types import LongType, StructField, StructType
 
 from ledgerflow.functions.codes import PENDING_DAY
 from ledgerflow.operators import flows as FL
@@ -50,6 +52,7 @@ from ledgerflow.session import broadcast_if_small
 from ledgerflow.sources.blocks import frontier_table, good_fetches
 from ledgerflow.streaming.store import BATCH, BatchStore
 
+COMPACTED = "_compacted"
 FIRST_DAY = dt.date.fromisoformat(PENDING_DAY)
 
 
@@ -93,8 +96,8 @@ class LedgerStream:
     def ensure_schemas(self, feed_schema: StructType) -> None:
         if self.schemas is None:
             self.schemas = _schemas(self.store.spark, feed_schema)
-            self.schemas["closed"] = self.schemas["transfers"]
-            self.schemas["token_closed"] = self.schemas["tokens"]
+            self.schemas["closed"] = self.schemas["open"] = self.schemas["transfers"]
+            self.schemas["token_closed"] = self.schemas["open_tokens"] = self.schemas["tokens"]
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         self.ensure_schemas(batch.schema)
@@ -122,15 +125,14 @@ class LedgerStream:
         # 3. Settle waiting transfers and tokens with this batch's outcomes.
         outcomes = self._read("outcomes", only=n)
         ids = broadcast_if_small(outcomes.select("transaction_id").distinct())
-        waiting = self.pending_rows(upto=n).join(ids, "transaction_id", "left_semi")
-        done = self._read("closed", upto=n - 1).select(*ACTION_KEY).join(ids, "transaction_id", "left_semi")
-        self.store.write("closed", settle_matches(waiting.join(done, ACTION_KEY, "left_anti"), outcomes),
+        waiting = self._read("open", only=n - 1).unionByName(
+            self._read("transfers", only=n).filter(is_pending(F.col("transaction_status"))))
+        self.store.write("closed", settle_matches(waiting.join(ids, "transaction_id", "left_semi"), outcomes),
                          n, partition_by=["day"])
-        tokens = self._read("tokens", upto=n).join(ids, "transaction_id", "left_semi")
-        tokens_done = (self._read("token_closed", upto=n - 1).select(*ACTION_KEY)
-                       .join(ids, "transaction_id", "left_semi"))
-        self.store.write("token_closed", token_matches(tokens.join(tokens_done, ACTION_KEY, "left_anti"), outcomes),
-                         n)
+        self._hand_on("open", waiting, "closed", n)
+        tokens = self._read("open_tokens", only=n - 1).unionByName(self._read("tokens", only=n))
+        self.store.write("token_closed", token_matches(tokens.join(ids, "transaction_id", "left_semi"), outcomes), n)
+        self._hand_on("open_tokens", tokens, "token_closed", n)
 
         # 4. Roll up the days that this batch closed.
         newest_now = self._dated(only=n).agg(F.max("day")).first()[0]
@@ -138,7 +140,7 @@ class LedgerStream:
         last_day = state["last_day"]
         if self.contracts is not None and newest - last_day > dt.timedelta(days=1):
             rollup = FL.flows_between(self._dated(upto=n), self.contracts, last_day, newest)
-            (rollup.repartition("day").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+            (rollup.repartitionByRange("day", "contract").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
              .partitionBy("day").parquet(self.store.path("flows")))
             last_day = newest - dt.timedelta(days=1)
 
@@ -148,12 +150,44 @@ class LedgerStream:
         self.store.commit(n, state)
         self._committed_state = (n, state)
 
-    # Readers ------------------------------------------------------------------
+    def _hand_on(self, name: str, waiting: DataFrame, closed: str, n: int) -> None:
+        """Store the waiting rows that this batch did not settle for the next one."""
+        settled = self._read(closed, only=n).select(*ACTION_KEY)
+        self.store.write(name, waiting.join(settled, ACTION_KEY, "left_anti"), n)
+
+    # Compaction ---------------------------------------------------------------
+
+    def compact(self, up_to: int | None = None) -> None:
+        """Rewrite the transfers of all batches up to a committed one (default: the last) as one table by day.
+
+        The table is written beside the batches and readers switch to it once
+        it is recorded, so an interrupted compaction can run again. Batch
+        folders are left as they are; those up to ``up_to`` are read no more.
+        """
+        up_to = self._committed() if up_to is None else min(up_to, self._committed())
+        if up_to > self._compacted():
+            self.store.write("compact", self._transfers(up_to).repartitionByRange("day", "block_num"), up_to,
+                             partition_by=["day"])
+            self.store.write(COMPACTED, self.store.spark.range(1).coalesce(1), up_to)
+
+    def _compacted(self) -> int:
+        """The last batch in the compacted table, or -1."""
+        done = self.store.read(COMPACTED, StructType([StructField("id", LongType())]), keep_batch=True)
+        last = done.agg(F.max(BATCH)).first()[0]
+        return -1 if last is None else int(last)
+
+    def compacted(self) -> DataFrame:
+        """The rows of the compacted table."""
+        return self.store.read("compact", self.schemas["transfers"], only=self._compacted())
+
+    def _transfers(self, upto: int) -> DataFrame:
+        first = self._compacted()
+        if first > upto:
+            return self._read("transfers", upto=upto)
+        later = self.store.read("transfers", self.schemas["transfers"], upto=upto, keep_batch=True)
+        return self.compacted().unionByName(later.filter(F.col(BATCH) > first).drop(BATCH))
 
-    def pending_rows(self, upto: int | None = None) -> DataFrame:
-        """Transfer facts that were pending when released (the 1970-01-01 folder)."""
-        rows = self._read("transfers", upto=upto)
-        return rows.filter((F.col("day") == F.lit(PENDING_DAY).cast("date")) & is_pending(F.col("transaction_status")))
+    # Readers ------------------------------------------------------------------
 
     def _dated(self, upto: int | None = None, only: int | None = None) -> DataFrame:
         """Settled rows with a real day: executed facts plus settled pending rows."""
@@ -162,7 +196,7 @@ class LedgerStream:
 
     def transfers(self) -> DataFrame:
         """Transfer facts of every committed batch, before settlement."""
-        return self._read("transfers", upto=self._committed())
+        return self._transfers(self._committed())
 
     def tokens(self) -> DataFrame:
         return self._read("tokens", upto=self._committed())
@@ -176,16 +210,12 @@ class LedgerStream:
     def settled(self) -> DataFrame:
         """The whole settled ledger: dated rows plus rows still waiting for an outcome."""
         upto = self._committed()
-        closed = self._read("closed", upto=upto)
-        waiting = self.pending_rows(upto).join(closed.select(*ACTION_KEY), ACTION_KEY, "left_anti")
-        return self._dated(upto=upto).unionByName(waiting)
+        return self._dated(upto=upto).unionByName(self._read("open", only=upto))
 
     def settled_tokens(self) -> DataFrame:
         """Token facts after outcomes, unpriced."""
         upto = self._committed()
-        closed = self._read("token_closed", upto=upto)
-        return closed.unionByName(
-            self._read("tokens", upto=upto).join(closed.select(*ACTION_KEY), ACTION_KEY, "left_anti"))
+        return self._read("token_closed", upto=upto).unionByName(self._read("open_tokens", only=upto))
 
     def flows(self) -> DataFrame:
         """Rolled-up days up to the last recorded one."""

@@ -1,10 +1,10 @@
 """Price snapshots as a stream: tokens re-priced as complete snapshots arrive.
 
-Each micro-batch of ``price_feed`` rows is appended to ``arrived``. The
-snapshots it touches are gathered with all their rows seen so far; a
+Each micro-batch of ``price_feed`` rows joins the rows that still wait. A
 snapshot whose three feeds have all arrived and answered well yields its
-best prices (feed priority, then position), which go to ``quotes``. A
-snapshot still missing a feed waits in ``arrived``; one with a failed feed
+best prices (feed priority, then position), which go to ``quotes``, and is
+done. The rows of all others are handed to the next batch in ``open``: a
+snapshot still missing a feed waits there; one with a failed feed
 never yields prices, so it updates nothing. Applying snapshots in
 snapshot_id order means the latest snapshot that quotes a token sets its
 rates, which ``latest_prices`` computes over the quotes in any arrival order.
@@ -17,7 +17,6 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from ledgerflow.operators import prices as P
-from ledgerflow.session import broadcast_if_small
 from ledgerflow.streaming.store import BatchStore
 
 FEED_COLUMNS = ["fetch_id", "snapshot_id", "feed", "url", "fetched_at", "http_status", "body"]
@@ -33,7 +32,7 @@ class PriceStream:
     def ensure_schemas(self, feed_schema: StructType) -> None:
         if self.schemas is None:
             empty = self.store.spark.createDataFrame([], feed_schema).select(*FEED_COLUMNS)
-            self.schemas = {"arrived": empty.schema, "quotes": P.best_prices(empty).schema}
+            self.schemas = {"open": empty.schema, "quotes": P.best_prices(empty).schema}
 
     def _read(self, name: str, upto: int | None = None, only: int | None = None) -> DataFrame:
         return self.store.read(name, self.schemas[name], upto=upto, only=only)
@@ -41,10 +40,9 @@ class PriceStream:
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         self.ensure_schemas(batch.schema)
         n = batch_id
-        self.store.write("arrived", batch.select(*FEED_COLUMNS), n)
-        touched = broadcast_if_small(self._read("arrived", only=n).select("snapshot_id").distinct())
-        rows = self._read("arrived", upto=n).join(touched, "snapshot_id", "left_semi")
+        rows = self._read("open", only=n - 1).unionByName(batch.select(*FEED_COLUMNS))
         self.store.write("quotes", P.best_prices(rows), n)
+        self.store.write("open", rows.join(P.complete_snapshots(rows), "snapshot_id", "left_anti"), n)
         self.store.commit(n, {"batches": n + 1})
 
     def quotes(self) -> DataFrame:

@@ -62,6 +62,18 @@ def test_out_of_order_batches_and_a_rerun(spark):
     check_against_batch(spark, handler, fetches)
 
 
+def test_compaction_in_rounds_keeps_every_row(spark):
+    fetches = golden_feed(spark)
+    handler = LedgerStream(BatchStore(spark, work_dir(spark, "compact-test")), start_cursor=1)
+    for n, part in enumerate(("block_num <= 3", "block_num in (5, 6)", "block_num in (4, 7)")):
+        handler(fetches.filter(part), n)
+    before = spark.createDataFrame(handler.transfers().collect(), handler.schemas["transfers"])
+    for up_to in (1, None, None):
+        handler.compact(up_to)
+        assert same_rows(handler.transfers(), before)
+    assert same_rows(handler.compacted(), before) and before.count() > 0
+
+
 def test_stream_restart_from_checkpoint(spark):
     fetches = golden_feed(spark)
     root = work_dir(spark, "stream-restart")
