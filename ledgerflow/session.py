@@ -59,10 +59,23 @@ def checkpoint_root(spark: SparkSession) -> str:
     raise RuntimeError("set spark.checkpoint.dir to a folder shared by the cluster")
 
 
+# Folders handed out by this process.
+_work_dirs: list[str] = []
+
+
 def work_dir(spark: SparkSession, label: str) -> str:
     """A new, unique folder below the checkpoint root for one job's tables."""
     root = checkpoint_root(spark)
-    return os.path.join(root, "ledgerflow", f"{label}-{uuid.uuid4().hex}")
+    _work_dirs.append(os.path.join(root, "ledgerflow", f"{label}-{uuid.uuid4().hex}"))
+    return _work_dirs[-1]
+
+
+def release(spark: SparkSession) -> None:
+    """Remove the intermediate tables that this process wrote; results that still read them must be stored first."""
+    jvm, conf = spark._jvm, spark._jsc.hadoopConfiguration()
+    while _work_dirs:
+        path = jvm.org.apache.hadoop.fs.Path(_work_dirs.pop())
+        path.getFileSystem(conf).delete(path, True)
 
 
 def materialize(df: DataFrame, label: str = "stage", partition_by: list[str] | None = None,

@@ -1,10 +1,12 @@
 """Jobs over hand-made rows: dapp totals, rate history, registry updates, exports and layouts."""
 
 import datetime as dt
+import os
 from decimal import Decimal as D
 
 from pyspark.sql import functions as F
 
+from ledgerflow import session
 from ledgerflow.operators import catalog as C
 from ledgerflow.operators import endpoints as E
 from ledgerflow.operators import export as X
@@ -94,3 +96,13 @@ def test_a_common_key_fills_several_files(spark):
 def test_null_defaults_by_type(spark):
     row = spark.createDataFrame([(None,) * 5], "n int, k int, t string, b binary, i timestamp_ntz")
     assert tuple(with_null_defaults(row, keep=("k",)).first()) == (0, None, "", b"", dt.datetime(1970, 1, 1))
+
+
+def test_release_removes_only_own_folders(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(session, "_work_dirs", [])
+    kept = str(tmp_path / "kept")
+    spark.range(3).write.parquet(kept)
+    made = session.materialize(spark.range(5)).inputFiles()[0]
+    session.release(spark)
+    assert spark.read.parquet(kept).count() == 3
+    assert not os.path.exists(made.removeprefix("file://"))
