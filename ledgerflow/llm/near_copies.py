@@ -128,11 +128,10 @@ def classes(docs: DataFrame) -> DataFrame:
     ).filter("original <> other").select(
         F.least("original", "other").alias("a"), F.greatest("original", "other").alias("b")).distinct(), "pairs")
 
-    wanted = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
-    found = materialize(texts.join(wanted, "doc_id", "left_semi").filter("text is not null"), "candidates")
-    side = lambda name: found.select(F.col("doc_id").alias(name), F.col("text").alias(f"text_{name}"))
-    links = pairs.join(side("a"), "a").join(side("b"), "b").withColumn(
-        "similarity", _similarity("text_a", "text_b")).filter("similarity > 0").select("a", "b")
+    side = lambda name: texts.filter("text is not null").select(
+        F.col("doc_id").alias(name), F.col("text").alias(f"text_{name}"))
+    links = materialize(pairs.join(side("a"), "a").join(side("b"), "b").withColumn(
+        "similarity", _similarity("text_a", "text_b")).filter("similarity > 0").select("a", "b"), "links")
 
     named = components(links)
     labelled = originals.join(named, F.col("original") == F.col("node"), "left").select(

@@ -11,20 +11,21 @@ from ledgerflow.operators.ordering import default_ranges, range_of, split_points
 
 
 def with_next(df: DataFrame, key: Column, columns: list[str], ties: list[str] | None = None, wrap: bool = False,
-              prepare: Callable[[DataFrame], DataFrame] = lambda df: df) -> DataFrame:
+              sample: DataFrame | None = None, prepare: Callable[[DataFrame], DataFrame] = lambda df: df) -> DataFrame:
     """Add, as next_<column>, the ``columns`` of the row that follows by key.
 
     Rows of equal keys follow each other by the columns in ``ties``. The last
     row has nulls, or with ``wrap`` the values of the first. Keys must not be
     null; df must have no column that starts with an underscore. ``prepare``
-    adds further columns after the one shuffle, once for each row.
+    adds further columns after the one shuffle, once for each row. ``sample`` is
+    a part of df to choose ranges by, where computing all of it costs much.
 
     A range of keys starts at a key taken from the table, so the first rows of
     a range are known by their key and also go, as guests, to the end of the
     range before it.
     """
     n = 4 * default_ranges(df)
-    points = split_points(df, key, n)
+    points = split_points(df if sample is None else sample, key, n)
     keyed = df.withColumn("_key", key).withColumn("_range", range_of(points, F.col("_key"), n))
     homes = [
         F.struct(F.col("_range").alias("range"), F.lit(0).alias("guest")),
