@@ -6,10 +6,13 @@ import os
 import re
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 # Largest side, in rows, that a join broadcasts after counting it.
 BROADCAST_ROW_LIMIT = 2_000_000
 
@@ -78,6 +81,17 @@ def release(spark: SparkSession) -> None:
         path.getFileSystem(conf).delete(path, True)
 
 
+@contextmanager
+def _shuffle_files_removed(spark: SparkSession) -> Iterator[None]:
+    """Let Spark remove the shuffle files of the queries run inside as soon as they end."""
+    before = spark.conf.get(SHUFFLE_CLEANUP, "false")
+    spark.conf.set(SHUFFLE_CLEANUP, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(SHUFFLE_CLEANUP, before)
+
+
 def materialize(df: DataFrame, label: str = "stage", partition_by: list[str] | None = None,
                 order: list[str] | None = None) -> DataFrame:
     """Cut lineage by writing df as Parquet below the shared checkpoint folder.
@@ -95,7 +109,8 @@ def materialize(df: DataFrame, label: str = "stage", partition_by: list[str] | N
     writer = df.write
     if partition_by:
         writer = writer.partitionBy(*partition_by)
-    writer.parquet(path)
+    with _shuffle_files_removed(df.sparkSession):
+        writer.parquet(path)
     return df.sparkSession.read.parquet(path)
 
 
