@@ -1,6 +1,6 @@
 """Encoding texts as pieces of a SentencePiece vocabulary, and back.
 
-A text is cut at spaces and line ends; the space before a word is the mark that
+A text is cut into words and punctuation; the space before one is the mark that
 SentencePiece pieces start with. Each distinct marked word is segmented once
 per task by Viterbi search. The words are taken in sorted order, which is
 a depth-first walk through the trie of all words: the forward scores of the
@@ -15,18 +15,19 @@ from __future__ import annotations
 import math
 import os
 import re
-from array import array
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import sentencepiece
 from pyspark.sql import DataFrame
 
-from ledgerflow.llm.texts import with_text_columns
+from ledgerflow.llm.texts import with_array_columns, with_text_columns
 
 MARK = "▁"
 MODEL = "piece_bpe_32k.model"
-WORD = re.compile(r" ?[^ \n]+| |\n")
+WORD = re.compile(r" ?\w+| ?[^\w \n]+| |\n")
+BYTE = re.compile("<0x[0-9A-F]{2}>")
 
 # Distinct words remembered by a task.
 REMEMBERED = 200_000
@@ -40,66 +41,93 @@ def read_pieces(path: str | None = None) -> list[str]:
 
 
 class Encoder:
-    """Segments words into the pieces of a vocabulary."""
+    """Segments words into the pieces of a vocabulary and remembers their ids, as int32 bytes."""
 
     def __init__(self, pieces: list[str]):
-        self.bytes = {int(p[3:5], 16): i for i, p in enumerate(pieces) if re.fullmatch("<0x[0-9A-F]{2}>", p)}
-        special = {*self.bytes.values(), *[i for i, p in enumerate(pieces) if re.fullmatch("<[^>]*>", p)]}
+        written = [np.int32(i).tobytes() for i in range(len(pieces))]
+        self.bytes = {int(p[3:5], 16): written[i] for i, p in enumerate(pieces) if BYTE.fullmatch(p)}
         # Marks are spaces here; a mark character that stands in a text is written as bytes.
-        self.ids = {p.replace(MARK, " "): i for i, p in enumerate(pieces) if i not in special}
+        self.ids = {p.replace(MARK, " "): written[i] for i, p in enumerate(pieces) if not re.fullmatch("<[^>]*>", p)}
         self.cost = {p: math.log(2 + rank) for rank, p in enumerate(self.ids)}
-        self.longest = max(map(len, self.ids), default=1)
+        # The pieces as nested dicts, letter by letter; where a piece ends, "" holds its cost and ids.
+        self.trie: dict = {}
+        for piece, cost in self.cost.items():
+            node = self.trie
+            for letter in piece:
+                node = node.setdefault(letter, {})
+            node[""] = cost, self.ids[piece]
         self.byte_cost = 8 * math.log(2 + len(pieces))
         self.known: dict[str, bytes] = {}
 
     def learn(self, words: set[str]) -> None:
         """Remember the ids of some words."""
-        best, start_of, before = [0.0], [0], ""
-        cost, longest = self.cost, self.longest
+        # For each prefix of the current word: its least cost, its ids, and the pieces begun inside it.
+        best, found, begun, before = [0.0], [b""], [[]], ""
+        trie, byte_cost = self.trie, self.byte_cost
         for word in sorted(words):
             shared = 0
             for a, b in zip(before, word):
                 if a != b:
                     break
                 shared += 1
-            del best[shared + 1:], start_of[shared + 1:]
-            for end in range(shared + 1, len(word) + 1):
-                least, chosen = best[end - 1] + self.byte_cost, end - 1
-                for start in range(max(0, end - longest), end):
-                    step = cost.get(word[start:end])
-                    if step is not None and best[start] + step < least:
-                        least, chosen = best[start] + step, start
+            del best[shared + 1:], found[shared + 1:], begun[shared + 1:]
+            for letter in word[shared:]:
+                least, ids, going = math.inf, None, []
+                for node, start in (*begun[-1], (trie, len(best) - 1)):
+                    node = node.get(letter)
+                    if node is not None:
+                        going.append((node, start))
+                        if "" in node:
+                            cost, own = node[""]
+                            cost += best[start]
+                            if cost < least:
+                                least, ids, chosen = cost, own, start
+                if best[-1] + byte_cost < least:
+                    least, ids, chosen = best[-1] + byte_cost, b"".join([self.bytes[b] for b in letter.encode()]), -1
                 best.append(least)
-                start_of.append(chosen)
-            before, end, found = word, len(word), []
-            while end:
-                piece = word[start_of[end]:end]
-                if piece in self.ids:
-                    found.append(self.ids[piece])
-                else:
-                    found.extend(self.bytes[b] for b in reversed(piece.encode()))
-                end = start_of[end]
-            self.known[word] = array("i", reversed(found)).tobytes()
-
-    def encode(self, text: str) -> np.ndarray:
-        words = WORD.findall(f" {text}")
-        known = self.known
-        new = {w for w in words if w not in known}
-        if new:
-            if len(known) > REMEMBERED:
-                known.clear()
-                new = set(words)
-            self.learn(new)
-        return np.frombuffer(b"".join([known[w] for w in words]), np.int32)
-
-
-class Decoder:
-    def __init__(self, pieces: list[str]):
-        self.text = [bytes([int(p[3:5], 16)]) if re.fullmatch("<0x[0-9A-F]{2}>", p)
-                     else p.replace(MARK, " ").encode() for p in pieces]
+                found.append(found[chosen] + ids)
+                begun.append(going)
+            before = word
+            self.known[word] = found[-1]
+
+    def encode(self, texts: list[str | None]) -> list[np.ndarray | None]:
+        cut = [None if t is None else WORD.findall(f" {t}") for t in texts]
+        if len(self.known) > REMEMBERED:
+            self.known = {}
+        self.learn(set().union(*filter(None, cut)).difference(self.known))
+        return [None if words is None else np.frombuffer(b"".join(map(self.known.__getitem__, words)), np.int32)
+                for words in cut]
+
+
+def decode(ids: pa.ListArray, pieces: pa.Array) -> pa.Array:
+    """Join the pieces of each list and drop the first mark; bytes that are no text become replacement characters."""
+    ends = np.cumsum(ids.value_lengths().fill_null(0).to_numpy(zero_copy_only=False), dtype=np.int32)
+    # The bytes of the pieces of all lists lie side by side: each text is one stretch of them.
+    taken = pieces.take(ids.flatten())
+    _, places, data = taken.buffers()
+    places = np.frombuffer(places, np.int32)[:len(taken) + 1] if len(taken) else np.zeros(1, np.int32)
+    texts = pa.Array.from_buffers(pa.binary(), len(ids), [None, pa.py_buffer(places[np.r_[0, ends]]), data])
+    try:
+        texts = texts.cast(pa.string())
+    except pa.ArrowInvalid:
+        texts = pa.array([t.decode(errors="replace") for t in texts.to_pylist()], pa.string())
+    return pc.if_else(ids.is_null(), pa.scalar(None, pa.string()), pc.utf8_slice_codeunits(texts, 1))
+
+
+def piece_texts(pieces: list[str]) -> pa.Array:
+    return pa.array([bytes([int(p[3:5], 16)]) if BYTE.fullmatch(p) else p.replace(MARK, " ").encode()
+                     for p in pieces], pa.binary())
 
-    def decode(self, ids) -> str:
-        return b"".join([self.text[i] for i in ids])[1:].decode(errors="replace")
+
+_ENCODERS: dict[int, Encoder] = {}
+
+
+def _encoder(pieces: list[str]) -> Encoder:
+    """One encoder for each vocabulary and Python worker: later tasks know the words of earlier ones."""
+    key = hash(tuple(pieces))
+    if key not in _ENCODERS:
+        _ENCODERS[key] = Encoder(pieces)
+    return _ENCODERS[key]
 
 
 def encode_texts(df: DataFrame, text: str = "text", ids: str = "piece_ids",
@@ -110,8 +138,8 @@ def encode_texts(df: DataFrame, text: str = "text", ids: str = "piece_ids",
 
     def work(texts):
         if not encoder:
-            encoder.append(Encoder(shared.value))
-        found = [None if t is None else encoder[0].encode(t) for t in texts]
+            encoder.append(_encoder(shared.value))
+        found = encoder[0].encode(texts)
         sizes = [0 if x is None else len(x) for x in found]
         values = np.concatenate([x for x in found if x is not None] or [np.empty(0, np.int32)])
         return [pa.ListArray.from_arrays(
@@ -124,12 +152,5 @@ def encode_texts(df: DataFrame, text: str = "text", ids: str = "piece_ids",
 def decode_ids(df: DataFrame, ids: str = "piece_ids", text: str = "decoded",
                pieces: list[str] | None = None) -> DataFrame:
     """Append the text of an array of piece ids (null for null)."""
-    shared = df.sparkSession.sparkContext.broadcast(pieces or read_pieces())
-    decoder: list[Decoder] = []
-
-    def work(rows):
-        if not decoder:
-            decoder.append(Decoder(shared.value))
-        return [[None if r is None else decoder[0].decode(r) for r in rows]]
-
-    return with_text_columns(df, ids, work, f"`{text}` string")
+    shared = df.sparkSession.sparkContext.broadcast(piece_texts(pieces or read_pieces()))
+    return with_array_columns(df, ids, lambda column: [decode(column, shared.value)], f"`{text}` string")

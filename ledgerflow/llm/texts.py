@@ -27,14 +27,19 @@ def with_text_columns(df: DataFrame, text: str, work: Callable[[list], list], ad
     Arrow array for each column of ``added``, a schema string whose names df
     must not use. All columns of df are kept.
     """
+    return with_array_columns(df, text, lambda column: work(column.to_pylist()), added)
+
+
+def with_array_columns(df: DataFrame, column: str, work: Callable[[pa.Array], list], added: str) -> DataFrame:
+    """As with_text_columns, for any column, which ``work`` takes as an Arrow array."""
     extra = T.StructType.fromDDL(added)
-    names, place = df.columns, df.columns.index(text)
+    names, place = df.columns, df.columns.index(column)
 
     def run(batches):
         for whole in batches:
             for start in range(0, whole.num_rows, SLICE):
                 batch = whole.slice(start, SLICE)
-                new = work(batch.column(place).to_pylist())
+                new = work(batch.column(place))
                 yield pa.RecordBatch.from_arrays(
                     [*batch.columns, *[x if isinstance(x, pa.Array) else pa.array(x, kind)
                                        for x, kind in zip(new, kinds)]],

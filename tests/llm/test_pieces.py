@@ -1,6 +1,7 @@
+import pyarrow as pa
 import pytest
 
-from ledgerflow.llm.pieces import Decoder, Encoder, decode_ids, encode_texts, read_pieces
+from ledgerflow.llm.pieces import Encoder, decode, decode_ids, encode_texts, piece_texts, read_pieces
 
 
 @pytest.fixture(scope="module")
@@ -31,8 +32,13 @@ def test_shared_prefixes_give_the_cheapest_pieces(vocabulary):
 
     encoder.learn(set(words))
     for word in words:
-        ids = encoder.encode(word[1:]) if word[0] == " " else None
-        if ids is not None:
+        if word[0] == " ":
+            ids = encoder.encode([word[1:]])[0]
             names = [vocabulary[i].replace("▁", " ") for i in ids]
             assert sum(encoder.cost[n] for n in names) == pytest.approx(cheapest(word))
-            assert Decoder(vocabulary).decode(ids) == word[1:]
+            assert decode(pa.array([ids]), piece_texts(vocabulary)).to_pylist() == [word[1:]]
+
+
+def test_ids_in_any_order_decode(vocabulary):
+    ids = pa.array([[], None, [3 + 0x20, 3 + 0xC3], [3 + 0x20, 3 + 0xC3, 3 + 0xA9]], pa.list_(pa.int32()))
+    assert decode(ids[1:], piece_texts(vocabulary)).to_pylist() == [None, "\ufffd", "é"]
