@@ -5,7 +5,7 @@ with a smaller doc_id. Windows are looked up in compressed full-text indexes
 (FM-indexes), one per shard, by backward search.
 
 Shards are cut by content, so that no document has to pass through all of them.
-Every window has an anchor: its longest phrase of four words. Equal windows
+Every window has an anchor: its longest phrase of seven words. Equal windows
 have equal anchors, and neighbouring windows mostly share theirs, so a text
 falls into a few segments, each for the shard of its anchor. Long phrases
 seldom repeat by chance: only segments whose anchor occurs in a second document
@@ -32,10 +32,12 @@ from ledgerflow.operators.ordering import default_ranges
 from ledgerflow.session import materialize
 
 WINDOW = 13
-PHRASE = 4
+PHRASE = 7
 WORD = re.compile(r"[^ \t-\r]+")
 # The lowest bits of an anchor are free, to spread the documents of a common one.
 FREE_BITS = 12
+# Documents per shuffle partition whose anchors tell how to split the rest evenly.
+SAMPLED = 20
 # Segments in one index, apart from those of a single anchor.
 INDEXED = 200_000
 _ODD = np.random.default_rng(3).integers(1, 2 ** 63, PHRASE, dtype=np.uint64) | np.uint64(1)
@@ -90,32 +92,46 @@ def shared_anchors(docs: DataFrame) -> DataFrame:
     few bits of the document's hash order equal anchors, so that the documents
     of a common passage are split over tasks.
     """
-    free = 2 ** FREE_BITS
-    spread = F.pmod(F.xxhash64("doc_id"), F.lit(free))
-    single = with_text_columns(docs.select("doc_id", "text"), "text", _anchors, "anchors array<bigint>").select(
-        "doc_id", F.explode("anchors").alias("anchor")).select("doc_id", (F.col("anchor") + spread).alias("anchor"))
-    beside = with_next(single, F.col("anchor"), ["doc_id", "anchor"], ties=["doc_id"])
+    spread = F.pmod(F.xxhash64("doc_id"), F.lit(2 ** FREE_BITS))
+
+    def single(rows: DataFrame) -> DataFrame:
+        found = with_text_columns(rows.select("doc_id", "text"), "text", _anchors, "anchors array<bigint>")
+        return found.select("doc_id", F.explode("anchors").alias("anchor")).select(
+            "doc_id", (F.col("anchor") + spread).alias("anchor"))
+
+    some = min(1.0, SAMPLED * default_ranges(docs) / max(1, docs.count()))
+    beside = with_next(single(docs), F.col("anchor"), ["doc_id", "anchor"], ties=["doc_id"],
+                       sample=single(docs.filter(F.rand() < some)))
     base = lambda c: F.shiftleft(F.shiftright(c, FREE_BITS), FREE_BITS)
     return beside.filter((base("anchor") == base("next_anchor")) & (F.col("doc_id") != F.col("next_doc_id"))).select(
         base("anchor").alias("anchor"), F.explode(F.array("doc_id", "next_doc_id")).alias("doc_id")
     ).groupBy("doc_id").agg(F.collect_set("anchor").alias("anchors"))
 
 
+def _text_key(text: str) -> int:
+    """Tells apart the texts of rows that repeat a doc_id."""
+    return int(np.uint64(xxh64_intdigest(text)).view(np.int64))
+
+
 def _segments_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The segments of (doc_id, text_key, text, anchors) whose anchor is in anchors."""
+    """The segments of (doc_id, text, anchors) whose anchor is in anchors."""
     for whole in batches:
         for at in range(0, whole.num_rows, SLICE):
             batch = whole.slice(at, SLICE)
-            rows = batch.to_pydict()
-            words, begin, found = segments(rows["text"])
-            wanted = [set(a) for a in rows["anchors"]]
-            kept = [(t, a, f, n) for t, a, f, n in zip(*[x.tolist() for x in found]) if a in wanted[t]]
+            batch = batch.filter(batch.column("anchors").is_valid())
+            texts, ids = batch.column("text").to_pylist(), batch.column("doc_id").to_numpy(zero_copy_only=False)
+            words, begin, (text, anchor, first, count) = segments(texts)
+            # The free bits of an anchor hold the text's place, to look up all segments at once.
+            anchors = batch.column("anchors")
+            wanted = np.repeat(np.arange(len(texts)), anchors.value_lengths().to_numpy(zero_copy_only=False))
+            kept = np.flatnonzero(np.isin(anchor + text, anchors.flatten().to_numpy() + wanted))
+            text, anchor, first, count = text[kept], anchor[kept], first[kept], count[kept]
+            keys = np.array([_text_key(t) for t in texts], np.int64)
+            found = [" ".join(words[f:t]) for f, t in zip(first.tolist(), (first + count + WINDOW - 1).tolist())]
             yield pa.RecordBatch.from_pydict({
-                "doc_id": pa.array([rows["doc_id"][t] for t, *_ in kept], pa.int64()),
-                "text_key": pa.array([rows["text_key"][t] for t, *_ in kept], pa.int64()),
-                "anchor": pa.array([a for _, a, *_ in kept], pa.int64()),
-                "start": pa.array([f - int(begin[t]) for t, _, f, _ in kept], pa.int32()),
-                "words": pa.array([" ".join(words[f:f + n + WINDOW - 1]) for *_, f, n in kept], pa.string())})
+                "doc_id": pa.array(ids[text], pa.int64()), "text_key": pa.array(keys[text], pa.int64()),
+                "anchor": pa.array(anchor, pa.int64()), "start": pa.array(first - begin[text], pa.int32()),
+                "words": pa.array(found, pa.string())})
 
 
 def first_documents(passages: list[str], documents: np.ndarray) -> list[np.ndarray]:
@@ -160,20 +176,23 @@ def _search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield result(rows)
 
 
-def _kept(texts: list[str], covered: list[list]) -> list[list]:
-    """n_removed and kept_sha256 of texts, given (start, windows to remove) of their segments."""
-    removed, digests = [], []
+def _kept(texts: list[str], covered: list[list | None]) -> list[list]:
+    """n_words, n_removed and kept_sha256 of texts, given which windows of their segments go."""
+    counts, removed, digests = [], [], []
     for text, parts in zip(texts, covered):
         words = WORD.findall(text)
-        edges = np.zeros(len(words) + 1, np.int64)
-        for part in parts:
-            at = part["start"] + np.flatnonzero(part["covered"])
-            np.add.at(edges, at, 1)
-            np.add.at(edges, at + WINDOW, -1)
-        stay = np.cumsum(edges)[:-1] == 0
-        removed.append(len(words) - int(stay.sum()))
-        digests.append(sha256(" ".join([words[i] for i in np.flatnonzero(stay)]).encode()).hexdigest())
-    return [removed, digests]
+        counts.append(len(words))
+        if parts:
+            key, edges = _text_key(text), np.zeros(len(words) + 1, np.int64)
+            for part in parts:
+                if part["text_key"] == key:
+                    at = part["start"] + np.flatnonzero(part["covered"])
+                    np.add.at(edges, at, 1)
+                    np.add.at(edges, at + WINDOW, -1)
+            words = [words[i] for i in np.flatnonzero(np.cumsum(edges)[:-1] == 0)]
+        removed.append(counts[-1] - len(words))
+        digests.append(sha256(" ".join(words).encode()).hexdigest())
+    return [counts, removed, digests]
 
 
 def remove_repeats(docs: DataFrame) -> DataFrame:
@@ -186,11 +205,10 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     """
     n = 4 * default_ranges(docs)
     texts = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
-    known = texts.filter("doc_id is not null")
-    # Documents that share a passage, once for each text.
-    sharing = materialize(known.join(shared_anchors(known), "doc_id").withColumn(
-        "text_key", F.xxhash64("text")), "sharing")
-    cut = sharing.select("doc_id", "text_key", "text", "anchors").mapInArrow(
+    # Stored, so that the files of the large sort are gone before the texts move.
+    anchors = materialize(shared_anchors(texts.filter("doc_id is not null")), "anchors")
+    # Both joins keep all texts, so that Spark moves the texts once and reads them for both.
+    cut = texts.join(anchors, "doc_id", "left").select("doc_id", "text", "anchors").mapInArrow(
         _segments_of, "doc_id bigint, text_key bigint, anchor bigint, start int, words string"
     ).withColumn("segment", F.xxhash64("anchor", "words"))
     distinct = cut.groupBy("segment", "anchor", "words").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"))
@@ -198,19 +216,9 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
         _search, "segment bigint, firsts array<bigint>")
     covered = cut.select("doc_id", "text_key", "start", "segment").join(searched, "segment").select(
         "doc_id", "text_key", "start", F.transform("firsts", lambda f: f < F.col("doc_id")).alias("covered")
-    ).filter(F.exists("covered", lambda c: c)).groupBy("doc_id", "text_key").agg(
-        F.collect_set(F.struct("start", "covered")).alias("parts"))
-
-    def work(rows):
-        return _kept([r["text"] for r in rows], [r["parts"] for r in rows])
-
-    changed = sharing.select("doc_id", "text_key", "text").dropDuplicates(["doc_id", "text_key"]).join(
-        covered, ["doc_id", "text_key"]).select("doc_id", "text_key", F.struct("text", "parts").alias("row"))
-    changed = with_text_columns(changed, "row", work, "removed int, kept string").drop("row")
-    words = F.regexp_extract_all("text", F.lit(r"[^ \t-\r]+"), F.lit(0))
-    whole = texts.select("doc_id", F.xxhash64("text").alias("text_key"), words.alias("words")).select(
-        "doc_id", "text_key", F.size("words").cast("long").alias("n_words"),
-        F.sha2(F.array_join("words", " "), 256).alias("whole"))
-    return whole.join(changed, ["doc_id", "text_key"], "left").select(
-        "doc_id", "n_words", F.coalesce("removed", F.lit(0)).cast("long").alias("n_removed"),
-        F.coalesce("kept", "whole").alias("kept_sha256"))
+    ).filter(F.exists("covered", lambda c: c)).groupBy("doc_id").agg(
+        F.collect_set(F.struct("text_key", "start", "covered")).alias("parts"))
+    found = texts.join(covered, "doc_id", "left").select("doc_id", F.struct("text", "parts").alias("row"))
+    return with_text_columns(
+        found, "row", lambda rows: _kept([r["text"] for r in rows], [r["parts"] for r in rows]),
+        "n_words bigint, n_removed bigint, kept_sha256 string").drop("row")
