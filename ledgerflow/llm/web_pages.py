@@ -42,6 +42,10 @@ PART = re.compile(
 NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
 
 
+# Tasks that the pages of one host can be split over.
+PARTS = 64
+
+
 def _name(tag: str, attributes: str) -> tuple[str, bool]:
     """An element's name in a path, without numbers, and whether it is known as surroundings."""
     words = re.findall("[a-z]+", " ".join("".join(m) for m in NAMES.findall(attributes)).lower()) if attributes else []
@@ -143,8 +147,10 @@ def extract(pages: DataFrame) -> DataFrame:
     empty text. Repeated rows are kept.
     """
     keyed = pages.select("page_id", "url", "html", host_of("url").alias("host"))
-    slots = article_slots(keyed)
-    joined = keyed.join(slots, "host", "left").select(
+    # The pages of a large host are dealt over several tasks, each with its own copy of the host's slot.
+    slots = article_slots(keyed).withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(PARTS - 1))))
+    dealt = keyed.withColumn("part", F.pmod(F.xxhash64("page_id", "url"), F.lit(PARTS)).cast("int"))
+    joined = dealt.join(slots, ["host", "part"], "left").select(
         "page_id", "url", F.concat(F.coalesce("slot", F.lit("")), F.lit("\n"), F.coalesce("html", F.lit(""))).alias("html"))
 
     def work(rows):
