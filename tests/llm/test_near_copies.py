@@ -1,9 +1,10 @@
 import random
 
+import numpy as np
 import pytest
 
 from ledgerflow.llm.components import components
-from ledgerflow.llm.near_copies import classes, keep_first, similarity
+from ledgerflow.llm.near_copies import BINS, classes, keep_first, open_pairs, similarity, sketch
 
 WORDS = [a + b for a in "bdfgklmnprst" for b in ["a", "e", "i", "o", "u", "an", "er", "il"]]
 
@@ -51,6 +52,35 @@ def test_classes_equal_those_of_all_pairs(documents):
     assert sorted(r.doc_id for r in kept) == sorted(set(found.values())) and kept[0].rows == 1
 
 
+def test_copies_of_an_original_with_a_middle_id(documents):
+    rnd = random.Random(11)
+    base = _text(rnd, 400)
+    rows = []
+    for i in range(200):
+        copy = list(base)
+        # Spread edits: each copy is like the original, but not like the other copies.
+        for k in range(7 if i != 100 else 0):
+            copy[20 + 55 * k + rnd.randrange(30)] = f"changed{i}"
+        rows.append((i, " ".join(copy)))
+    assert similarity(rows[100][1], rows[0][1]) > 0 and similarity(rows[0][1], rows[1][1]) == 0
+    assert {r.class_id for r in classes(documents(rows)).collect()} == {0}
+
+
+def test_open_pairs_hold_all_similar_ones():
+    rnd = random.Random(12)
+    texts = []
+    for _ in range(25):
+        base = _text(rnd, rnd.randint(20, 150))
+        texts += [" ".join(base), " ".join([*base[:5], "new", *base[5:]]), " ".join(base[4:])]
+    _, size, bins = zip(*map(sketch, texts))
+    component = np.array([i if i % 5 else 0 for i in range(len(texts))])
+    found = [tuple(sorted((i, int(j)))) for i, partners in open_pairs(
+        component, np.array(size), np.frombuffer(b"".join(bins), np.uint8).reshape(-1, BINS)) for j in partners]
+    similar = {(i, j) for j in range(len(texts)) for i in range(j)
+               if component[i] != component[j] and similarity(texts[i], texts[j])}
+    assert len(found) == len(set(found)) < 200 and similar <= set(found)
+
+
 def test_similarity_counts_shingles_aligned_in_order():
     rnd = random.Random(6)
     a, b = _text(rnd, 200), _text(rnd, 30)
