@@ -3,8 +3,8 @@
 Texts become templates: numbers, names and units after a number turn into typed
 placeholders. Windows of eight template words are looked up by hash among those
 of the benchmark. Where an item's windows are found, the values behind the
-placeholders are compared: one value of the item must stand for one value of
-the document throughout, as it does where a question was given new figures.
+placeholders are compared: where a value of the item is replaced, it must be by
+one value throughout, as it is where a question was given new figures.
 
 The benchmark is the query set: it is taken in blocks of a fixed number of
 words, each broadcast and held against all documents.
@@ -152,13 +152,13 @@ class Items:
             for at in ats:
                 starts[at - p].append(p)
         start = max(starts, key=lambda s: (len(starts[s]), -s))
-        there, back = {}, {}
+        there: dict[str, str] = {}
         for i in sorted({p + k for p in starts[start] for k in range(size)}):
             if t.slots[start + i]:
                 mine, theirs = item.word(i), t.word(start + i)
-                if there.setdefault(mine, theirs) != theirs or back.setdefault(theirs, mine) != mine:
+                if mine != theirs and there.setdefault(mine, theirs) != theirs:
                     return None
-        return sum(a != b for a, b in there.items())
+        return len(there)
 
 
 def blocks(benchmark: DataFrame) -> Iterator[Items]:

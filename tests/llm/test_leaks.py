@@ -29,6 +29,12 @@ def test_finds_copies_and_new_figures(documents, benchmark):
     assert _found(documents, benchmark, "a short item here too") == [(2, 0)]
 
 
+def test_new_figures_may_be_equal_or_partly_kept(documents, benchmark):
+    equal = ITEM.replace("12", "5").replace("3 dollars", "5 dollars")
+    assert _found(documents, benchmark, equal) == [(1, 2)]
+    assert _found(documents, benchmark, ITEM.replace("after 12", "after 9")) == [(1, 1)]
+
+
 def test_leaves_other_documents_alone(documents, benchmark):
     rows = [(1, None), (1, None), (2, ""), (3, ITEM[:40]), (4, "loaves and flour " * 20_000), (5, ITEM), (None, "x")]
     kept = leaks.without_leaks(documents(rows, "doc_id bigint, text string, leak string"), benchmark)
