@@ -2,7 +2,8 @@
 
 Texts become templates: numbers, names and units after a number turn into typed
 placeholders. Windows of eight template words are looked up by hash among those
-of the benchmark. Where an item's windows are found, the values behind the
+of the benchmark, and windows of few plain words as they are written, which finds
+exact copies of items that are mostly numbers or names. Where an item's windows are found, the values behind the
 placeholders are compared: where a value of the item is replaced, it must be by
 one value throughout, as it is where a question was given new figures.
 
@@ -55,6 +56,7 @@ _SMALL = np.array([chr(i).islower() for i in range(2 ** 16)] + [False])
 class Template(NamedTuple):
     """The template words of some texts, one after the other."""
     codes: np.ndarray  # a hash, or the kind of placeholder
+    written: np.ndarray  # the hash of the word itself
     slots: np.ndarray  # whether it is a placeholder
     text: np.ndarray  # which text it belongs to
     words: list[str]
@@ -85,40 +87,47 @@ def template(texts: list[str | None]) -> Template:
     codes, kinds, text = codes[place], kinds[place], np.repeat(np.arange(len(texts)), sizes)[place]
     after = np.flatnonzero((kinds[:-1] == _NUMBER) & (text[1:] == text[:-1])) + 1
     kinds[after[np.isin(codes[after], _UNIT_HASHES)]] = _UNIT
-    slots = kinds != _WORD
+    slots, written = kinds != _WORD, codes.copy()
     codes[slots] = kinds[slots]
-    return Template(codes, slots, text, tokens, place)
+    return Template(codes, written, slots, text, tokens, place)
 
 
-def windows(t: Template, size: int) -> tuple[np.ndarray, np.ndarray]:
-    """Places and hashes of the windows inside one text of which at least half are plain words."""
+def windows(t: Template, size: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """The windows inside one text: places, hashes, hashes as written, and whether at least half are plain words.
+
+    Windows of fewer plain words are hashed as written.
+    """
     count = max(0, len(t.codes) - size + 1)
-    found = np.zeros(count, np.uint64)
+    found, written = np.zeros(count, np.uint64), np.zeros(count, np.uint64)
     for i in range(size):
         found += t.codes[i:count + i] * _ODD[i]
-    plain = np.r_[0, np.cumsum(~t.slots)]
-    at = np.flatnonzero((2 * (plain[size:] - plain[:-size]) >= size) & (t.text[size - 1:] == t.text[:count])
-                        ) if count else np.zeros(0, int)
-    return at, found[at]
+        written += t.written[i:count + i] * _ODD[i]
+    sums = np.r_[0, np.cumsum(~t.slots)]
+    at = np.flatnonzero(t.text[size - 1:] == t.text[:count]) if count else np.zeros(0, int)
+    plain = 2 * (sums[at + size] - sums[at]) >= size
+    return at, np.where(plain, found[at], written[at]), written[at], plain
 
 
 class Items:
     """A block of benchmark items, indexed by the hashes of their windows."""
 
     def __init__(self, items: list[tuple[int, str]]):
-        self.ids, self.templates, self.count = [], [], []
+        self.ids, self.templates, self.count, self.plain = [], [], [], []
         where: dict[int, dict[int, list]] = defaultdict(lambda: defaultdict(list))
         # In capitals or small letters throughout, names are words like others: items are also indexed that way.
         for item_id, text in dict.fromkeys((i, t) for item_id, text in items for i, t in (
                 (item_id, text), (item_id, text.lower()))):
             t = template([text])
             size = min(WINDOW, len(t.codes))
-            at, hashes = windows(t, size) if size else ([], [])
-            for p, h in zip(at, hashes):
-                where[size][int(h)].append((len(self.ids), int(p)))
+            at, hashes, written, plain = windows(t, size) if size else [np.zeros(0, int)] * 4
+            # A name may count as a plain word in one place only, so both hashes are known.
+            for p, h, w in zip(at.tolist(), hashes.tolist(), written.tolist()):
+                for known in {h, w}:
+                    where[size][known].append((len(self.ids), p))
             self.ids.append(item_id)
             self.templates.append(t)
             self.count.append(len(at))
+            self.plain.append(frozenset(at[plain != 0].tolist()))
         self.where = {size: dict(found) for size, found in where.items()}
         self.hashes = {size: np.sort(np.array(list(found), np.uint64)) for size, found in where.items()}
 
@@ -127,14 +136,16 @@ class Items:
         t = template(texts)
         hits: dict[tuple, dict[int, list[int]]] = defaultdict(lambda: defaultdict(list))
         for size, known in self.hashes.items():
-            at, hashes = windows(t, size)
+            at, hashes, _, _ = windows(t, size)
             place = np.minimum(np.searchsorted(known, hashes), len(known) - 1)
             for i in np.flatnonzero(known[place] == hashes):
                 for item, p in self.where[size][int(hashes[i])]:
                     hits[int(t.text[at[i]]), item, size][p].append(int(at[i]))
         found: list[dict] = [{} for _ in texts]
         for (text, item, size), places in hits.items():
-            coverage, item_id = len(places) / self.count[item], self.ids[item]
+            # Windows of few plain words are only found as written, so they do not count against new figures.
+            plain, item_id = self.plain[item], self.ids[item]
+            coverage = max(len(places) / self.count[item], len(plain & places.keys()) / max(1, len(plain)))
             if coverage >= max(COVERAGE, found[text].get(item_id, {"coverage": 0})["coverage"]):
                 changed = self._changed(self.templates[item], size, places, t)
                 if changed is not None:
@@ -147,10 +158,10 @@ class Items:
 
         An item that occurs several times is judged by the occurrence with the most windows.
         """
-        starts = defaultdict(list)
+        starts = defaultdict(set)
         for p, ats in places.items():
             for at in ats:
-                starts[at - p].append(p)
+                starts[at - p].add(p)
         start = max(starts, key=lambda s: (len(starts[s]), -s))
         there: dict[str, str] = {}
         for i in sorted({p + k for p in starts[start] for k in range(size)}):

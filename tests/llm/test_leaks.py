@@ -35,6 +35,14 @@ def test_new_figures_may_be_equal_or_partly_kept(documents, benchmark):
     assert _found(documents, benchmark, ITEM.replace("after 12", "after 9")) == [(1, 1)]
 
 
+def test_finds_copies_of_items_without_plain_words(documents):
+    # Invented tasks.
+    items = [(1, "Compute 12 + 7 * 3 - 45 / 9"), (2, "Add 3 kg 4 kg 5 kg 6 kg 7 kg 8 kg 9 kg")]
+    docs = documents([(i, f"so we Compute this. {text}. And more") for i, text in items] + [(3, "Compute 12 + 8 * 3 - 45 / 9")])
+    found = leaks.leaked_items(docs, documents(items, BENCHMARK)).collect()
+    assert sorted((r.doc_id, r.item_id, r.changed) for r in found) == [(1, 1, 0), (2, 2, 0)]
+
+
 def test_leaves_other_documents_alone(documents, benchmark):
     rows = [(1, None), (1, None), (2, ""), (3, ITEM[:40]), (4, "loaves and flour " * 20_000), (5, ITEM), (None, "x")]
     kept = leaks.without_leaks(documents(rows, "doc_id bigint, text string, leak string"), benchmark)
