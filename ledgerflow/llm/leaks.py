@@ -27,8 +27,10 @@ from xxhash import xxh64_intdigest
 from ledgerflow.llm.texts import free_name, with_text_columns
 
 WINDOW = 8
-# Share of an item's windows that a document must hold.
+# Share of an item's windows that a document must hold,
 COVERAGE = 0.5
+# or else so many of its words in a row.
+PASSAGE = 13
 # Words of benchmark text in one broadcast block.
 BLOCK_WORDS = 1_000_000
 UNITS = frozenset("""
@@ -142,16 +144,40 @@ class Items:
                 for item, p in self.where[size][int(hashes[i])]:
                     hits[int(t.text[at[i]]), item, size][p].append(int(at[i]))
         found: list[dict] = [{} for _ in texts]
+        judged, parts = set(), []
         for (text, item, size), places in hits.items():
             # Windows of few plain words are only found as written, so they do not count against new figures.
             plain, item_id = self.plain[item], self.ids[item]
             coverage = max(len(places) / self.count[item], len(plain & places.keys()) / max(1, len(plain)))
+            if coverage < COVERAGE:
+                parts.append((text, item, coverage, self._passage(places, size), size))
+                continue
+            judged.add((text, item_id))
             if coverage >= max(COVERAGE, found[text].get(item_id, {"coverage": 0})["coverage"]):
                 changed = self._changed(self.templates[item], size, places, t)
                 if changed is not None:
                     found[text][item_id] = {"item_id": item_id, "coverage": coverage, "changed": changed}
+        for text, item, coverage, places, size in parts:
+            item_id = self.ids[item]
+            # Where a text holds most of an item, its values as a whole have decided.
+            if places and (text, item_id) not in judged:
+                changed = self._changed(self.templates[item], size, places, t)
+                if changed is not None:
+                    found[text].setdefault(item_id, {"item_id": item_id, "coverage": coverage, "changed": changed})
         return [list(f.values()) for f in found]
 
+    @staticmethod
+    def _passage(places: dict[int, list[int]], size: int) -> dict[int, list[int]]:
+        """The windows of the longest passage of an item in a text, or none where it is shorter than PASSAGE."""
+        best, first, last = (0, 0, 0), 0, None
+        for start, p in sorted({(at - p, p) for p, ats in places.items() for at in ats}):
+            if last != (start, p - 1):
+                first = p
+            last = start, p
+            best = max(best, (p + 1 - first, first, start))
+        count, first, start = best
+        return {p: [start + p] for p in range(first, first + count)} if count + size > PASSAGE else {}
+
     @staticmethod
     def _changed(item: Template, size: int, places: dict[int, list[int]], t: Template) -> int | None:
         """How many of the item's values a text replaces, or None where it does so inconsistently.

@@ -43,6 +43,13 @@ def test_finds_copies_of_items_without_plain_words(documents):
     assert sorted((r.doc_id, r.item_id, r.changed) for r in found) == [(1, 1, 0), (2, 2, 0)]
 
 
+def test_finds_a_long_passage_of_a_longer_item(documents):
+    words = [f"{a}{b}" for a in "bcdfgh" for b in "klmnopqrst"]
+    docs = documents([(n, "before it " + " ".join(words[20:20 + n]) + " after it") for n in (12, 13, 25)])
+    found = leaks.leaked_items(docs, documents([(1, " ".join(words))], BENCHMARK)).collect()
+    assert sorted(r.doc_id for r in found) == [13, 25]
+
+
 def test_leaves_other_documents_alone(documents, benchmark):
     rows = [(1, None), (1, None), (2, ""), (3, ITEM[:40]), (4, "loaves and flour " * 20_000), (5, ITEM), (None, "x")]
     kept = leaks.without_leaks(documents(rows, "doc_id bigint, text string, leak string"), benchmark)
