@@ -31,6 +31,8 @@ p h1 h2 h3 h4 h5 h6 ul ol li dl dt dd table tr th thead tbody caption pre blockq
 # Contents that are no text.
 RAW = "script|style|noscript|template|svg|textarea|select|button|iframe|title"
 SURROUNDINGS = frozenset("nav header footer aside form".split())
+# Elements around the main text. Words in their class tell of the page's layout, as in has-sidebar.
+MAIN = frozenset("body main article".split())
 # Words in a class or id that name surroundings.
 SURROUNDING_WORDS = frozenset("""
 ad ads advert adverts advertisement banner promo promotion sponsored sidebar menu nav navigation breadcrumb
@@ -49,7 +51,8 @@ PARTS = 64
 def _name(tag: str, attributes: str) -> tuple[str, bool]:
     """An element's name in a path, without numbers, and whether it is known as surroundings."""
     words = re.findall("[a-z]+", " ".join("".join(m) for m in NAMES.findall(attributes)).lower()) if attributes else []
-    return ".".join([tag, *words]), tag in SURROUNDINGS or not SURROUNDING_WORDS.isdisjoint(words)
+    named = tag not in MAIN and not SURROUNDING_WORDS.isdisjoint(words)
+    return ".".join([tag, *words]), tag in SURROUNDINGS or named
 
 
 def blocks(page: str | None) -> Iterator[tuple[str, str, bool]]:

@@ -31,6 +31,13 @@ def test_parts_that_only_some_pages_have(spark):
     assert out == {n: [f"said {n}", f"end {n}"] if n % 2 else [] for n in range(8)}
 
 
+def test_classes_of_the_layout_do_not_hide_the_article(spark):
+    page = lambda n: _page(n, "article").replace("<body>", '<body class="single has-sidebar"><main class="no-sidebar">').replace(
+        "<article>", '<article class="post comments-open">')
+    out = extract(_pages(spark, [(n, f"http://e.example/{n}", page(n), None) for n in range(4)])).collect()
+    assert {r.page_id: r.text for r in out} == {n: f"Title {n}\nFirst & best {n}\nSecond para {n} 1 < 2" for n in range(4)}
+
+
 def test_odd_pages(spark):
     rows = [(1, None, None, "x"), (1, None, None, "x"), (2, "http://d.example", "", None), (3, "no url", "plain 1 < 2", None),
             (None, "http://d.example", "<p>" + "a " * 50_000, None), (5, "http://d.example", "<script>never closed", None)]
