@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from ledgerflow.functions.names import name_round_trips, name_to_id
 from ledgerflow.operators.ordering import global_row_number
-from ledgerflow.session import broadcast_if_small
+from ledgerflow.session import broadcast_if_small, materialize
 from ledgerflow.sources import directories as D
 
 # Catalog id bands.
@@ -66,7 +66,8 @@ def listed_secondary(feed: DataFrame) -> DataFrame:
     """Valid second-directory dapps in list order, one per lower-cased slug.
 
     ``first_pos`` orders slugs for id allocation; the attributes are those of
-    the slug's last listing entry (its last load).
+    the slug's last listing entry (its last load). The rows are stored, so the
+    pages are parsed once, however often ids are looked up and counted.
     """
     listing = D.secondary_listing(feed).select(
         F.struct("fetch_id", "position").alias("pos"), F.col("identifier").alias("slug"))
@@ -78,7 +79,7 @@ def listed_secondary(feed: DataFrame) -> DataFrame:
     attrs = F.struct("slug", "author", "title", "description", "url", "category", "contracts")
     per_slug = loads.groupBy(F.lower("slug").alias("lslug")).agg(
         F.min("pos").alias("first_pos"), F.max_by(attrs, "pos").alias("last"))
-    return per_slug.select("lslug", "first_pos", "last.*")
+    return materialize(per_slug.select("lslug", "first_pos", "last.*"), "listed-dapps")
 
 
 def resolve_ids(incoming: DataFrame, catalog: DataFrame) -> DataFrame:

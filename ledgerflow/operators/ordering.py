@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 _BUCKET = "_range_bucket"
 
@@ -26,6 +27,13 @@ def default_ranges(df: DataFrame) -> int:
     return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
+def _literal(value, kind: T.DataType) -> Column:
+    """A collected value as a literal of its type, structs included."""
+    if isinstance(kind, T.StructType) and value is not None:
+        return F.struct(*[_literal(value[f.name], f.dataType).alias(f.name) for f in kind])
+    return F.lit(value).cast(kind)
+
+
 def split_points(df: DataFrame, key: Column, ranges: int) -> Column:
     """At most ``ranges - 1`` keys of df, ascending and distinct, as an array literal.
 
@@ -38,7 +46,7 @@ def split_points(df: DataFrame, key: Column, ranges: int) -> Column:
     step = max(1, -(-len(sample) // ranges))
     kind = keys.schema["key"].dataType
     chosen = list(dict.fromkeys(sample[step::step]))
-    return F.array(*[F.lit(value).cast(kind) for value in chosen]).cast(f"array<{kind.simpleString()}>")
+    return F.array(*[_literal(value, kind) for value in chosen]).cast(f"array<{kind.simpleString()}>")
 
 
 def range_of(points: Column, key: Column, ranges: int) -> Column:

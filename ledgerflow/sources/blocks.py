@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerflow.operators.ordering import global_running_max
+from ledgerflow.session import materialize
 
 # Blocks per ingest batch when no count is given.
 DEFAULT_BLOCK_COUNT = 5000
@@ -136,32 +137,21 @@ class Release:
     frontier: int
 
 
-def release_of(feed: DataFrame, cursor: int | None = None) -> Release:
-    """Compute the frontier once, on the driver, as a plain number.
-
-    The number then becomes a literal range filter on ``block_num`` that
-    Parquet can use to skip row groups.
-    """
-    if cursor is None:
-        cursor = default_cursor(feed)
-    row = block_frontier(feed, cursor).first()
-    return Release(cursor=cursor, frontier=int(row["frontier"]))
-
-
 def frontier_release(feed: DataFrame, cursor: int | None = None) -> DataFrame:
     """Release steps when fetches arrive in (fetched_at, snapshot_id) order.
 
     Block b becomes visible at the latest first-good-arrival among blocks
     cursor+1..b (a running maximum in block order). Each arrival that is such
-    a maximum raises the frontier to the last block it releases.
+    a maximum raises the frontier to the last block it releases. The bodies are
+    parsed once: every further step reads the stored first arrivals.
     """
     if cursor is None:
         cursor = default_cursor(feed)
-    release = release_of(feed, cursor)
-    index = fetch_index(
-        feed.filter(F.col("block_num").between(cursor + 1, release.frontier)))
-    first_good = index.groupBy("block_num").agg(
-        F.min(F.struct("fetched_at", "snapshot_id")).alias("arrival"))
+    arrivals = materialize(
+        fetch_index(feed.filter(F.col("block_num") > cursor)).groupBy("block_num").agg(
+            F.min(F.struct("fetched_at", "snapshot_id")).alias("arrival")), "first-arrivals")
+    frontier = frontier_table(arrivals, cursor).first()["frontier"]
+    first_good = arrivals.filter(F.col("block_num") <= frontier)
     visible = global_running_max(first_good, ["block_num"], "arrival", "visible_at")
     return visible.groupBy("visible_at").agg(
         F.max("block_num").alias("frontier"),
