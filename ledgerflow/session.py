@@ -111,7 +111,8 @@ def materialize(df: DataFrame, label: str = "stage", partition_by: list[str] | N
         writer = writer.partitionBy(*partition_by)
     with _shuffle_files_removed(df.sparkSession):
         writer.parquet(path)
-    return df.sparkSession.read.parquet(path)
+    # With the schema at hand, no file is opened to infer it, and there may be none.
+    return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
 def broadcast_if_small(df: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
