@@ -6,6 +6,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerflow.llm import language, leaks, merkle, near_copies, passages, pieces, pii, sharding, toxicity, web_pages
+from ledgerflow.llm.common_lines import drop_common_lines
+from ledgerflow.llm.filter_audit import audit_filters
 from ledgerflow.llm.texts import fold
 
 
@@ -80,3 +82,14 @@ def page_articles(spark: SparkSession, folder: str) -> DataFrame:
 def document_passages(spark: SparkSession, folder: str) -> DataFrame:
     """What is left of every document without the passages that an earlier one already has."""
     return passages.remove_repeats(_table(spark, folder, "documents"))
+
+
+def document_filter_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """What each of five quality filters removes from each source at every step of every order."""
+    return audit_filters(_table(spark, folder, "documents"), _table(spark, folder, "labels"))
+
+
+def document_common_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """How many lines of every document ten or more documents have, and a digest of the rest."""
+    kept = drop_common_lines(_table(spark, folder, "documents").select("doc_id", "text"))
+    return kept.select("doc_id", "n_lines", "n_dropped", F.sha2("kept_text", 256).alias("kept_sha256"))
