@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ledgerflow.functions.codes import EXECUTED
 from ledgerflow.functions.names import id_to_name
 from ledgerflow.operators.ledger import TOKEN_COLUMNS
 from ledgerflow.session import materialize
@@ -109,3 +110,72 @@ def value_flows(flows: DataFrame, prices: DataFrame) -> DataFrame:
         F.try_multiply("total_quantity", "new_eos").cast("decimal(38,6)").alias("eos_value"),
         F.try_multiply("total_quantity", "new_usd").cast("decimal(38,6)").alias("usd_value"),
     )
+
+
+def effective_times(feed: DataFrame) -> DataFrame:
+    """(snapshot_id, effective_at): a snapshot can take effect when the last of its feeds has arrived."""
+    return feed.filter(F.col("feed").isin(*FEEDS)).groupBy("snapshot_id").agg(F.max("fetched_at").alias("effective_at"))
+
+
+def rates_in_force(best: DataFrame, times: DataFrame, until: Column | str) -> DataFrame:
+    """Which snapshot's rates hold for each token from when to when, one row for each day they hold on.
+
+    A late snapshot with a lower id than one already in force changes nothing, so
+    only running maxima of snapshot_id in order of arrival count. The last ones hold
+    to the end of day ``until``. A token has one row per snapshot and day, which bounds
+    its window.
+    """
+    arrival = Window.partitionBy("contract", "symbol").orderBy("effective_at", "snapshot_id")
+    quoted = best.join(times, "snapshot_id").withColumn("highest", F.max("snapshot_id").over(arrival))
+    winners = quoted.filter("snapshot_id = highest").withColumn("replaced_at", F.lead("effective_at").over(arrival))
+    first, last = F.to_date("effective_at"), F.coalesce(F.to_date("replaced_at"), until)
+    return winners.filter(first <= last).select(
+        "contract", "symbol", "snapshot_id", "eos_rate", "usd_rate", "effective_at", "replaced_at",
+        F.explode(F.sequence(first, last)).alias("rate_day"))
+
+
+def transfer_values(settled: DataFrame, blocks: DataFrame, feed: DataFrame) -> DataFrame:
+    """Executed transfers in EOS and USD at the rates in force in the block in which they took effect.
+
+    Rates join on the token and the day, then on the time within it, so a transfer
+    meets only that day's rates. Transfers without a rate stay, with null values.
+    """
+    took_effect = blocks.select(F.col("block_num").alias("effect_block"), F.col("block_time").alias("moment"))
+    rows = settled.filter(F.col("transaction_status") == EXECUTED).withColumn(
+        "effect_block", F.coalesce("close_block_num", "block_num")).join(took_effect, "effect_block", "left").withColumns({
+            "contract": id_to_name(F.col("action_contract")), "symbol": F.col("token_name"),
+            "rate_day": F.to_date("moment")})
+    last_day = blocks.agg(F.max(F.to_date("block_time"))).first()[0]
+    rates = materialize(rates_in_force(best_prices(feed), effective_times(feed), F.lit(last_day).cast("date")),
+                        "rates-in-force")
+    held = (F.col("r.effective_at") <= F.col("t.moment")) & (
+        F.col("r.replaced_at").isNull() | (F.col("r.replaced_at") > F.col("t.moment")))
+    same = [F.col(f"t.{c}") == F.col(f"r.{c}") for c in ("contract", "symbol", "rate_day")]
+    amount = F.col("quantity").cast("double")
+    return rows.alias("t").join(rates.alias("r"), [*same, held], "left").select(
+        *[f"t.{c}" for c in settled.columns], "snapshot_id",
+        (amount * F.col("eos_rate").cast("double")).alias("eos_value"),
+        (amount * F.col("usd_rate").cast("double")).alias("usd_value"))
+
+
+def rate_coverage(flows: DataFrame, feed: DataFrame) -> DataFrame:
+    """The share of each day's and token contract's flow value whose token had a quote that day.
+
+    Flows are valued without sign at the token's latest rate. Flows of tokens that
+    are never quoted, or of an unknown volume, have no value and are counted.
+    """
+    best = materialize(best_prices(feed), "best-prices")
+    quoted = best.join(effective_times(feed), "snapshot_id").select(
+        "contract", "symbol", F.to_date("effective_at").alias("day"), F.lit(True).alias("quoted")).distinct()
+    valued = flows.select("day", "action_contract", id_to_name(F.col("action_contract")).alias("contract"),
+                          F.col("token_name").alias("symbol"), F.abs("total_quantity").cast("double").alias("volume"))
+    value = F.col("volume") * F.col("new_eos").cast("double")
+    sums = valued.join(latest_prices(best), ["contract", "symbol"], "left").join(
+        quoted, ["contract", "symbol", "day"], "left").groupBy("day", "action_contract").agg(
+        F.coalesce(F.sum(value), F.lit(0.0)).alias("flow_value"),
+        F.coalesce(F.sum(F.when(F.col("quoted"), value)), F.lit(0.0)).alias("quoted_value"),
+        F.count_if(value.isNull()).alias("unvalued_flows"))
+    # Both sums may add the same values in another order.
+    share = F.least(F.try_divide("quoted_value", "flow_value"), F.lit(1.0))
+    return sums.select("day", "action_contract", "flow_value", "quoted_value",
+                       F.when(F.col("flow_value") != 0, share).alias("share"), "unvalued_flows")

@@ -12,9 +12,11 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerflow.functions.codes import EXECUTED
+from ledgerflow.functions.codes import EXECUTED, STATUS_CODES
 from ledgerflow.operators.ledger import ACTION_KEY, TOKEN_COLUMNS, TRANSFER_COLUMNS
 
+DELAYED = STATUS_CODES["delayed"]
+
 
 def is_pending(status: Column) -> Column:
     """Anything but executed, including an unknown status, waits for an outcome."""
@@ -108,13 +110,28 @@ def settle_tokens(tokens: DataFrame, outcomes: DataFrame) -> DataFrame:
     ).select(*TOKEN_COLUMNS)
 
 
+def _waiting(transfers: DataFrame, outcomes: DataFrame, frontier: int) -> DataFrame:
+    pending = transfers.filter(is_pending(F.col("transaction_status")))
+    return _first_outcome(pending, outcomes).filter(F.col("o_block_num").isNull()).withColumn(
+        "wait_blocks", F.lit(frontier).cast("bigint") - F.col("block_num"))
+
+
 def pending_transfers(transfers: DataFrame, outcomes: DataFrame, frontier: int) -> DataFrame:
     """Pending transfers that no outcome settles, with the blocks they have waited."""
-    pending = transfers.filter(is_pending(F.col("transaction_status")))
-    return _first_outcome(pending, outcomes).filter(F.col("o_block_num").isNull()).select(
-        *ACTION_KEY, "transaction_status", "token_name", "quantity",
-        (F.lit(frontier).cast("bigint") - F.col("block_num")).alias("wait_blocks"),
-    )
+    return _waiting(transfers, outcomes, frontier).select(
+        *ACTION_KEY, "transaction_status", "token_name", "quantity", "wait_blocks")
+
+
+def stale_pending(transfers: DataFrame, outcomes: DataFrame, frontier: int) -> DataFrame:
+    """Pending transfers by token contract and by age in blocks, in bands that double: 0, 1, 2-3, 4-7 and so on.
+
+    Only delayed transactions have an outcome to wait for; each counts once in a band.
+    """
+    age_from = F.when(F.col("wait_blocks") > 0, F.expr("shiftleft(1L, length(bin(wait_blocks)) - 1)")).otherwise(0)
+    delayed = F.when(F.col("transaction_status") == DELAYED, F.col("transaction_id"))
+    return _waiting(transfers, outcomes, frontier).groupBy("action_contract", age_from.alias("age_from")).agg(
+        F.count(F.lit(1)).alias("transfers"), F.count_distinct(delayed).alias("missing_outcomes"),
+        F.min("block_num").alias("oldest_block"))
 
 
 def settlement_pages(transfers: DataFrame, outcomes: DataFrame, k: int = 10000) -> DataFrame:

@@ -20,6 +20,8 @@ from ledgerflow.operators import flows as FL
 from ledgerflow.operators import ledger as L
 from ledgerflow.operators import prices as P
 from ledgerflow.operators import settlement as S
+from ledgerflow.operators import tracing as T
+from ledgerflow.operators import usage as U
 from ledgerflow.operators.ordering import global_row_number
 from ledgerflow.plans import sinks
 from ledgerflow.plans import warehouse as W
@@ -162,6 +164,12 @@ def pending_transfers(spark, folder):
     return S.pending_transfers(led.transfers, led.outcomes, led.frontier)
 
 
+def stale_pending(spark, folder):
+    """Pending transfers by token contract and age, so that outcomes that never came are noticed."""
+    led = _ledger(spark, folder)
+    return S.stale_pending(led.transfers, led.outcomes, led.frontier)
+
+
 def settlement_pages(spark, folder):
     """The 10,000 earliest settlements by outcome time."""
     led = _ledger(spark, folder)
@@ -296,6 +304,11 @@ def flow_values(spark, folder):
     return P.value_flows(daily_flows(spark, folder), P.latest_prices(P.best_prices(_price_feed(spark, folder))))
 
 
+def rate_coverage(spark, folder):
+    """For each day and token contract, the share of the flow value whose token had a quote that day."""
+    return P.rate_coverage(daily_flows(spark, folder), _price_feed(spark, folder))
+
+
 def flows_export(spark, folder):
     """The daily flow table with names and a direction label."""
     return X.flows_export(daily_flows(spark, folder))
@@ -312,6 +325,60 @@ def flows_rebuild(spark, folder):
     return wh.flows()
 
 
+# Accounts and users ------------------------------------------------------------
+
+def fund_trace(spark, folder, source="spinhall.gm"):
+    """Accounts that EOS of one account may have reached, how soon and over how many transfers."""
+    return T.fund_trace(_settled(_ledger(spark, folder)), source)
+
+
+def account_origins(spark, folder):
+    """Each account traced back to the one its first EOS came from."""
+    return T.account_origins(_settled(_ledger(spark, folder)))
+
+
+def transfer_rings(spark, folder):
+    """Groups of accounts that pass a token around in circles within a day."""
+    return T.transfer_rings(_settled(_ledger(spark, folder)))
+
+
+def account_balances(spark, folder):
+    """What each account received, sent and holds of each token, day by day."""
+    return T.account_balances(_settled(_ledger(spark, folder)))
+
+
+def _dapp_contracts(spark, folder):
+    """(contract, dapp_id) of the loaded catalog, stored, as several steps join it."""
+    return materialize(_contracts(spark, folder), "dapp-contracts")
+
+
+def dapp_retention(spark, folder):
+    """How many of each dapp's new users come back in the weeks after their first use."""
+    return U.dapp_retention(_settled(_ledger(spark, folder)), _dapp_contracts(spark, folder))
+
+
+def contract_overlap(spark, folder):
+    """Pairs of dapp contracts with common users, and how alike their users are."""
+    return U.contract_overlap(_settled(_ledger(spark, folder)), _dapp_contracts(spark, folder))
+
+
+def _valued_ledger(spark, folder):
+    led = _ledger(spark, folder)
+    return P.transfer_values(_settled(led), led.blocks, _price_feed(spark, folder))
+
+
+def transfer_values(spark, folder):
+    """Executed transfers in EOS and USD at the rates in force when they took effect."""
+    return _valued_ledger(spark, folder).select(
+        "block_num", "transaction_id", "action_num", "snapshot_id", "eos_value", "usd_value")
+
+
+def dapp_ranking(spark, folder):
+    """The dapps of each category, ranked week by week by their users."""
+    catalog = materialize(C.catalog_load(_dapp_feed(spark, folder)), "catalog")
+    return U.dapp_ranking(_valued_ledger(spark, folder), materialize(C.contract_rows(catalog), "dapp-contracts"), catalog)
+
+
 # Catalog ---------------------------------------------------------------------
 
 def _dapp_feed(spark, folder):
