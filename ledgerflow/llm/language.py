@@ -105,16 +105,17 @@ def train(labelled: DataFrame, pieces: list[str] | None = None, per_language: in
     pieces = sorted({p.lower() for p in pieces or read_pieces() if len(p) <= LONGEST_PIECE and p[0] != "<"})
     sample, taken = labelled_sample(
         labelled.filter("lang is not null and text is not null").select("doc_id", "text", "lang"), "lang", per_language)
-    words = F.regexp_extract_all(F.lower("text"), F.lit(r"\p{L}+"), F.lit(0))
+    # Long runs of letters are learnt in the parts they are scored in.
+    words = F.regexp_extract_all(F.lower("text"), F.lit(rf"\p{{L}}{{1,{LONGEST_WORD}}}"), F.lit(0))
     rows = sample.select("lang", F.explode(words).alias("word")).groupBy("lang", "word").count().collect()
     languages, hashes = sorted(taken), piece_hashes(pieces)
-    distinct = sorted({r.word[:LONGEST_WORD] for r in rows})
+    distinct = sorted({r.word for r in rows})
     if not distinct:
         return LanguageModel([], hashes, np.empty((len(hashes) + 2, 0)))
     place, column = {w: i for i, w in enumerate(distinct)}, {x: i for i, x in enumerate(languages)}
     counts = np.zeros((len(distinct), len(languages)))
     for r in rows:
-        counts[place[r.word[:LONGEST_WORD]], column[r.lang]] += r["count"]
+        counts[place[r.word], column[r.lang]] += r["count"]
     cut = [(found, counts[members]) for members, found in lattices(distinct, hashes)]
     chance = np.full((len(hashes) + 2, len(languages)), 1 / len(hashes))
     chance[-1] = 0

@@ -43,3 +43,12 @@ def test_odd_texts_and_tables(documents):
     assert [x for _, x in out[:3]] == ["und"] * 3 and len(out) == 5 and out[4][1] != "und"
     nothing = train(documents([], schema))
     assert {r.lang_pred for r in identify(odd, nothing).collect()} == {"und"}
+
+
+def test_learns_all_of_long_runs_of_letters(documents):
+    """Made-up texts without spaces that differ only after their first 24 letters."""
+    schema = "doc_id bigint, text string, lang string"
+    run = lambda words, i: "amilavelt" * 3 + _text(words, i, 4).replace(" ", "").replace(".", "")
+    rows = [(i, run(NORTH if i % 2 else SOUTH, i), "no" if i % 2 else "so") for i in range(40)]
+    found = identify(documents(rows, schema), train(documents(rows, schema))).collect()
+    assert all(r.lang_pred == r.lang and r.score > 0.9 for r in found)
