@@ -61,8 +61,9 @@ class Encoder:
 
     def learn(self, words: set[str]) -> None:
         """Remember the ids of some words."""
-        # For each prefix of the current word: its least cost, its ids, and the pieces begun inside it.
-        best, found, begun, before = [0.0], [b""], [[]], ""
+        # For each prefix of the current word: its least cost, where its last piece starts and the ids of
+        # that piece, and the pieces begun inside it.
+        best, last, begun, before = [0.0], [(0, b"")], [[]], ""
         trie, byte_cost = self.trie, self.byte_cost
         for word in sorted(words):
             shared = 0
@@ -70,7 +71,7 @@ class Encoder:
                 if a != b:
                     break
                 shared += 1
-            del best[shared + 1:], found[shared + 1:], begun[shared + 1:]
+            del best[shared + 1:], last[shared + 1:], begun[shared + 1:]
             for letter in word[shared:]:
                 least, ids, going = math.inf, None, []
                 for node, start in (*begun[-1], (trie, len(best) - 1)):
@@ -83,12 +84,16 @@ class Encoder:
                             if cost < least:
                                 least, ids, chosen = cost, own, start
                 if best[-1] + byte_cost < least:
-                    least, ids, chosen = best[-1] + byte_cost, b"".join([self.bytes[b] for b in letter.encode()]), -1
+                    least, ids, chosen = best[-1] + byte_cost, b"".join([self.bytes[b] for b in letter.encode()]), len(best) - 1
                 best.append(least)
-                found.append(found[chosen] + ids)
+                last.append((chosen, ids))
                 begun.append(going)
             before = word
-            self.known[word] = found[-1]
+            at, cut = len(word), []
+            while at:
+                at, ids = last[at]
+                cut.append(ids)
+            self.known[word] = b"".join(reversed(cut))
 
     def encode(self, texts: list[str | None]) -> list[np.ndarray | None]:
         cut = [None if t is None else WORD.findall(f" {t}") for t in texts]

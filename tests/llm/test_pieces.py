@@ -1,3 +1,5 @@
+import tracemalloc
+
 import pyarrow as pa
 import pytest
 
@@ -39,6 +41,17 @@ def test_shared_prefixes_give_the_cheapest_pieces(vocabulary):
             assert decode(pa.array([ids]), piece_texts(vocabulary)).to_pylist() == [word[1:]]
 
 
+def test_memory_grows_with_the_length_of_a_word(vocabulary):
+    """A file written as one word, as encoded attachments are."""
+    word = "Zm9vYmFyé0" * 20_000
+    tracemalloc.start()
+    ids = Encoder(vocabulary).encode([word])[0]
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert decode(pa.array([ids]), piece_texts(vocabulary)).to_pylist() == [word]
+    assert peak < 400_000_000
+
+
 def test_ids_in_any_order_decode(vocabulary):
     ids = pa.array([[], None, [3 + 0x20, 3 + 0xC3], [3 + 0x20, 3 + 0xC3, 3 + 0xA9]], pa.list_(pa.int32()))
     assert decode(ids[1:], piece_texts(vocabulary)).to_pylist() == [None, "\ufffd", "é"]
