@@ -38,6 +38,20 @@ def test_classes_of_the_layout_do_not_hide_the_article(spark):
     assert {r.page_id: r.text for r in out} == {n: f"Title {n}\nFirst & best {n}\nSecond para {n} 1 < 2" for n in range(4)}
 
 
+def test_articles_in_several_containers(spark):
+    parts = ("<header><h1>Title {n}</h1></header><div class='lead'>Lead {n}</div><div class='content'><p>Long text {n} {n}"
+             "<section class='social-policy'><p>On policy {n}</p></section><div class='share-bar'>share {n}</div></div>")
+    whole = "Title {n}\nLead {n}\nLong text {n} {n}\nOn policy {n}"
+    shell = "<body><div class='menu'>menu {n}</div><{box}>%s</{end}><div class='related-posts'>more {n}</div></body>" % parts
+    rows = [(n, f"http://f.example/{n}", shell.format(n=n, box="article", end="article"), None) for n in range(5)]
+    # The same without an article element: its heading tells how far the article goes.
+    plain = "<body><div class='menu'>menu {n}</div><div class='teaser'>other {n}</div><div class='post'><h1>Title {n}</h1>" \
+            "<div class='lead'>Lead {n}</div><div class='text'>Long text {n} {n}</div></div></body>"
+    rows += [(n, f"http://g.example/{n}", plain.format(n=n), None) for n in range(5, 9)]
+    out = {r.page_id: r.text for r in extract(_pages(spark, rows)).collect()}
+    assert out == {n: whole.format(n=n) if n < 5 else f"Title {n}\nLead {n}\nLong text {n} {n}" for n in range(9)}
+
+
 def test_odd_pages(spark):
     rows = [(1, None, None, "x"), (1, None, None, "x"), (2, "http://d.example", "", None), (3, "no url", "plain 1 < 2", None),
             (None, "http://d.example", "<p>" + "a " * 50_000, None), (5, "http://d.example", "<script>never closed", None)]
