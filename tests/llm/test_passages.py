@@ -4,6 +4,7 @@ import re
 
 import numpy as np
 
+from ledgerflow.llm import passages
 from ledgerflow.llm.fm_index import FmIndex
 from ledgerflow.llm.passages import WINDOW, remove_repeats
 
@@ -62,3 +63,14 @@ def test_periodic_and_odd_texts(documents):
     again = documents([(3, "a " * 40), (3, "a " * 40), (3, "b " + "a " * 40), (None, "a " * 40)])
     assert {r.n_removed for r in remove_repeats(again).collect()} == {0}
     assert remove_repeats(documents([])).count() == 0
+
+
+def test_a_passage_in_a_third_of_all_documents(documents, monkeypatch):
+    """Its windows are dealt over all shards; the words around it differ in each document."""
+    monkeypatch.setattr(passages, "COMMON", 20)
+    rnd = random.Random(12)
+    licence = " ".join(f"clause{i}" for i in range(30))
+    own = lambda n: " ".join(rnd.choice("abcdefgh") * 2 for _ in range(n))
+    rows = [(i, f"{own(9)} {licence if i % 3 == 0 else own(20)} {own(9)}") for i in range(240)]
+    rows += [(300, rows[0][1]), (301, rows[1][1]), (302, "short text"), (303, "short text")]
+    assert _found(documents, rows) == _by_hand(rows)
