@@ -34,8 +34,8 @@ def _literal(value, kind: T.DataType) -> Column:
     return F.lit(value).cast(kind)
 
 
-def split_points(df: DataFrame, key: Column, ranges: int) -> Column:
-    """At most ``ranges - 1`` keys of df, ascending and distinct, as an array literal.
+def split_points(df: DataFrame, key: Column, ranges: int, distinct: bool = True) -> Column:
+    """At most ``ranges - 1`` keys of df, ascending, as an array literal; a common key is taken once if ``distinct``.
 
     The keys are taken evenly from a random sample of about ``OVERSAMPLE *
     ranges`` rows, which is all that reaches the driver.
@@ -45,16 +45,19 @@ def split_points(df: DataFrame, key: Column, ranges: int) -> Column:
     sample = sorted(row.key for row in (keys if share >= 1 else keys.filter(F.rand() < share)).collect())
     step = max(1, -(-len(sample) // ranges))
     kind = keys.schema["key"].dataType
-    chosen = list(dict.fromkeys(sample[step::step]))
+    chosen = sample[step::step]
+    if distinct:
+        chosen = list(dict.fromkeys(chosen))
     return F.array(*[_literal(value, kind) for value in chosen]).cast(f"array<{kind.simpleString()}>")
 
 
-def range_of(points: Column, key: Column, ranges: int) -> Column:
-    """How many split points are at or below the key (a null key counts none), by halving."""
+def range_of(points: Column, key: Column, ranges: int, below: bool = False) -> Column:
+    """How many split points are at or below the key, or only below it (a null key counts none), by halving."""
     steps = [2 ** i for i in reversed(range(max(1, ranges.bit_length())))]
     return F.aggregate(
         F.array(*[F.lit(s) for s in steps]), F.lit(0),
-        lambda low, step: F.when(F.get(points, low + step - 1) <= key, low + step).otherwise(low))
+        lambda low, step: F.when(
+            F.get(points, low + step - 1) < key if below else F.get(points, low + step - 1) <= key, low + step).otherwise(low))
 
 
 def _offsets(df: DataFrame, total: Column) -> DataFrame:

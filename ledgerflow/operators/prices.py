@@ -24,6 +24,12 @@ def complete_snapshots(feed: DataFrame) -> DataFrame:
     ).filter(F.col("all_good") & (F.col("n_feeds") == len(FEEDS))).select("snapshot_id")
 
 
+def arrived_snapshots(feed: DataFrame) -> DataFrame:
+    """Snapshots of which all three feeds were fetched, well or not."""
+    feeds = feed.filter(F.col("feed").isin(*FEEDS)).groupBy("snapshot_id").agg(F.count_distinct("feed").alias("n_feeds"))
+    return feeds.filter(F.col("n_feeds") == len(FEEDS)).select("snapshot_id")
+
+
 def best_prices(feed: DataFrame) -> DataFrame:
     """First quote per (snapshot, contract, symbol) by feed priority, then position.
 

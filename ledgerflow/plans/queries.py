@@ -220,27 +220,21 @@ def day_partitions(spark, folder):
 
 
 def lookup_layout(spark, folder):
-    """Lay the settled ledger out by sender, receiver, contract and transaction id.
+    """Lay the settled ledger out once, for lookups by sender, receiver, contract or transaction id.
 
-    Returns, per layout, the files written with the key range each covers.
+    Returns, per column, the files written with the key range each covers.
     """
-    # Four layouts are written from it, so it is settled once.
+    # The layout samples it before writing, so it is settled once.
     settled = materialize(_settled(_ledger(spark, folder)), "settled-ledger")
-    root = work_dir(spark, "lookup")
-    reports = []
-    for column in ("from_account", "to_account", "action_contract", "transaction_id"):
-        path = f"{root}/{column}"
-        sinks.cluster_for_lookup(settled, path, column)
-        files = spark.read.parquet(path).select(F.input_file_name().alias("file"), column)
-        reports.append(files.groupBy("file").agg(
-            F.count("*").alias("n_rows"),
-            F.min(F.col(column).cast("string")).alias("min_key"),
-            F.max(F.col(column).cast("string")).alias("max_key"),
-        ).select(F.lit(column).alias("layout"), "file", "n_rows", "min_key", "max_key"))
-    out = reports[0]
-    for r in reports[1:]:
-        out = out.unionByName(r)
-    return out
+    path, ranged = work_dir(spark, "lookup"), ["from_account", "to_account", "action_contract"]
+    sinks.cluster_for_lookup(settled, path, ranged, filtered=["transaction_id"])
+    columns = [*ranged, "transaction_id"]
+    files = spark.read.parquet(path).withColumn("transaction_id", F.hex("transaction_id")).select(
+        F.input_file_name().alias("file"), *columns).groupBy("file").agg(
+        F.count("*").alias("n_rows"), *[F.struct(F.lit(c).alias("layout"), F.min(c).cast("string").alias("min_key"),
+                                                 F.max(c).cast("string").alias("max_key")).alias(c) for c in columns])
+    return files.select("file", "n_rows", F.explode(F.array(*columns)).alias("key")).select(
+        "key.layout", "file", "n_rows", "key.min_key", "key.max_key")
 
 
 def ledger_export(spark, folder):

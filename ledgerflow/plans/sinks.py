@@ -10,10 +10,14 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerflow.operators.ledger import ACTION_KEY
+from ledgerflow.operators.ordering import range_of, split_points
+
+# Ranges of a column that a lookup layout tells apart, as a power of two.
+LOOKUP_BITS = 6
 
 
 def write_transfers(df: DataFrame, path: str, mode: str = "append") -> None:
@@ -55,17 +59,37 @@ def append_new_actions(current: DataFrame, batch: DataFrame, key=tuple(ACTION_KE
     return current.unionByName(fresh)
 
 
-def cluster_for_lookup(df: DataFrame, path: str, column: str, files: int | None = None) -> None:
-    """Lay a table out for point lookups on one column.
+def lookup_code(df: DataFrame, columns: list[str], bits: int = LOOKUP_BITS) -> Column:
+    """A number whose order keeps rows together that are alike in all the columns (a Z-order curve).
 
-    Rows are range-partitioned and sorted on the column and then the block, so
-    each file covers a narrow key range, a key with most of the rows fills many
-    files, and Parquet min/max statistics skip the rest; a bloom
-    filter on the column lets readers skip row groups inside a file too.
+    Each column is ranked by ``2 ** bits`` sampled ranges of about equal size, and the
+    bits of the ranks are taken in turn. A value that fills several ranges takes the middle one.
+    """
+    ranges, ranks = 2 ** bits, []
+    for column in columns:
+        points = split_points(df, F.col(column), ranges, distinct=False)
+        under, upto = (range_of(points, F.col(column), ranges, below) for below in (True, False))
+        ranks.append(F.shiftright(under + upto, 1))
+    code = F.lit(0).cast("bigint")
+    for bit in reversed(range(bits)):
+        for rank in ranks:
+            code = F.shiftleft(code, 1).bitwiseOR(F.shiftright(rank, bit).bitwiseAND(F.lit(1)).cast("bigint"))
+    return code
+
+
+def cluster_for_lookup(df: DataFrame, path: str, columns: str | list[str], filtered: list[str] | None = None,
+                       files: int | None = None) -> None:
+    """Lay a table out once for point lookups on a column, or on any of several.
+
+    Rows are written in the order of ``lookup_code``, so each file covers a narrow
+    range of every column and Parquet min/max statistics skip most files, whichever column is
+    looked up. Columns in ``filtered``, whose values are random, get Bloom filters,
+    which skip row groups. A key with most of the rows fills many files.
     """
     n = files or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    (df.repartitionByRange(n, column, "block_num").sortWithinPartitions(column, "block_num")
-       .write.mode("overwrite")
-       .option(f"parquet.bloom.filter.enabled#{column}", "true")
-       .option("parquet.bloom.filter.expected.ndv", "1000000")
-       .parquet(path))
+    columns = [columns] if isinstance(columns, str) else columns
+    coded = df.withColumn("_code", lookup_code(df, columns))
+    writer = coded.repartitionByRange(n, "_code", "block_num").sortWithinPartitions("_code").drop("_code").write.mode("overwrite")
+    for column in [*columns, *(filtered or [])]:
+        writer = writer.option(f"parquet.bloom.filter.enabled#{column}", "true")
+    writer.option("parquet.bloom.filter.expected.ndv", "1000000").parquet(path)

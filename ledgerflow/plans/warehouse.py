@@ -3,17 +3,19 @@
 A warehouse is one folder of Parquet tables:
 
     transfers/day=YYYY-MM-DD/   executed and settled transfer facts
-    pending/v=N/ tokens/v=N/    transfers that wait for an outcome (day 1970-01-01); token facts
+    pending/v=N/                transfers that wait for an outcome (day 1970-01-01)
+    tokens/ settled_tokens/     token facts as ingested, and those that an outcome changed
     outcomes/ rejects/          side facts of each ingest run
     flows/day=YYYY-MM-DD/       the daily flow table
+    flow_contracts/v=N/         the contracts that the flow table covers
     dapps/v=N/ dapp_contracts/v=N/ dapp_terms/v=N/ nodes/v=N/   dimension snapshots
     progress/v=N/               one row: how far each job has come, and the versions to read
 
 Parquet files cannot be updated in place, so every change is either an
 append, an overwrite of whole day folders of the flow table, or a new version
 written beside the old one (never over its own input). The progress record is
-written last and names the versions of pending transfers and tokens, so they
-change together with the progress or not at all. Appends skip keys that an
+written last and names the version of the pending transfers, so a settlement
+takes rows out of them together with the progress or not at all. Appends skip keys that an
 interrupted run already wrote: a run that failed part-way and runs again ends
 with the same rows.
 """
@@ -38,9 +40,9 @@ from ledgerflow.sources.blocks import default_cursor
 
 FIRST_DAY = dt.date.fromisoformat(PENDING_DAY)
 NEW = {"last_block": None, "settled_through": None, "last_day": FIRST_DAY, "contracts_hash": None,
-       "pending_version": 0, "tokens_version": 0}
+       "pending_version": 0}
 PROGRESS_SCHEMA = ("last_block bigint, settled_through bigint, last_day date, contracts_hash string, "
-                   "pending_version bigint, tokens_version bigint")
+                   "pending_version bigint")
 VERSION = "v"
 
 
@@ -105,10 +107,12 @@ class Warehouse:
 
     # Readers -------------------------------------------------------------------------
 
+    def version_path(self, name: str) -> str:
+        return f"{self.path(name)}/{VERSION}={self.progress()[f'{name}_version']}"
+
     def stored_version(self, name: str) -> DataFrame | None:
         """Rows of the version of ``name`` that the progress record names."""
-        version = self.progress()[f"{name}_version"]
-        return self.spark.read.parquet(f"{self.path(name)}/{VERSION}={version}") if version else None
+        return self.spark.read.parquet(self.version_path(name)) if self.progress()[f"{name}_version"] else None
 
     def write_version(self, name: str, df: DataFrame) -> dict:
         """Write df beside the current version; returns the change of progress that switches to it."""
@@ -134,7 +138,12 @@ class Warehouse:
         return settled.isNull() if through is None else settled.isNull() | (settled <= through)
 
     def tokens(self) -> DataFrame:
-        return self.stored_version("tokens").select(*TOKEN_COLUMNS)
+        """All token facts, each in the form that its outcome gave it."""
+        facts, settled = self.read("tokens").select(*TOKEN_COLUMNS), self.read("settled_tokens")
+        if settled is None:
+            return facts
+        settled = settled.filter(self._recorded()).select(*TOKEN_COLUMNS)
+        return facts.join(settled.select(*ACTION_KEY), ACTION_KEY, "left_anti").unionByName(settled)
 
     def flows(self) -> DataFrame:
         table = self.read("flows")
@@ -191,21 +200,22 @@ def ingest(wh: Warehouse, feed: DataFrame, cursor: int | None = None) -> Ledger:
     _append_new(wh, "transfers", executed, cursor, ACTION_KEY, partition_by=["day"])
     _append_new(wh, "outcomes", led.outcomes, cursor, OUTCOME_COLUMNS)
     _append_new(wh, "rejects", led.rejects, cursor, ACTION_KEY)
-    switched = {}
-    for name, fresh in (("pending", led.transfers.filter(waits)), ("tokens", led.tokens)):
-        stored = wh.stored_version(name)
-        if name == "pending":
-            # Where blocks are ingested again, some may have settled since.
-            fresh = _without(fresh, wh.read("transfers"), cursor, ACTION_KEY)
-        fresh = _without(fresh, stored, cursor, ACTION_KEY)
-        switched |= wh.write_version(name, fresh if stored is None else stored.unionByName(fresh))
-    wh.set_progress(last_block=led.frontier, **switched)
+    _append_new(wh, "tokens", led.tokens, cursor, ACTION_KEY)
+    # Where blocks are ingested again, some transfers may have settled since.
+    waiting, stored = _without(led.transfers.filter(waits), wh.read("transfers"), cursor, ACTION_KEY), wh.stored_version("pending")
+    if stored is None:
+        wh.set_progress(last_block=led.frontier, **wh.write_version("pending", waiting))
+    else:
+        _without(waiting, stored, cursor, ACTION_KEY).write.mode("append").parquet(wh.version_path("pending"))
+        wh.set_progress(last_block=led.frontier)
     return led
 
 
 def settle(wh: Warehouse) -> None:
     """Move transfers that an outcome settles out of the pending ones; settle tokens once.
 
+    Token facts stay as they are; those that an outcome changes are appended beside them.
+
     Only outcomes above ``settled_through`` can settle anything new: older
     ones were present at the previous settlement and matched what they could.
     Settled rows are appended to their day, so the files of a day stay as they
@@ -228,10 +238,11 @@ def settle(wh: Warehouse) -> None:
      .write.mode("append").partitionBy("day").parquet(wh.path("transfers")))
     switched = wh.write_version("pending", pending.join(settled_now.select(*ACTION_KEY), ACTION_KEY, "left_anti"))
 
-    tokens = wh.tokens()
-    updated = materialize(token_matches(tokens.filter(closed.isNull()), work), "settled-tokens")
-    switched |= wh.write_version(
-        "tokens", tokens.join(updated.select(*ACTION_KEY), ACTION_KEY, "left_anti").unionByName(updated))
+    settled, earlier = token_matches(wh.tokens().filter(closed.isNull()), work), wh.read("settled_tokens")
+    if earlier is not None:
+        earlier = earlier.filter(F.lit(True) if through is None else closed > through).select(*ACTION_KEY)
+        settled = settled.join(earlier, ACTION_KEY, "left_anti")
+    settled.write.mode("append").parquet(wh.path("settled_tokens"))
     wh.set_progress(settled_through=last_block, **switched)
 
 
@@ -248,12 +259,14 @@ def rollup(wh: Warehouse, contracts: DataFrame) -> None:
 
     A day is closed when a later day holds a transfer. Days in the range that
     now have no rows lose their folder's rows; the last rolled-up day and the
-    fingerprint of the contract set used are recorded last.
+    fingerprint of the contract set used are recorded last. Days rolled up before for
+    other contracts are brought up to date first.
     """
-    state = wh.progress()
     transfers = wh.read("transfers")
     if transfers is None:
         return
+    _change_contracts(wh, contracts)
+    state = wh.progress()
     last_day = state["last_day"] or FIRST_DAY
     newest = transfers.agg(F.max("day")).first()[0]
     if newest is None or newest - last_day <= dt.timedelta(days=1):
@@ -267,24 +280,45 @@ def rollup(wh: Warehouse, contracts: DataFrame) -> None:
     if stored is not None:
         days |= {r["day"] for r in stored.filter(in_range).select("day").distinct().collect()}
     sinks.replace_days(wh.spark, rows.select(*FL.FLOW_COLUMNS), sorted(days), wh.path("flows"))
-    wh.set_progress(last_day=newest - dt.timedelta(days=1), contracts_hash=contract_fingerprint(contracts))
+    wh.set_progress(last_day=newest - dt.timedelta(days=1))
 
 
-def rebuild_flows(wh: Warehouse, contracts: DataFrame) -> bool:
-    """Recompute the whole flow table when the contract set differs from the one last used."""
-    fingerprint = contract_fingerprint(contracts)
-    state = wh.progress()
+def _change_contracts(wh: Warehouse, contracts: DataFrame) -> bool:
+    """Bring the days rolled up so far to another contract set; False if it is the one last used.
+
+    A flow belongs to one contract, so only flows of added and removed contracts
+    change, and only days that have some are written. Running again after a failure gives the
+    same rows, as flows of added contracts are replaced as well.
+    """
+    fingerprint, state = contract_fingerprint(contracts), wh.progress()
     if fingerprint == state["contracts_hash"]:
         return False
-    transfers = wh.read("transfers")
-    if transfers is None:
+    contracts = materialize(contracts.select("contract").distinct(), "flow-contracts")
+    last_day, known, stored = state["last_day"] or FIRST_DAY, wh.snapshot("flow_contracts"), wh.read("flows")
+    if known is None or stored is None:
+        # Nothing to start from: the next rollup takes all days.
+        last_day = FIRST_DAY
+    elif last_day > FIRST_DAY:
+        added = contracts.join(known, "contract", "left_anti")
+        changed = materialize(added.unionByName(known.join(contracts, "contract", "left_anti")), "changed-contracts")
+        fresh = materialize(FL.flows_between(wh.read("transfers").select(*TRANSFER_COLUMNS), added, FIRST_DAY,
+                                             last_day + dt.timedelta(days=1)), "added-flows")
+        stale = stored.filter(F.col("day") <= F.lit(last_day)).join(changed, "contract", "left_semi")
+        # Calendar days: a short list.
+        days = sorted(r["day"] for r in fresh.select("day").union(stale.select("day")).distinct().collect())
+        rest = stored.select(*FL.FLOW_COLUMNS).filter(F.col("day").isin(days)).join(changed, "contract", "left_anti")
+        rows = materialize(rest.select(*FL.FLOW_COLUMNS).unionByName(fresh), "changed-days")
+        sinks.replace_days(wh.spark, rows.select(*FL.FLOW_COLUMNS), days, wh.path("flows"))
+    wh.write_snapshot("flow_contracts", contracts)
+    wh.set_progress(last_day=last_day, contracts_hash=fingerprint)
+    return True
+
+
+def rebuild_flows(wh: Warehouse, contracts: DataFrame) -> bool:
+    """Bring the whole flow table to a contract set that differs from the one last used, up to the newest closed day."""
+    if wh.read("transfers") is None or not _change_contracts(wh, contracts):
         return False
-    newest = transfers.agg(F.max("day")).first()[0]
-    rows = FL.daily_flows(transfers.select(*TRANSFER_COLUMNS), contracts)
-    (rows.repartitionByRange("day", "contract").write.mode("overwrite").option("partitionOverwriteMode", "static")
-     .partitionBy("day").parquet(wh.path("flows")))
-    last_day = newest - dt.timedelta(days=1) if newest is not None else FIRST_DAY
-    wh.set_progress(last_day=max(last_day, FIRST_DAY), contracts_hash=fingerprint)
+    rollup(wh, contracts)
     return True
 
 

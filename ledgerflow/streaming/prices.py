@@ -2,10 +2,9 @@
 
 Each micro-batch of ``price_feed`` rows joins the rows that still wait. A
 snapshot whose three feeds have all arrived and answered well yields its
-best prices (feed priority, then position), which go to ``quotes``, and is
-done. The rows of all others are handed to the next batch in ``open``: a
-snapshot still missing a feed waits there; one with a failed feed
-never yields prices, so it updates nothing. Applying snapshots in
+best prices (feed priority, then position), which go to ``quotes``. Once all
+three have arrived a snapshot is done, also where one failed and it updates
+nothing. Snapshots still missing a feed are handed to the next batch in ``open``. Applying snapshots in
 snapshot_id order means the latest snapshot that quotes a token sets its
 rates, which ``latest_prices`` computes over the quotes in any arrival order.
 """
@@ -42,7 +41,7 @@ class PriceStream:
         n = batch_id
         rows = self._read("open", only=n - 1).unionByName(batch.select(*FEED_COLUMNS))
         self.store.write("quotes", P.best_prices(rows), n)
-        self.store.write("open", rows.join(P.complete_snapshots(rows), "snapshot_id", "left_anti"), n)
+        self.store.write("open", rows.join(P.arrived_snapshots(rows), "snapshot_id", "left_anti"), n)
         self.store.commit(n, {"batches": n + 1})
 
     def quotes(self) -> DataFrame:

@@ -93,6 +93,23 @@ def test_a_common_key_fills_several_files(spark):
         assert len(spark.read.parquet(f"{path}/{name}").inputFiles()) >= 4
 
 
+def test_one_layout_serves_lookups_by_each_column(spark):
+    """Made-up transfers, half of them in one token: a lookup by any column meets few of the files."""
+    rows = spark.range(20_000).select(
+        F.col("id").alias("block_num"), F.pmod(F.xxhash64("id", F.lit(1)), F.lit(500)).alias("sender"),
+        F.pmod(F.xxhash64("id", F.lit(2)), F.lit(500)).alias("receiver"),
+        F.when(F.pmod(F.xxhash64("id"), F.lit(2)) == 0, 7).otherwise(F.pmod(F.xxhash64("id", F.lit(3)), F.lit(90))).alias("token"))
+    path = work_dir(spark, "lookup-test")
+    columns = ["sender", "receiver", "token"]
+    sinks.cluster_for_lookup(rows, path, columns, files=256)
+    files = spark.read.parquet(path).groupBy(F.input_file_name()).agg(
+        *[f(c).alias(f"{c}_{n}") for c in columns for n, f in (("low", F.min), ("high", F.max))]).collect()
+    for column in columns:
+        met = [sum(f[f"{column}_low"] <= key <= f[f"{column}_high"] for f in files) for key in (20, 41, 77)]
+        assert max(met) < len(files) / 2, (column, met, len(files))
+    assert spark.read.parquet(path).exceptAll(rows).count() == 0
+
+
 def test_null_defaults_by_type(spark):
     row = spark.createDataFrame([(None,) * 5], "n int, k int, t string, b binary, i timestamp_ntz")
     assert tuple(with_null_defaults(row, keep=("k",)).first()) == (0, None, "", b"", dt.datetime(1970, 1, 1))

@@ -111,6 +111,8 @@ def test_price_stream_waits_for_all_feeds(spark):
         if batch_id == 0:
             assert handler.quotes().count() == 0
     assert {r["snapshot_id"] for r in handler.quotes().collect()} == {1, 3}
+    # Nothing waits any more, the failed snapshot included.
+    assert handler._read("open", only=2).count() == 0
     assert same_rows(handler.priced_tokens(tokens), P.price_refresh(tokens, all_rows))
 
 

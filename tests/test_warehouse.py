@@ -1,5 +1,8 @@
 """Stored-table jobs: reruns add nothing, steps in pieces equal one batch run."""
 
+import random
+from decimal import Decimal as D
+
 import pytest
 from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
@@ -135,6 +138,32 @@ def test_rebuild_on_contract_change_clears_emptied_days(spark):
     assert not W.rebuild_flows(wh, carol)
 
 
+def test_flows_follow_random_contract_sets(spark):
+    """After every change the table equals a full rollup; days without a changed contract keep their files."""
+    wh = fresh(spark)
+    W.ingest(wh, feed(spark, golden_blocks(with_block_6=True)), cursor=1)
+    W.settle(wh)
+    ledger = wh.transfers()
+    parties = sorted({r[0] for r in ledger.select("from_account").union(ledger.select("to_account")).collect()})
+    rnd = random.Random(4)
+    for _ in range(3):
+        chosen = spark.createDataFrame([(p,) for p in rnd.sample(parties, rnd.randint(1, len(parties)))], "contract decimal(20,0)")
+        W.rebuild_flows(wh, chosen)
+        assert same_rows(wh.flows(), FL.daily_flows(ledger, chosen))
+    before = set(wh.read("flows").inputFiles())
+    W.rebuild_flows(wh, chosen.unionByName(spark.createDataFrame([(D(77),)], "contract decimal(20,0)")))
+    assert set(wh.read("flows").inputFiles()) == before
+
+
+def test_ingest_leaves_earlier_files_alone(spark):
+    fetches = golden_feed(spark)
+    wh = fresh(spark)
+    W.ingest(wh, fetches.filter("block_num <= 4"), cursor=1)
+    tables = {name: set(wh.read(name).inputFiles()) for name in ("transfers", "tokens", "pending")}
+    W.ingest(wh, fetches)
+    assert all(files <= set(wh.read(name).inputFiles()) for name, files in tables.items())
+
+
 def test_catalog_snapshots_keep_ids_and_reset_the_rollup(spark, data_dir):
     import os
 
