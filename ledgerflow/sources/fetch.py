@@ -26,7 +26,7 @@ import time
 import urllib.error
 import urllib.request
 import uuid
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 
 import pandas as pd
 from pyspark import cloudpickle
@@ -105,6 +105,31 @@ def is_good_block(status, body, block_num: int) -> bool:
     return isinstance(doc, dict) and doc.get("block_num") == block_num
 
 
+def ask_blocks(numbers: Iterable[int], urls: list[str], transport: Callable = http_block, attempts: int = BLOCK_ATTEMPTS,
+               timeout: float = REQUEST_TIMEOUT, strikes: dict[str, int] | None = None) -> Iterator[tuple]:
+    """Ask ranked endpoints for blocks one after the other; a row of BLOCK_SCHEMA for each attempt.
+
+    ``strikes`` counts each endpoint's unanswered requests in a row, over all calls of a task.
+    """
+    strikes = {} if strikes is None else strikes
+    for b in numbers:
+        tried = 0
+        for i in range(len(urls)):
+            url = urls[(b + i) % len(urls)]
+            if strikes.get(url, 0) >= MAX_STRIKES:
+                continue
+            status, body = transport(url, b, timeout)
+            strikes[url] = 0 if status is not None else strikes.get(url, 0) + 1
+            good = is_good_block(status, body, b)
+            yield b, tried, url + BLOCK_PATH, _now(), status, body, good
+            tried += 1
+            if good or tried >= attempts:
+                break
+        if tried == 0:
+            # Every endpoint is down for this task: the block is recorded as not asked.
+            yield b, 0, None, _now(), None, None, False
+
+
 def fetch_blocks(blocks: DataFrame, endpoints: list[str], transport: Callable = http_block,
                  attempts: int = BLOCK_ATTEMPTS, timeout: float = REQUEST_TIMEOUT,
                  fail_on_gap: bool = False, partitions: int | None = None, run_label: str | None = None) -> DataFrame:
@@ -122,27 +147,10 @@ def fetch_blocks(blocks: DataFrame, endpoints: list[str], transport: Callable =
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         strikes: dict[str, int] = {}
         for pdf in batches:
-            out = []
-            for b in pdf["block_num"].tolist():
-                good, tried = False, 0
-                for i in range(len(urls)):
-                    if tried >= attempts:
-                        break
-                    url = urls[(b + i) % len(urls)]
-                    if strikes.get(url, 0) >= MAX_STRIKES:
-                        continue
-                    status, body = transport(url, b, timeout)
-                    tried += 1
-                    strikes[url] = 0 if status is not None else strikes.get(url, 0) + 1
-                    good = is_good_block(status, body, b)
-                    out.append((b, tried - 1, url + BLOCK_PATH, _now(), status, body, good))
-                    if good:
-                        break
-                if tried == 0:
-                    # Every endpoint is down for this task: the block is recorded as not asked.
-                    out.append((b, 0, None, _now(), None, None, False))
-                if not good and fail_on_gap:
-                    raise RuntimeError(f"block {b}: no good answer after {tried} attempts")
+            out = list(ask_blocks(pdf["block_num"].tolist(), urls, transport, attempts, timeout, strikes))
+            gaps = {row[0] for row in out} - {row[0] for row in out if row[-1]}
+            if gaps and fail_on_gap:
+                raise RuntimeError(f"no good answer for blocks {sorted(gaps)[:10]}")
             yield pd.DataFrame(out, columns=["block_num", "attempt", "url", "fetched_at", "http_status", "body",
                                              "good"])
 

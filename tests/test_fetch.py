@@ -5,7 +5,9 @@ from pyspark.sql import functions as F
 
 from blockfeed import block, full, transfer
 from ledgerflow.operators import ledger as L
+from ledgerflow.session import work_dir
 from ledgerflow.sources import fetch
+from ledgerflow.sources.chain import block_source
 
 
 def blocks_frame(spark, numbers):
@@ -73,3 +75,32 @@ def test_documents_keep_status_and_latency(spark):
     rows = {r["request_id"]: r for r in fetch.fetch_documents(requests, transport, partitions=2).collect()}
     assert rows[0]["http_status"] == 404 and rows[3]["body"] == "page https://dir.invalid/app/3"
     assert all(r["elapsed_ms"] >= 0 and r["fetched_at"] is not None for r in rows.values())
+
+
+def _source(spark, way, **options):
+    return way.format("ledger_blocks").options(endpoints=",".join(ENDPOINTS), blocksPerTask=4, **options).load()
+
+
+def test_blocks_as_a_data_source(spark):
+    spark.dataSource.register(block_source(made_up_chain(), lambda url: 12 if "good" in url else None))
+    rows = _source(spark, spark.read, first=2)
+    assert rows.rdd.getNumPartitions() == 3
+    led = L.Ledger(rows, cursor=1)
+    assert (led.frontier, led.transfers.count()) == (12, 11)
+    assert _source(spark, spark.read, first=2, last=5).select("block_num").distinct().count() == 4
+
+
+def test_a_restarted_stream_goes_on_after_its_last_block(spark):
+    root = work_dir(spark, "block-source")
+
+    def run(head):
+        spark.dataSource.register(block_source(made_up_chain(), lambda url: head if "good" in url else None))
+        stream = _source(spark, spark.readStream, first=2).writeStream.format("parquet").option("path", f"{root}/landed")
+        query = stream.option("checkpointLocation", f"{root}/checkpoint").start()
+        query.processAllAvailable()
+        query.stop()
+        return spark.read.parquet(f"{root}/landed").filter("http_status = 200").select("block_num").collect()
+
+    assert sorted(r.block_num for r in run(7)) == list(range(2, 8))
+    # The chain has grown; earlier blocks are not fetched again.
+    assert sorted(r.block_num for r in run(12)) == list(range(2, 13))
