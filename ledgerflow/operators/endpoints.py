@@ -9,14 +9,16 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerflow.operators.ordering import global_row_number
+from ledgerflow.operators.counters import apply, describe, plain
+from ledgerflow.operators.ordering import global_row_number, range_of, split_points
 from ledgerflow.sources import nodes as N
 
 COUNTER_COLUMNS = ["id", "url", "success_count", "fail_count", "elapsed_milliseconds"]
 # Velocity of an endpoint without any success, in milliseconds.
 NO_SUCCESS_VELOCITY = 10000.0
-# Counters halve once either count has this bit set.
-DECAY_BIT = 128
+# Requests of one endpoint that a task folds; a longer log is split.
+SPLIT = 5_000_000
+STRETCH = ["url", "part", "piece", "ok", "elapsed", "numbers", "effects"]
 TOP_NODES = 50
 
 
@@ -42,67 +44,76 @@ def eligible_nodes(heads: DataFrame, cursor: int = 1, prev_head: int | None = No
     return heads.filter(keep).select("url", "last_irreversible")
 
 
+def _stretches(requests: DataFrame) -> DataFrame:
+    """The request log as described stretches (url, part, piece, ...), in order within each url.
+
+    Urls with more than ``SPLIT`` requests are cut by seq into parts that many tasks describe.
+    """
+    busy = requests.groupBy("url").count().filter(F.col("count") > SPLIT).collect()
+    part = F.lit(0)
+    if busy:
+        mine, parts = F.col("url").isin([r["url"] for r in busy]), max(r["count"] for r in busy) // SPLIT + 1
+        points = split_points(requests.filter(mine), F.col("seq"), parts)
+        part = F.when(mine, range_of(points, F.col("seq"), parts) + 1).otherwise(0)
+    log = requests.select("url", part.cast("int").alias("part"), "seq", "ok", F.coalesce("elapsed_ms", F.lit(0)).alias("elapsed"))
+
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        """Whole parts are described at once; requests that are not split go on batch by batch."""
+        held: list[pd.DataFrame] = []
+        piece = 0
+
+        def rows(key, group, work):
+            return pd.DataFrame([(*key, piece, *work(group.ok.to_numpy(bool), group.elapsed.to_numpy(np.int64)))], columns=STRETCH)
+
+        for pdf in batches:
+            for key, group in pdf.groupby(["url", "part"], sort=False):
+                piece += 1
+                if held and key != (held[0].url.iloc[0], held[0].part.iloc[0]):
+                    yield rows((held[0].url.iloc[0], held[0].part.iloc[0]), pd.concat(held), describe)
+                    held = []
+                if key[1]:
+                    held.append(group)
+                else:
+                    yield rows(key, group, plain)
+        if held:
+            yield rows((held[0].url.iloc[0], held[0].part.iloc[0]), pd.concat(held), describe)
+
+    return log.repartition("url", "part").sortWithinPartitions("url", "part", "seq").mapInPandas(
+        run, "url string, part int, piece int, ok binary, elapsed binary, numbers binary, effects binary")
+
+
 def node_counters(registry: DataFrame, requests: DataFrame) -> DataFrame:
     """Registry counters advanced by the request log, in seq order per url.
 
-    The fold is order dependent, so the rows of each url are hash-partitioned
-    together and sorted; the Python step then streams through them without
-    holding a url's requests in memory. Registry rows that share a url each
+    The fold is order dependent, so what stretches of the log do to counters is worked
+    out first, in as many tasks as there are stretches; then each url's
+    stretches are applied in order. Registry rows that share a url each
     take all its requests.
     """
     seeds = registry.select(
-        "url", F.lit(0).alias("kind"), F.lit(None).cast("bigint").alias("seq"),
-        F.lit(None).cast("boolean").alias("ok"), F.lit(None).cast("int").alias("elapsed"),
-        F.col("id").cast("int").alias("id"), F.col("success_count").cast("long").alias("s0"),
-        F.col("fail_count").cast("long").alias("f0"), F.col("elapsed_milliseconds").cast("long").alias("e0"))
-    log = requests.select(
-        "url", F.lit(1).alias("kind"), "seq", "ok", F.col("elapsed_ms").cast("int").alias("elapsed"),
-        F.lit(None).cast("int").alias("id"), F.lit(None).cast("long").alias("s0"),
-        F.lit(None).cast("long").alias("f0"), F.lit(None).cast("long").alias("e0"))
-    stream = seeds.unionByName(log).repartition("url").sortWithinPartitions("url", "kind", "seq")
-
-    # Defined here so that they travel to the Python workers by value.
-    def advance(counters: list[int], ok: np.ndarray, elapsed: np.ndarray) -> list[int]:
-        """Apply requests in order, from one halving to the next.
-
-        Both counts stay below the decay bit for many requests, so running
-        sums and a search for the next halving replace a step per request.
-        """
-        s, f, e = counters
-        good, bad = np.cumsum(ok), np.cumsum(~ok)
-        spent = np.cumsum(np.where(ok, elapsed, 0))
-        at, until = 0, len(ok)
-        while at < until:
-            seen = [x[at - 1] if at else 0 for x in (good, bad, spent)]
-            # The requests until a count has the bit set; none where it has it already.
-            ends = [at if count & DECAY_BIT else int(np.searchsorted(
-                        done, base + (DECAY_BIT - count) % (2 * DECAY_BIT)))
-                    for count, done, base in ((s, good, seen[0]), (f, bad, seen[1]))]
-            last = min(*ends, until - 1)
-            s, f, e = s + int(good[last] - seen[0]), f + int(bad[last] - seen[1]), e + int(spent[last] - seen[2])
-            if s & DECAY_BIT or f & DECAY_BIT:
-                s, f, e = s >> 1, f >> 1, e >> 1
-            at = last + 1
-        return [s, f, e]
+        "url", F.lit(-1).alias("part"), F.lit(0).alias("piece"), F.col("id").cast("int").alias("id"),
+        F.col("success_count").cast("long").alias("s0"), F.col("fail_count").cast("long").alias("f0"),
+        F.col("elapsed_milliseconds").cast("long").alias("e0"))
+    stream = seeds.unionByName(_stretches(requests), allowMissingColumns=True).repartition("url").sortWithinPartitions(
+        "url", "part", "piece")
 
     def fold(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        """Fold rows sorted by (url, kind, seq) batch by batch; the current url's counters carry over."""
-        url, rows = None, []
+        """Fold rows sorted by url, seeds first; the current url's counters carry over."""
+        url, nodes = None, []
         for pdf in batches:
             out = []
-            for key, part in pdf.groupby("url", sort=False):
-                if key != url:
-                    out += [(node, url, *counters) for node, counters in rows]
-                    url, rows = key, []
-                seeds, log = part[part.kind == 0], part[part.kind == 1]
-                rows += [(int(i), [int(s), int(f), int(e)]) for i, s, f, e in zip(seeds.id, seeds.s0, seeds.f0, seeds.e0)]
-                if len(log):
+            for row in pdf.itertuples(index=False):
+                if row.url != url:
+                    out += [(node, url, *counters) for node, counters in nodes]
+                    url, nodes = row.url, []
+                if row.part < 0:
+                    nodes.append((int(row.id), [int(row.s0), int(row.f0), int(row.e0)]))
+                else:
                     # A url that only the log holds starts at zero, without an id.
-                    rows = rows or [(None, [0, 0, 0])]
-                    ok, elapsed = log.ok.to_numpy(bool), log.elapsed.fillna(0).to_numpy(np.int64)
-                    rows = [(node, advance(counters, ok, elapsed)) for node, counters in rows]
+                    nodes = nodes or [(None, [0, 0, 0])]
+                    nodes = [(node, apply(counters, (row.ok, row.elapsed, row.numbers, row.effects))) for node, counters in nodes]
             yield pd.DataFrame(out, columns=COUNTER_COLUMNS)
-        yield pd.DataFrame([(node, url, *counters) for node, counters in rows], columns=COUNTER_COLUMNS)
+        yield pd.DataFrame([(node, url, *counters) for node, counters in nodes], columns=COUNTER_COLUMNS)
 
     return stream.mapInPandas(
         fold,

@@ -3,6 +3,9 @@
 import datetime as dt
 import json
 
+import numpy as np
+
+from ledgerflow.operators import counters
 from ledgerflow.operators import endpoints as E
 from ledgerflow.sources.nodes import MAIN_CHAIN_ID
 
@@ -75,3 +78,36 @@ def test_discovery(spark):
     got = {r["url"]: (r["id"], r["success_count"], r["fail_count"], r["elapsed_milliseconds"])
            for r in E.node_discovery(directory, probes, registry).collect()}
     assert got == {"https://old-down.invalid": (6, 2, 2, 2), "https://new-main.invalid": (7, 1, 0, 40)}
+
+
+def test_a_busy_log_is_folded_in_parts(spark, monkeypatch):
+    """A made-up log of one endpoint, split over many tasks, gives what a plain loop gives."""
+    rnd = np.random.default_rng(5)
+    ok, elapsed = rnd.random(30_000) < .9, rnd.integers(0, 5000, 30_000)
+    for busy in (True, False):
+        monkeypatch.setattr(E, "SPLIT", 9_000 if busy else 10 ** 9)
+        log = spark.createDataFrame(
+            [(i * 3, "busy" if i % 10 else "quiet", bool(o), int(t)) for i, (o, t) in enumerate(zip(ok, elapsed))],
+            "seq bigint, url string, ok boolean, elapsed_ms int")
+        seeds = [(1, "busy", 2 ** 31 - 200, 300, 77), (2, "busy", 0, 127, 2 ** 31 - 1), (3, "quiet", 5, 5, 5), (4, "idle", 300, 1, 2)]
+        registry = spark.createDataFrame(seeds, "id int, url string, success_count int, fail_count int, elapsed_milliseconds int")
+        expected = []
+        for node, url, s, f, e in seeds:
+            for i in range(30_000):
+                if url == ("busy" if i % 10 else "quiet"):
+                    s, f, e = (s + 1, f, e + int(elapsed[i])) if ok[i] else (s, f + 1, e)
+                    if s & 128 or f & 128:
+                        s, f, e = s >> 1, f >> 1, e >> 1
+            expected.append((node, url, s, f, e))
+        assert sorted(tuple(r) for r in E.node_counters(registry, log).collect()) == expected
+
+
+def test_effects_hold_for_any_counters():
+    rnd = np.random.default_rng(1)
+    for share in (0.02, 0.5, 0.95, 1.0):
+        for size in (1, 300, 4000):
+            ok, elapsed = rnd.random(size) < share, rnd.integers(0, 5000, size)
+            found = [b"", b"", *(x.tobytes() for x in counters.effects(ok, elapsed))]
+            for _ in range(40):
+                start = [int(rnd.integers(0, 128)), int(rnd.integers(0, 128)), int(rnd.integers(0, 2 ** int(rnd.integers(1, 40))))]
+                assert counters.apply(start, found) == counters.advance(start, ok, elapsed)
