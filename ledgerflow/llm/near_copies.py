@@ -165,8 +165,8 @@ def classes(docs: DataFrame) -> DataFrame:
 
     class_id is the smallest doc_id of the near-duplicate class, copy_of the
     smallest with exactly the same text. Documents without words and rows with
-    a null id are in classes of their own. Rows that repeat an id count as
-    versions of one document: each has the class of its text.
+    a null id are in classes of their own. Rows that repeat an id are versions of
+    one document, so they are in one class, with all that is like any of them.
     """
     texts = docs.select("doc_id", "text")
     sketched = materialize(with_text_columns(
