@@ -10,9 +10,12 @@ from ledgerflow.functions.names import name_or_null
 
 def plain_text(amount: Column) -> Column:
     """All 18 fraction digits of a decimal(38,18), never in scientific notation, whatever the session's SQL mode."""
-    size = F.abs(amount)
-    whole = F.floor(size).cast("decimal(20,0)")
-    fraction = ((size - whole).cast("decimal(18,18)") * F.lit(10 ** 18).cast("decimal(19,0)")).cast("decimal(18,0)")
+    # Taken apart before the sign is dropped: abs() and a minus round decimals to 34 digits.
+    one = F.lit(10 ** 18).cast("decimal(19,0)")
+    low, rest = F.floor(amount), (F.pmod(amount, F.lit(1)) * one).cast("decimal(19,0)")
+    lifted = (amount < 0) & (rest > 0)
+    whole = F.abs(F.when(lifted, low + 1).otherwise(low)).cast("decimal(20,0)")
+    fraction = F.when(lifted, one - rest).otherwise(rest).cast("decimal(18,0)")
     return F.concat(F.when(amount < 0, "-").otherwise(""), whole.cast("string"), F.lit("."),
                     F.lpad(fraction.cast("string"), 18, "0"))
 
