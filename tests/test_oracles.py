@@ -5,7 +5,7 @@ import os
 import pytest
 
 from compare import diff, duck, rows_of_duck, rows_of_spark
-from ledgerflow.operators import catalog_sql, feeds_sql, ledger_sql
+from ledgerflow.operators import accounts_sql, catalog_sql, feeds_sql, ledger_sql
 from ledgerflow.plans import queries
 
 PAIRS = [
@@ -55,6 +55,9 @@ PAIRS = [
     ("settlement_pages", ledger_sql.SETTLEMENT_PAGES_SQL),
     ("outcome_purge", ledger_sql.OUTCOME_PURGE_SQL),
     ("price_refresh", feeds_sql.PRICE_REFRESH_SQL),
+    ("account_balances", accounts_sql.ACCOUNT_BALANCES_SQL),
+    ("dapp_retention", accounts_sql.DAPP_RETENTION_SQL),
+    ("contract_overlap", accounts_sql.CONTRACT_OVERLAP_SQL),
 ]
 
 
