@@ -1,6 +1,7 @@
 """Streams end with the batch results under any split, order, rerun or restart."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from blockfeed import feed
 from test_ledger import dice_contracts, golden_blocks
@@ -10,6 +11,7 @@ from ledgerflow.operators import ledger as L
 from ledgerflow.operators import prices as P
 from ledgerflow.operators import settlement as S
 from ledgerflow.session import work_dir
+from ledgerflow.sources.blocks import good_fetches
 from ledgerflow.streaming import landing
 from ledgerflow.streaming.ledger import LedgerStream, start_ledger_stream
 from ledgerflow.streaming.prices import PriceStream, start_price_stream
@@ -94,6 +96,23 @@ def test_stream_restart_from_checkpoint(spark):
     check_against_batch(spark, restarted, fetches)
 
 
+def test_one_landed_file_is_read_by_several_tasks(spark):
+    # Made-up bodies of random digits, 16 MB in all, so that they do not shrink when compressed.
+    digits = F.concat(*[F.sha2(F.concat(F.lit(f"{i}:"), "id"), 512) for i in range(64)])
+    root = work_dir(spark, "landed-test")
+    landing.land_ordered(spark.range(8000).select("id", digits.alias("body")), root, ["id"])
+    landed = spark.read.parquet(root)
+    one = spark.read.parquet(landed.inputFiles()[0]).select("id", "body")
+    assert one.groupBy(F.spark_partition_id()).count().count() > 1
+
+
+def test_bodies_are_parsed_once(spark):
+    staged = L.stage_fetches(good_fetches(golden_feed(spark).repartition(2)))
+    plan = staged._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("parseJson") == 1
+    assert plan.count("$.transactions") == 1
+
+
 def token_rows(spark):
     led = L.Ledger(golden_feed(spark), cursor=1)
     return S.settle_tokens(led.tokens, led.outcomes)
