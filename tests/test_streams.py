@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from blockfeed import feed
 from test_ledger import dice_contracts, golden_blocks
 from test_prices import frame, snapshot
+from ledgerflow.functions.names import name_to_id
 from ledgerflow.operators import flows as FL
 from ledgerflow.operators import ledger as L
 from ledgerflow.operators import prices as P
@@ -113,6 +114,14 @@ def test_bodies_are_parsed_once(spark):
     assert plan.count("$.transactions") == 1
 
 
+def test_rejects_take_one_pass_and_names_are_encoded_once(spark):
+    actions = L.actions_of(L.stage_fetches(good_fetches(golden_feed(spark).repartition(2))))
+    plan = L.rejected_actions(actions)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("parseJson") == 1
+    names = spark.createDataFrame([("eosio.token",)], "name string").select(name_to_id(F.col("name")))
+    assert names._jdf.queryExecution().analyzed().toString().count("conv(") == 1
+
+
 def token_rows(spark):
     led = L.Ledger(golden_feed(spark), cursor=1)
     return S.settle_tokens(led.tokens, led.outcomes)
