@@ -14,7 +14,7 @@ from ledgerflow.operators import settlement as S
 from ledgerflow.session import work_dir
 from ledgerflow.sources.blocks import good_fetches
 from ledgerflow.streaming import landing
-from ledgerflow.streaming.ledger import LedgerStream, start_ledger_stream
+from ledgerflow.streaming.ledger import FILE_BLOCKS, LedgerStream, by_day_and_blocks, start_ledger_stream
 from ledgerflow.streaming.prices import PriceStream, start_price_stream
 from ledgerflow.streaming.store import BatchStore
 
@@ -77,6 +77,16 @@ def test_compaction_in_rounds_keeps_every_row(spark):
     assert same_rows(handler.compacted(), before) and before.count() > 0
 
 
+def test_compaction_reads_the_rows_once_and_splits_long_days(spark):
+    rows = spark.range(0, 400_000, 100).selectExpr("id AS block_num", "date'1970-01-01' AS day")
+    dealt = by_day_and_blocks(rows)
+    # A range partitioner would read all rows a first time to find its bounds.
+    assert "rangepartitioning" not in dealt._jdf.queryExecution().executedPlan().toString()
+    tasks = dealt.select("block_num", F.spark_partition_id().alias("task"))
+    stretches = tasks.groupBy(F.floor(F.col("block_num") / FILE_BLOCKS)).agg(F.count_distinct("task").alias("tasks"))
+    assert {r["tasks"] for r in stretches.collect()} == {1}
+
+
 def test_stream_restart_from_checkpoint(spark):
     fetches = golden_feed(spark)
     root = work_dir(spark, "stream-restart")
@@ -116,9 +126,9 @@ def test_bodies_are_parsed_once(spark):
 
 def test_rejects_take_one_pass_and_names_are_encoded_once(spark):
     actions = L.actions_of(L.stage_fetches(good_fetches(golden_feed(spark).repartition(2))))
-    plan = L.rejected_actions(actions)._jdf.queryExecution().optimizedPlan().toString()
-    assert plan.count("parseJson") == 1
-    names = spark.createDataFrame([("eosio.token",)], "name string").select(name_to_id(F.col("name")))
+    # Two passes over the actions would be put together by a union.
+    assert "Union" not in L.rejected_actions(actions)._jdf.queryExecution().analyzed().toString()
+    names = spark.createDataFrame([("eosio.token",)], "name string").select(name_to_id(F.col("name")).alias("id"))
     assert names._jdf.queryExecution().analyzed().toString().count("conv(") == 1
 
 
