dapp_ranking: sum up uses by contract before looking up its dapps

Symptom: dapp_ranking filled the disk with spilled rows where many dapps list the same contract.
Evidence: each transfer was repeated for every dapp of its contract before users were grouped; 0.5 million transfers became 92 million rows, and 0.11 GB of tables was stopped at 0.85 GB of disk.
Fix: uses and users are summed up by contract and week first, and dapps join those sums. Only users of several contracts of one dapp are looked up by dapp, so that each counts once.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 1025 -> 621 s, shuffle 1.47 -> 0.15 GB, spill 1.10 -> 0.00 GB, read 1.55 -> 1.55 GB, longest task 47 -> 20 s, peak JVM execution memory of a task 909 -> 141 MB; at 6 GB of input CPU 2092 -> 1345 s, shuffle 1.59 -> 0.23 GB, spill 1.22 -> 0.00 GB, read 6.55 -> 6.55 GB, longest task 49 -> 20 s, peak JVM execution memory of a task 641 -> 201 MB; with hot keys, at 1 GB of input CPU 1125 -> 589 s, shuffle 1.53 -> 0.15 GB, spill 1.24 -> 0.00 GB, read 1.55 -> 1.55 GB, longest task 54 -> 19 s, peak JVM execution memory of a task 641 -> 141 MB.

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerflow.functions.codes import EXECUTED
-from ledgerflow.session import broadcast_if_small
+from ledgerflow.session import broadcast_if_small, materialize
 
 NO_ACCOUNT = 0
 
@@ -35,6 +35,23 @@ def _user_weeks(settled: DataFrame, contracts: DataFrame) -> DataFrame:
     return once.join(broadcast_if_small(contracts), "contract").select("dapp_id", "user", "week").distinct()
 
 
+def _users_of_several(used: DataFrame, contracts: DataFrame, within: tuple[str, ...] = ()) -> DataFrame:
+    """The rows of ``used`` by users of several contracts of one dapp, once for each such dapp_id.
+
+    ``used`` has one row per contract and user, and per value of the ``within`` columns, in which
+    both contracts must have been used. A dapp has few contracts, so it has few pairs of them.
+    """
+    own = contracts.select("dapp_id", "contract").distinct()
+    pairs = own.join(own.select(F.col("dapp_id").alias("other_dapp"), F.col("contract").alias("other_contract")),
+                     F.col("dapp_id").eqNullSafe(F.col("other_dapp")) & (F.col("contract") != F.col("other_contract")))
+    others = used.select(*[F.col(c).alias(f"other_{c}") for c in ("contract", "user", *within)])
+    same = (F.col("user") == F.col("other_user")) & (F.col("contract") != F.col("other_contract"))
+    for c in within:
+        same &= F.col(c).eqNullSafe(F.col(f"other_{c}"))
+    shared = used.join(others, same).join(broadcast_if_small(pairs.drop("other_dapp")), ["contract", "other_contract"])
+    return shared.select("dapp_id", *used.columns).distinct()
+
+
 def dapp_retention(settled: DataFrame, contracts: DataFrame) -> DataFrame:
     """How many users of each dapp's weekly cohorts came back, by weeks since their first use.
 
@@ -77,15 +94,21 @@ def contract_overlap(settled: DataFrame, contracts: DataFrame) -> DataFrame:
 def dapp_ranking(valued: DataFrame, contracts: DataFrame, catalog: DataFrame) -> DataFrame:
     """Dapps by week and category, ranked by users, with uses, value in USD and last week's users.
 
-    ``valued`` is the settled ledger with a usd_value (null: unknown, adds 0). Users
-    that tie share a place. Users are counted from distinct rows, so a
-    busy dapp's transfers stay spread over tasks.
+    ``valued`` is the settled ledger with a usd_value (null: unknown, adds 0). Dapps
+    that tie share a place. Uses are summed up by contract before its dapps are looked
+    up, so the users of a contract that many dapps share are not repeated for each.
     """
-    own = uses(valued, contracts)
-    parts = own.groupBy("week", "dapp_id", "user").agg(
-        F.count(F.lit(1)).alias("uses"), F.sum(F.coalesce("usd_value", F.lit(0.0))).alias("usd_volume"))
-    weeks = parts.groupBy("week", "dapp_id").agg(
+    used = materialize(uses(valued, contracts.select("contract").distinct()).groupBy("week", "contract", "user").agg(
+        F.count(F.lit(1)).alias("uses"), F.sum(F.coalesce("usd_value", F.lit(0.0))).alias("usd_volume")), "contract-uses")
+    totals = used.groupBy("week", "contract").agg(
         F.count("user").alias("users"), F.sum("uses").alias("uses"), F.sum("usd_volume").alias("usd_volume"))
+    # Whoever used several contracts of a dapp in a week is in the total of each, but is one user.
+    repeated = _users_of_several(used.select("week", "contract", "user"), contracts, ("week",)).groupBy(
+        "week", "dapp_id", "user").agg((1 - F.count(F.lit(1))).alias("users"))
+    sums = ["users", "uses", "usd_volume"]
+    weeks = (totals.join(broadcast_if_small(contracts), "contract").select("week", "dapp_id", *sums)
+             .unionByName(repeated.select("week", "dapp_id", "users", F.lit(0).alias("uses"), F.lit(0.0).alias("usd_volume")))
+             .groupBy("week", "dapp_id").agg(*[F.sum(c).alias(c) for c in sums]))
     # One row a week for each dapp.
     past = Window.partitionBy("dapp_id").orderBy("week")
     follows = F.lag("week").over(past) == F.date_sub("week", 7)

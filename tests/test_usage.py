@@ -73,6 +73,57 @@ def test_overlap_has_every_pair_with_a_common_user(parts):
     assert expected and _sorted(U.contract_overlap(settled, contracts)) == sorted(expected, key=str)
 
 
+@pytest.fixture(scope="module")
+def shared(spark):
+    """A made-up ledger: 40 users of contracts that 30 dapps share, with missing days, senders and values."""
+    contracts = spark.createDataFrame(
+        [(1, dapp) for dapp in range(30)] + [(2 + dapp % 4, dapp) for dapp in range(20)] + [(6, 40), (7, 40), (8, None), (None, 41)],
+        "contract bigint, dapp_id int")
+    day = lambda i: None if i % 11 == 0 else dt.date(2019, 7, 1) + dt.timedelta(i * 5 % 31)
+    rows = [(int(i % 13 == 5), i % 41, None if i % 17 == 0 else 1 + i * i % 9, day(i), None if i % 7 == 0 else float(i))
+            for i in range(1200)]
+    return materialize(spark.createDataFrame(
+        rows, "transaction_status int, from_account bigint, to_account bigint, day date, usd_value double"),
+        "test-uses"), contracts
+
+
+def _rows_made(plan):
+    """The output rows of the largest step of an executed plan."""
+    kind = plan.getClass().getSimpleName()
+    if kind == "AdaptiveSparkPlanExec":
+        return _rows_made(plan.executedPlan())
+    if kind.endswith("QueryStageExec"):
+        return _rows_made(plan.plan())
+    made, below = plan.metrics().get("numOutputRows"), plan.children()
+    return max([made.get().value() if made.isDefined() else 0, *(_rows_made(below.apply(i)) for i in range(below.size()))])
+
+
+def test_ranking_of_dapps_that_share_contracts(spark, shared):
+    valued, contracts = shared
+    catalog = spark.createDataFrame([(i, "Games ") for i in range(41)], "id bigint, category string")
+    weeks = defaultdict(lambda: [set(), 0, 0.0])
+    dapps = contracts.filter("contract is not null and dapp_id is not null").collect()
+    for r in valued.filter("transaction_status = 0").collect():
+        for dapp in (d.dapp_id for d in dapps if d.contract == r.to_account):
+            here = weeks[r.day and _monday(r.day), dapp]
+            here[0] |= {r.from_account} - {0}
+            here[1] += 1
+            here[2] += r.usd_value or 0
+    ranking = U.dapp_ranking(valued, contracts, catalog)
+    found = {(r.week, r.dapp_id): (r.users, r.uses, r.usd_volume) for r in ranking.collect()}
+    assert found == {key: (len(users), uses, pytest.approx(volume)) for key, (users, uses, volume) in weeks.items()}
+
+
+def test_users_of_a_shared_contract_are_not_repeated_for_each_dapp(spark):
+    rows = spark.range(1, 2001).selectExpr("0 AS transaction_status", "cast(id AS decimal(20,0)) AS from_account",
+                                           "cast(7 AS decimal(20,0)) AS to_account", "date'2019-07-01' AS day", "1D AS usd_value")
+    contracts = spark.range(50).selectExpr("cast(7 AS decimal(20,0)) AS contract", "cast(id AS int) AS dapp_id")
+    catalog = spark.range(50).selectExpr("id", "'games' AS category")
+    ranking = U.dapp_ranking(rows, contracts, catalog)
+    assert {(r.users, r.uses) for r in ranking.collect()} == {(2000, 2000)}
+    assert _rows_made(ranking._jdf.queryExecution().executedPlan()) <= 2000
+
+
 def _in_force(best, feed, code, symbol, moment):
     """The rates of the highest complete snapshot that quotes the token and had arrived."""
     known = [r for r in best.get((code, symbol), ()) if feed[r.snapshot_id] <= moment]
