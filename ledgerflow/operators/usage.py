@@ -29,14 +29,14 @@ def uses(settled: DataFrame, contracts: DataFrame) -> DataFrame:
 
 
 def _user_weeks(settled: DataFrame, contracts: DataFrame) -> DataFrame:
-    """Distinct (dapp_id, user, week). Repeated uses go before the contracts' dapps are looked up."""
+    """The weeks in which each user used each contract: (contract, user, weeks)."""
     known = contracts.select("contract").distinct()
     once = uses(settled, known).filter("user is not null").select("contract", "user", "week").distinct()
-    return once.join(broadcast_if_small(contracts), "contract").select("dapp_id", "user", "week").distinct()
+    return once.groupBy("contract", "user").agg(F.collect_set("week").alias("weeks"))
 
 
 def _users_of_several(used: DataFrame, contracts: DataFrame, within: tuple[str, ...] = ()) -> DataFrame:
-    """The rows of ``used`` by users of several contracts of one dapp, once for each such dapp_id.
+    """The rows of ``used`` by users of several contracts of one dapp, once for each such dapp_id and other contract.
 
     ``used`` has one row per contract and user, and per value of the ``within`` columns, in which
     both contracts must have been used. A dapp has few contracts, so it has few pairs of them.
@@ -49,19 +49,33 @@ def _users_of_several(used: DataFrame, contracts: DataFrame, within: tuple[str,
     for c in within:
         same &= F.col(c).eqNullSafe(F.col(f"other_{c}"))
     shared = used.join(others, same).join(broadcast_if_small(pairs.drop("other_dapp")), ["contract", "other_contract"])
-    return shared.select("dapp_id", *used.columns).distinct()
+    return shared.select("dapp_id", *used.columns)
 
 
 def dapp_retention(settled: DataFrame, contracts: DataFrame) -> DataFrame:
     """How many users of each dapp's weekly cohorts came back, by weeks since their first use.
 
-    A user's weeks of one dapp are few, however often they used it, so they are
-    brought together and counted from the first.
+    Cohorts are counted by contract before its dapps are looked up, so the users of a
+    contract that many dapps share are not repeated for each.
     """
-    users = _user_weeks(settled, contracts).groupBy("dapp_id", "user").agg(F.collect_set("week").alias("weeks"))
-    cohort = users.select("dapp_id", F.array_min("weeks").alias("cohort_week"), F.explode("weeks").alias("week"))
-    counts = cohort.groupBy("dapp_id", "cohort_week", "week").agg(F.count(F.lit(1)).alias("users")).select(
-        "dapp_id", "cohort_week", (F.datediff("week", "cohort_week") / 7).cast("int").alias("week_offset"), "users")
+    own = contracts.select("contract", "dapp_id").distinct()
+    used = materialize(_user_weeks(settled, own), "user-weeks")
+    weeks = [F.array_min("weeks").alias("cohort_week"), F.explode("weeks").alias("week")]
+    totals = used.select("contract", *weeks).groupBy("contract", "cohort_week", "week").agg(F.count(F.lit(1)).alias("users"))
+    # Whoever used several contracts of a dapp is in a cohort of each. They leave those and
+    # join the one of their first use of any, once a week. These rows can be far more than
+    # those they come from, so they are dealt anew, over as many tasks as they need.
+    repeated = _users_of_several(used, own).repartition("dapp_id", "user").select("dapp_id", "user", "contract", *weeks)
+    past = Window.partitionBy("dapp_id", "user").orderBy("week", "contract")
+    same_week = F.lag("week").over(past) == F.col("week")
+    same_row = same_week & (F.lag("contract").over(past) == F.col("contract"))
+    moved = repeated.select(
+        "dapp_id", "week", F.struct("cohort_week", F.when(same_row, 0).otherwise(-1).alias("users")).alias("left"),
+        F.struct(F.first("week").over(past).alias("cohort_week"), F.when(same_week, 0).otherwise(1).alias("users")).alias("joined"),
+    ).select("dapp_id", "week", F.inline(F.array("left", "joined")))
+    counts = (totals.join(broadcast_if_small(own), "contract").drop("contract").unionByName(moved)
+              .groupBy("dapp_id", "cohort_week", "week").agg(F.sum("users").alias("users")).filter("users > 0").select(
+        "dapp_id", "cohort_week", (F.datediff("week", "cohort_week") / 7).cast("int").alias("week_offset"), "users"))
     # Everyone in a cohort used the dapp in its first week.
     size = F.first("users").over(Window.partitionBy("dapp_id", "cohort_week").orderBy("week_offset"))
     return counts.withColumn("cohort_size", size)
@@ -104,7 +118,7 @@ def dapp_ranking(valued: DataFrame, contracts: DataFrame, catalog: DataFrame) ->
         F.count("user").alias("users"), F.sum("uses").alias("uses"), F.sum("usd_volume").alias("usd_volume"))
     # Whoever used several contracts of a dapp in a week is in the total of each, but is one user.
     repeated = _users_of_several(used.select("week", "contract", "user"), contracts, ("week",)).groupBy(
-        "week", "dapp_id", "user").agg((1 - F.count(F.lit(1))).alias("users"))
+        "week", "dapp_id", "user").agg((1 - F.count_distinct("contract")).alias("users"))
     sums = ["users", "uses", "usd_volume"]
     weeks = (totals.join(broadcast_if_small(contracts), "contract").select("week", "dapp_id", *sums)
              .unionByName(repeated.select("week", "dapp_id", "users", F.lit(0).alias("uses"), F.lit(0.0).alias("usd_volume")))

@@ -114,14 +114,30 @@ def test_ranking_of_dapps_that_share_contracts(spark, shared):
     assert found == {key: (len(users), uses, pytest.approx(volume)) for key, (users, uses, volume) in weeks.items()}
 
 
+def test_retention_of_dapps_that_share_contracts(shared):
+    settled, contracts = shared
+    weeks, users = defaultdict(set), defaultdict(int)
+    dapps = contracts.filter("contract is not null").collect()
+    for r in settled.filter("transaction_status = 0 and from_account != 0 and day is not null").collect():
+        for dapp in (d.dapp_id for d in dapps if d.contract == r.to_account):
+            weeks[dapp, r.from_account].add(_monday(r.day))
+    for (dapp, _), used in weeks.items():
+        for week in used:
+            users[dapp, min(used), (week - min(used)).days // 7] += 1
+    expected = sorted(((*key, n, users[key[0], key[1], 0]) for key, n in users.items()), key=str)
+    assert _sorted(U.dapp_retention(settled, contracts)) == expected
+    assert _sorted(U.dapp_retention(settled, contracts.union(contracts))) == expected
+
+
 def test_users_of_a_shared_contract_are_not_repeated_for_each_dapp(spark):
     rows = spark.range(1, 2001).selectExpr("0 AS transaction_status", "cast(id AS decimal(20,0)) AS from_account",
                                            "cast(7 AS decimal(20,0)) AS to_account", "date'2019-07-01' AS day", "1D AS usd_value")
     contracts = spark.range(50).selectExpr("cast(7 AS decimal(20,0)) AS contract", "cast(id AS int) AS dapp_id")
     catalog = spark.range(50).selectExpr("id", "'games' AS category")
-    ranking = U.dapp_ranking(rows, contracts, catalog)
+    ranking, retention = U.dapp_ranking(rows, contracts, catalog), U.dapp_retention(rows, contracts)
     assert {(r.users, r.uses) for r in ranking.collect()} == {(2000, 2000)}
-    assert _rows_made(ranking._jdf.queryExecution().executedPlan()) <= 2000
+    assert {(r.users, r.cohort_size) for r in retention.collect()} == {(2000, 2000)}
+    assert max(_rows_made(x._jdf.queryExecution().executedPlan()) for x in (ranking, retention)) <= 2000
 
 
 def _in_force(best, feed, code, symbol, moment):
