dapp_ranking: look up users of two contracts once, not for each dapp that lists both

Symptom: dapp_ranking spilled to disk where many dapps list the same popular contracts together.
Evidence: users of several contracts were paired by everything they used in a week, then repeated for every dapp with both contracts. On 8 copies of a 145,376-use ledger with shifted keys, that sent 134 million rows through the shuffle and spilled 1,377 MB to disk.
Fix: each contract is only paired with those that its dapps list before it, the most widely listed first. Users are counted by contract and that list, and dapps join the counts.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 1025 -> 621 s, shuffle 1.47 -> 0.15 GB, spill 1.10 -> 0.00 GB, read 1.55 -> 1.55 GB, longest task 47 -> 20 s, peak JVM execution memory of a task 909 -> 141 MB; at 6 GB of input CPU 2092 -> 1345 s, shuffle 1.59 -> 0.23 GB, spill 1.22 -> 0.00 GB, read 6.55 -> 6.55 GB, longest task 49 -> 20 s, peak JVM execution memory of a task 641 -> 201 MB; with hot keys, at 1 GB of input CPU 1125 -> 589 s, shuffle 1.53 -> 0.15 GB, spill 1.24 -> 0.00 GB, read 1.55 -> 1.55 GB, longest task 54 -> 19 s, peak JVM execution memory of a task 641 -> 141 MB.

@@ -35,7 +35,36 @@ def _user_weeks(settled: DataFrame, contracts: DataFrame) -> DataFrame:
     return once.groupBy("contract", "user").agg(F.collect_set("week").alias("weeks"))
 
 
-def _users_of_several(used: DataFrame, contracts: DataFrame, within: tuple[str, ...] = ()) -> DataFrame:
+def _listed_after(contracts: DataFrame) -> DataFrame:
+    """Each dapp's contracts with the ones that it lists before them: (dapp_id, contract, others), without its first.
+
+    The contracts that most dapps list come first. So a contract follows few different ones,
+    and dapps that list the same popular contracts have rows in common.
+    """
+    own = contracts.filter("contract is not null").select("dapp_id", "contract").distinct()
+    dapps = F.count(F.lit(1)).over(Window.partitionBy("contract"))
+    before = Window.partitionBy("dapp_id").orderBy(F.desc("dapps"), "contract").rowsBetween(Window.unboundedPreceding, -1)
+    return materialize(own.withColumn("dapps", dapps).select(
+        "dapp_id", "contract", F.collect_list("contract").over(before).alias("others")).filter("size(others) > 0"), "listed-after")
+
+
+def _users_of_several(used: DataFrame, listed: DataFrame, within: tuple[str, ...] = ()) -> DataFrame:
+    """The rows of ``used`` by users of any of the contract's ``others`` too, once for each of those.
+
+    ``used`` has one row per contract and user, and per value of the ``within`` columns, in which
+    both contracts must have been used. The columns of the other row are named other_*. Each pair of
+    contracts is looked up once, however many dapps list both.
+    """
+    lists = listed.select("contract", "others").distinct().withColumn("other_contract", F.explode("others"))
+    pairs = lists.select("contract", F.col("other_contract").alias("wanted")).distinct()
+    same = [F.col("wanted") == F.col("other_contract"), F.col("user") == F.col("other_user"),
+            *[F.col(c).eqNullSafe(F.col(f"other_{c}")) for c in within]]
+    other = used.select(*[F.col(c).alias(f"other_{c}") for c in used.columns])
+    both = used.join(broadcast_if_small(pairs), "contract").join(other, same).drop("wanted")
+    return both.join(broadcast_if_small(lists), ["contract", "other_contract"])
+
+
+def _uses_by_dapp(used: DataFrame, contracts: DataFrame, within: tuple[str, ...] = ()) -> DataFrame:
     """The rows of ``used`` by users of several contracts of one dapp, once for each such dapp_id and other contract.
 
     ``used`` has one row per contract and user, and per value of the ``within`` columns, in which
@@ -65,7 +94,7 @@ def dapp_retention(settled: DataFrame, contracts: DataFrame) -> DataFrame:
     # Whoever used several contracts of a dapp is in a cohort of each. They leave those and
     # join the one of their first use of any, once a week. These rows can be far more than
     # those they come from, so they are dealt anew, over as many tasks as they need.
-    repeated = _users_of_several(used, own).repartition("dapp_id", "user").select("dapp_id", "user", "contract", *weeks)
+    repeated = _uses_by_dapp(used, own).repartition("dapp_id", "user").select("dapp_id", "user", "contract", *weeks)
     past = Window.partitionBy("dapp_id", "user").orderBy("week", "contract")
     same_week = F.lag("week").over(past) == F.col("week")
     same_row = same_week & (F.lag("contract").over(past) == F.col("contract"))
@@ -116,9 +145,11 @@ def dapp_ranking(valued: DataFrame, contracts: DataFrame, catalog: DataFrame) ->
         F.count(F.lit(1)).alias("uses"), F.sum(F.coalesce("usd_value", F.lit(0.0))).alias("usd_volume")), "contract-uses")
     totals = used.groupBy("week", "contract").agg(
         F.count("user").alias("users"), F.sum("uses").alias("uses"), F.sum("usd_volume").alias("usd_volume"))
-    # Whoever used several contracts of a dapp in a week is in the total of each, but is one user.
-    repeated = _users_of_several(used.select("week", "contract", "user"), contracts, ("week",)).groupBy(
-        "week", "dapp_id", "user").agg((1 - F.count_distinct("contract")).alias("users"))
+    # Whoever used several contracts of a dapp in a week is in the total of each, but is one user:
+    # they count for the first of these and are taken off the others.
+    listed = _listed_after(contracts)
+    repeated = _users_of_several(used.select("week", "contract", "user"), listed, ("week",)).groupBy(
+        "week", "contract", "others").agg((-F.count_distinct("user")).alias("users")).join(listed, ["contract", "others"])
     sums = ["users", "uses", "usd_volume"]
     weeks = (totals.join(broadcast_if_small(contracts), "contract").select("week", "dapp_id", *sums)
              .unionByName(repeated.select("week", "dapp_id", "users", F.lit(0).alias("uses"), F.lit(0.0).alias("usd_volume")))

@@ -140,6 +140,24 @@ def test_users_of_a_shared_contract_are_not_repeated_for_each_dapp(spark):
     assert max(_rows_made(x._jdf.queryExecution().executedPlan()) for x in (ranking, retention)) <= 2000
 
 
+@pytest.fixture(scope="module")
+def listed_together(spark):
+    """A made-up ledger: 2,000 users of two contracts that 50 dapps list, and of a third that one of these has too."""
+    rows = spark.range(1, 2001).selectExpr(
+        "0 AS transaction_status", "cast(id AS decimal(20,0)) AS from_account",
+        "explode(transform(array(7, 8, 9), c -> cast(c AS decimal(20,0)))) AS to_account", "date'2019-07-01' AS day", "1D AS usd_value")
+    contracts = spark.range(101).selectExpr("cast(if(id = 100, 9, 7 + id % 2) AS decimal(20,0)) AS contract",
+                                            "cast(id DIV 2 % 50 AS int) AS dapp_id")
+    return materialize(rows, "test-together"), contracts
+
+
+def test_ranking_looks_up_users_of_two_contracts_once_for_all_dapps(spark, listed_together):
+    rows, contracts = listed_together
+    ranking = U.dapp_ranking(rows, contracts, spark.range(50).selectExpr("id", "'games' AS category"))
+    assert {(r.users, r.uses) for r in ranking.collect()} == {(2000, 4000), (2000, 6000)}
+    assert _rows_made(ranking._jdf.queryExecution().executedPlan()) <= 10_000
+
+
 def _in_force(best, feed, code, symbol, moment):
     """The rates of the highest complete snapshot that quotes the token and had arrived."""
     known = [r for r in best.get((code, symbol), ()) if feed[r.snapshot_id] <= moment]
