dapp_retention: count users of several contracts by contract before looking up their dapps

Symptom: dapp_retention spilled to disk where many dapps list the same popular contracts together.
Evidence: all weeks of a user of several contracts were repeated for each dapp with these contracts and sorted by dapp and user. On 8 copies of a 145,376-use ledger with shifted keys, that sent 109 million rows through the shuffle and spilled 2,162 MB to disk.
Fix: users move between cohorts from one contract of a dapp to the next. These moves are summed up by contract and the contracts listed before it, and dapps join the sums; the sort by dapp and user is gone.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 959 -> 580 s, shuffle 0.86 -> 0.05 GB, spill 0.41 -> 0.00 GB, read 1.32 -> 1.32 GB, longest task 201 -> 24 s, peak JVM execution memory of a task 122 -> 122 MB; at 6 GB of input CPU 1762 -> 1337 s, shuffle 0.93 -> 0.13 GB, spill 0.42 -> 0.00 GB, read 6.32 -> 6.32 GB, longest task 188 -> 25 s, peak JVM execution memory of a task 201 -> 201 MB; with hot keys, at 1 GB of input CPU 1024 -> 503 s, shuffle 0.86 -> 0.05 GB, spill 0.41 -> 0.00 GB, read 1.32 -> 1.32 GB, longest task 201 -> 21 s, peak JVM execution memory of a task 122 -> 122 MB.

@@ -64,23 +64,6 @@ def _users_of_several(used: DataFrame, listed: DataFrame, within: tuple[str, ...
     return both.join(broadcast_if_small(lists), ["contract", "other_contract"])
 
 
-def _uses_by_dapp(used: DataFrame, contracts: DataFrame, within: tuple[str, ...] = ()) -> DataFrame:
-    """The rows of ``used`` by users of several contracts of one dapp, once for each such dapp_id and other contract.
-
-    ``used`` has one row per contract and user, and per value of the ``within`` columns, in which
-    both contracts must have been used. A dapp has few contracts, so it has few pairs of them.
-    """
-    own = contracts.select("dapp_id", "contract").distinct()
-    pairs = own.join(own.select(F.col("dapp_id").alias("other_dapp"), F.col("contract").alias("other_contract")),
-                     F.col("dapp_id").eqNullSafe(F.col("other_dapp")) & (F.col("contract") != F.col("other_contract")))
-    others = used.select(*[F.col(c).alias(f"other_{c}") for c in ("contract", "user", *within)])
-    same = (F.col("user") == F.col("other_user")) & (F.col("contract") != F.col("other_contract"))
-    for c in within:
-        same &= F.col(c).eqNullSafe(F.col(f"other_{c}"))
-    shared = used.join(others, same).join(broadcast_if_small(pairs.drop("other_dapp")), ["contract", "other_contract"])
-    return shared.select("dapp_id", *used.columns)
-
-
 def dapp_retention(settled: DataFrame, contracts: DataFrame) -> DataFrame:
     """How many users of each dapp's weekly cohorts came back, by weeks since their first use.
 
@@ -89,20 +72,19 @@ def dapp_retention(settled: DataFrame, contracts: DataFrame) -> DataFrame:
     """
     own = contracts.select("contract", "dapp_id").distinct()
     used = materialize(_user_weeks(settled, own), "user-weeks")
-    weeks = [F.array_min("weeks").alias("cohort_week"), F.explode("weeks").alias("week")]
-    totals = used.select("contract", *weeks).groupBy("contract", "cohort_week", "week").agg(F.count(F.lit(1)).alias("users"))
-    # Whoever used several contracts of a dapp is in a cohort of each. They leave those and
-    # join the one of their first use of any, once a week. These rows can be far more than
-    # those they come from, so they are dealt anew, over as many tasks as they need.
-    repeated = _uses_by_dapp(used, own).repartition("dapp_id", "user").select("dapp_id", "user", "contract", *weeks)
-    past = Window.partitionBy("dapp_id", "user").orderBy("week", "contract")
-    same_week = F.lag("week").over(past) == F.col("week")
-    same_row = same_week & (F.lag("contract").over(past) == F.col("contract"))
-    moved = repeated.select(
-        "dapp_id", "week", F.struct("cohort_week", F.when(same_row, 0).otherwise(-1).alias("users")).alias("left"),
-        F.struct(F.first("week").over(past).alias("cohort_week"), F.when(same_week, 0).otherwise(1).alias("users")).alias("joined"),
-    ).select("dapp_id", "week", F.inline(F.array("left", "joined")))
-    counts = (totals.join(broadcast_if_small(own), "contract").drop("contract").unionByName(moved)
+    cohort = [F.array_min("weeks").alias("cohort_week"), F.explode("weeks").alias("week")]
+    totals = used.select("contract", *cohort).groupBy("contract", "cohort_week", "week").agg(F.count(F.lit(1)).alias("users"))
+    # Whoever used several contracts of a dapp is in a cohort of each. From contract to contract
+    # they leave its cohort and that of the others before, and join the one of all these together.
+    listed = _listed_after(own)
+    several = _users_of_several(used, listed).groupBy("contract", "others", "user").agg(
+        F.first("weeks").alias("own"), F.array_distinct(F.flatten(F.collect_list("other_weeks"))).alias("before"))
+    moves = F.array(*[F.struct(weeks.alias("weeks"), F.lit(n).alias("users")) for weeks, n in (
+        (F.array_union("own", "before"), 1), (F.col("own"), -1), (F.col("before"), -1))])
+    moved = several.select("contract", "others", F.inline(moves)).select("contract", "others", "users", *cohort).groupBy(
+        "contract", "others", "cohort_week", "week").agg(F.sum("users").alias("users")).filter("users != 0")
+    counts = (totals.join(broadcast_if_small(own), "contract").drop("contract")
+              .unionByName(moved.join(listed, ["contract", "others"]).drop("contract", "others"))
               .groupBy("dapp_id", "cohort_week", "week").agg(F.sum("users").alias("users")).filter("users > 0").select(
         "dapp_id", "cohort_week", (F.datediff("week", "cohort_week") / 7).cast("int").alias("week_offset"), "users"))
     # Everyone in a cohort used the dapp in its first week.

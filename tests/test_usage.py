@@ -158,6 +158,12 @@ def test_ranking_looks_up_users_of_two_contracts_once_for_all_dapps(spark, liste
     assert _rows_made(ranking._jdf.queryExecution().executedPlan()) <= 10_000
 
 
+def test_retention_looks_up_users_of_two_contracts_once_for_all_dapps(listed_together):
+    retention = U.dapp_retention(*listed_together)
+    assert [(r.users, r.cohort_size) for r in retention.collect()] == [(2000, 2000)] * 50
+    assert _rows_made(retention._jdf.queryExecution().executedPlan()) <= 20_000
+
+
 def _in_force(best, feed, code, symbol, moment):
     """The rates of the highest complete snapshot that quotes the token and had arrived."""
     known = [r for r in best.get((code, symbol), ()) if feed[r.snapshot_id] <= moment]
