@@ -65,6 +65,18 @@ def test_out_of_order_batches_and_a_rerun(spark):
     check_against_batch(spark, handler, fetches)
 
 
+def test_a_batch_looks_for_its_frontier_and_waiting_rows_in_small_tables(spark):
+    handler = LedgerStream(BatchStore(spark, work_dir(spark, "scan-test")), start_cursor=1)
+    handler(golden_feed(spark).filter("block_num != 6"), 0)
+    # Block 7 waits above a gap. The frontier is found in one row per block, not in all actions.
+    chosen = [r.block_num for r in handler._read("chosen", only=0).collect()]
+    assert sorted(chosen) == [2, 3, 4, 5, 7] and handler.store.progress()["cursor"] == 5
+    pending = handler._pending(0)
+    folders = pending._jdf.queryExecution().executedPlan().toString().partition("PartitionFilters: [")[2].partition("]")[0]
+    assert "day#" in folders
+    assert same_rows(pending, handler._read("transfers", only=0).filter(S.is_pending(F.col("transaction_status"))))
+
+
 def test_compaction_in_rounds_keeps_every_row(spark):
     fetches = golden_feed(spark)
     handler = LedgerStream(BatchStore(spark, work_dir(spark, "compact-test")), start_cursor=1)
